@@ -22,11 +22,12 @@ import datetime as dt
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType, TimestampNTZType
 
 from tidemark import errors
+from tidemark.functions.keys import key_as_text
 from tidemark.functions.time import DEFAULT_OVERLAP, ntz
 from tidemark.operators import changes, merge, refresh, staging
 from tidemark.operators.control import next_run_id, process_state
@@ -50,6 +51,11 @@ class FactLoad:
     update_cols: tuple[str, ...]
     process: str = "LOAD_FACT"
     table: str = "FACT"
+    # When set, the fact lives partitioned by this column, derived from an
+    # insert-only fact column; a run rewrites only the partitions it touches.
+    partition_col: str | None = None
+    partition_from: str | None = None
+    partition_of: Callable[[Column], Column] | None = None
 
 
 @dataclass
@@ -60,6 +66,7 @@ class RunResult:
     counts: merge.MergeCounts | None = None
     fact_path: str | None = None
     queue_path: str | None = None
+    shared_staging_path: str | None = None
     staging_paths: dict[str, str] = field(default_factory=dict)
     warning: bool = False
 
@@ -81,6 +88,7 @@ class IncrementalLoad:
         user: str = "tidemark",
         broadcast_rows: int = merge.DEFAULT_BROADCAST_ROWS,
         clock: Callable[[], dt.datetime] | None = None,
+        shared_staging: bool = False,
     ):
         self.wh = warehouse
         self.spark = warehouse.spark
@@ -92,6 +100,7 @@ class IncrementalLoad:
         self.user = user
         self.broadcast_rows = broadcast_rows
         self.clock = clock
+        self.shared_staging = shared_staging
 
     # ------------------------------------------------------------------ run
 
@@ -102,9 +111,12 @@ class IncrementalLoad:
         queue: DataFrame | None = None,
         seeds: DataFrame | None = None,
         hook: Hook | None = None,
+        fact_path: str | None = None,
     ) -> RunResult:
         """Run once at `now`. `seeds` (a one-column key DataFrame) is required for
-        a seeded process (chunk_days = -1) and ignored otherwise."""
+        a seeded process (chunk_days = -1) and ignored otherwise. A partitioned
+        fact is read from and published into `fact_path`."""
+        self._fact_location = fact_path
         history = self.wh.control_history()
         state = process_state(history, self.process)
         if state is None and not self.cold_start:
@@ -198,6 +210,8 @@ class IncrementalLoad:
                     self._audit(result.run_id, batch, f"extract {s.name}", "SUCCESS", n, None, window)
                 result.staging_paths[s.name] = path
             self._audit(result.run_id, batch, "batch end", "COMPLETED", 0, None, window)
+        if self.shared_staging:
+            self._write_shared(result)
         if not seen_parts:
             return None
         seen = seen_parts[0]
@@ -207,6 +221,21 @@ class IncrementalLoad:
         seen.write.mode("overwrite").parquet(seen_path)
         return self.spark.read.schema(schemas.SEEN_REQUESTS).parquet(seen_path)
 
+    def _write_shared(self, result) -> None:
+        """All sources' staged keys as text in one table tagged with the source name."""
+        out = None
+        for s in self.sources:
+            staged = self.spark.read.parquet(result.staging_paths[s.name])
+            part = staged.select(
+                F.lit(s.name).alias("table_source"),
+                key_as_text(F.col("record_id"), staged.schema["record_id"].dataType).alias("record_id"),
+                "extracted_at",
+            )
+            out = part if out is None else out.unionByName(part)
+        path = f"{self.wh.staging_root(self.process)}/shared"
+        out.write.mode("overwrite").parquet(path)
+        result.shared_staging_path = path
+
     def _delta(self, s: Source, window: ExtractWindow, queue) -> DataFrame:
         if s.children:
             keys = changes.parent_keys(
@@ -246,6 +275,20 @@ class IncrementalLoad:
         staged = self.spark.read.parquet(result.staging_paths[src.name])
         incoming = merge.changed_rows(src.df, staged, src.key, f.mapping)
         size = merge.require_unique(incoming, f.key)
+        if f.partition_col is not None:
+            from tidemark.plans.publish import publish_touched_partitions
+
+            _call(hook, "write fact")
+            result.counts = publish_touched_partitions(
+                self.spark, f, fact_df, incoming, now, size.keys, self.broadcast_rows,
+                self.wh.run_path(self.process, result.run_id, "fact_partitions"),
+                self._fact_location,
+            )
+            result.fact_path = self._fact_location
+            self._audit(
+                result.run_id, f.process, f"load {f.table}", "COMPLETED", result.counts.affected, None, window
+            )
+            return
         merged = merge.upsert(
             fact_df,
             incoming,

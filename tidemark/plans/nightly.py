@@ -7,12 +7,32 @@ and returns what the job produced, read back from storage.
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.plans.policy import AS_OF, nightly_job, warehouse_from
+from tidemark.operators import merge
+from tidemark.plans.incremental import IncrementalLoad
+from tidemark.plans.policy import (
+    AS_OF,
+    COLD_START_PROCESS,
+    FACT_COLUMNS,
+    FACT_UPDATE_COLUMNS,
+    HISTORY_PROCESS,
+    LOADER_USER,
+    NIGHTLY_PROCESS,
+    OVERLAP,
+    POLICY_FACT_LOAD,
+    POLICY_TABLE,
+    SEEDED_PROCESS,
+    PolicyTables,
+    nightly_job,
+    warehouse_from,
+)
+from tidemark.plans.publish import month_of, publish_partitioned
+from tidemark.plans.warehouse import new_workspace
 
 
 def incremental_policy_load(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -38,3 +58,197 @@ def audit_trail(spark: SparkSession, base_dir: str) -> DataFrame:
     """The audit rows a clean nightly run writes, one per step."""
     wh, _t, res = nightly_run(spark, base_dir, "audit_trail")
     return wh.audit().filter(F.col("run_id") == res.run_id).drop("run_id")
+
+
+class StepFailure(RuntimeError):
+    """Raised by a step hook to stop a run at a chosen step."""
+
+
+def fail_at(step_name: str):
+    """A step hook that stops the run when it reaches `step_name`."""
+
+    def hook(step: str) -> None:
+        if step == step_name:
+            raise StepFailure(f"run stopped at step {step}")
+
+    return hook
+
+
+RETRY_AT = dt.datetime(2026, 4, 16, 1, 40, 0)
+
+
+def incremental_load_retry(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The fact after a nightly run that failed before writing the fact, then was retried.
+
+    The first attempt opens and stages its keys at the snapshot time and fails
+    in its load step; the retry at 01:40 keeps the lower bound, takes its own
+    clock as the upper bound and runs to the end.
+    """
+    wh, t = warehouse_from(spark, base_dir, "incremental_load_retry")
+    job = nightly_job(wh, t)
+    try:
+        job.run(AS_OF, fact_df=t.policy_fact, queue=t.refresh_queue, hook=fail_at("write fact"))
+    except StepFailure:
+        pass
+    res = job.run(RETRY_AT, fact_df=t.policy_fact, queue=t.refresh_queue)
+    return spark.read.parquet(res.fact_path)
+
+
+def seed_keys(requests: DataFrame) -> DataFrame:
+    """Policy keys of the raw refresh requests: table POLICIES after trimming and upper-casing."""
+    from tidemark.operators.refresh import normalized_requests
+
+    return (
+        normalized_requests(requests)
+        .filter((F.col("table_source") == POLICY_TABLE) & F.col("record_id").isNotNull())
+        .select(F.col("record_id").alias("policy_id"))
+    )
+
+
+def seeded_policy_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The fact after a seeded run of SEEDED_RELOAD loading the requested policy keys.
+
+    Nothing is extracted by time and no queue request is closed; the mark
+    moves one second and the process returns to nightly mode.
+    """
+    wh, t = warehouse_from(spark, base_dir, "seeded_policy_load")
+    job = nightly_job(wh, t, process=SEEDED_PROCESS, manual=False)
+    res = job.run(AS_OF, fact_df=t.policy_fact, queue=None, seeds=seed_keys(t.refresh_requests))
+    return spark.read.parquet(res.fact_path)
+
+
+def chunked_backfill(spark: SparkSession, base_dir: str, label: str = "chunked_backfill_load"):
+    """Run POLICY_HISTORY_LOAD chunk by chunk until its mark reaches the clock."""
+    wh, t = warehouse_from(spark, base_dir, label)
+    job = nightly_job(wh, t, process=HISTORY_PROCESS, manual=False)
+    fact = t.policy_fact
+    results = []
+    while True:
+        res = job.run(AS_OF, fact_df=fact, queue=None)
+        results.append(res)
+        fact = spark.read.parquet(res.fact_path)
+        if res.window.hi >= AS_OF:
+            return wh, fact, results
+
+
+def chunked_backfill_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The fact after the initial history load ran in 180-day chunks up to the clock."""
+    _wh, fact, _results = chunked_backfill(spark, base_dir)
+    return fact
+
+
+def parent_child_policy_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The fact after a nightly run where a changed cover marks its policy as changed."""
+    wh, t = warehouse_from(spark, base_dir, "parent_child_policy_load")
+    job = nightly_job(wh, t, manual=False, with_covers=True)
+    res = job.run(AS_OF, fact_df=t.policy_fact, queue=None)
+    return spark.read.parquet(res.fact_path)
+
+
+def cold_start_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The fact after the first run of POLICY_FULL, with the opt-in cold start."""
+    wh, t = warehouse_from(spark, base_dir, "cold_start_load")
+    job = nightly_job(wh, t, process=COLD_START_PROCESS, manual=False, cold_start=True)
+    res = job.run(AS_OF, fact_df=t.policy_fact, queue=None)
+    return spark.read.parquet(res.fact_path)
+
+
+NEXT_NIGHT = dt.datetime(2026, 4, 17, 1, 0, 0)
+
+
+def consecutive_nightly_runs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The fact after two nightly runs in a row, the second a day later on the first's output."""
+    wh, t = warehouse_from(spark, base_dir, "consecutive_nightly_runs")
+    job = nightly_job(wh, t)
+    first = job.run(AS_OF, fact_df=t.policy_fact, queue=t.refresh_queue)
+    second = job.run(
+        NEXT_NIGHT,
+        fact_df=spark.read.parquet(first.fact_path),
+        queue=spark.read.parquet(first.queue_path),
+    )
+    return spark.read.parquet(second.fact_path)
+
+
+def run_change_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What one nightly run changed: old and new values of every policy it touched."""
+    wh, t, res = nightly_run(spark, base_dir, "run_change_report")
+    staged = spark.read.parquet(res.staging_paths[POLICY_TABLE]).select(F.col("record_id").alias("policy_id"))
+    touched = staged.join(t.policies.select("policy_id"), "policy_id", "left_semi")
+    old = t.policy_fact.select(
+        "policy_id",
+        F.lit(True).alias("_was"),
+        F.col("premium").alias("old_premium"),
+        F.col("status").alias("old_status"),
+        F.col("agent_id").alias("old_agent_id"),
+    )
+    new = spark.read.parquet(res.fact_path).select(
+        "policy_id",
+        F.col("premium").alias("new_premium"),
+        F.col("status").alias("new_status"),
+        F.col("agent_id").alias("new_agent_id"),
+    )
+    joined = touched.join(old, "policy_id", "left").join(new, "policy_id", "left")
+    same = (
+        F.col("old_premium").eqNullSafe(F.col("new_premium"))
+        & F.col("old_status").eqNullSafe(F.col("new_status"))
+        & F.col("old_agent_id").eqNullSafe(F.col("new_agent_id"))
+    )
+    inserted = F.col("_was").isNull()
+    return joined.select(
+        "policy_id",
+        F.when(inserted, F.lit("INSERT")).otherwise(F.lit("UPDATE")).alias("action"),
+        "old_premium",
+        "new_premium",
+        "old_status",
+        "new_status",
+        "old_agent_id",
+        "new_agent_id",
+        (inserted | ~same).alias("changed"),
+    )
+
+
+def upsert_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Row counts of the nightly merge as its audit reports them."""
+    _wh, _t, res = nightly_run(spark, base_dir, "upsert_row_counts")
+    c = res.counts
+    fact_rows = c.result_rows - c.inserted
+    row = (res.staged[POLICY_TABLE], c.inserted, c.updated, fact_rows - c.updated, c.affected, c.result_rows)
+    return spark.createDataFrame(
+        [row],
+        "delta_keys bigint, inserted bigint, updated bigint, untouched bigint, affected bigint, result_rows bigint",
+    )
+
+
+def policy_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Full backfill merge: every current policy upserted into the fact.
+
+    The incoming rows must hold each policy once, or the merge fails before
+    writing anything.
+    """
+    t = PolicyTables(spark, base_dir)
+    incoming = t.policies.select(*FACT_COLUMNS)
+    size = merge.require_unique(incoming, "policy_id")
+    merged = merge.upsert(
+        t.policy_fact, incoming, "policy_id", FACT_UPDATE_COLUMNS, AS_OF, delta_keys=size.keys
+    )
+    path = f"{new_workspace(spark, 'policy_upsert')}/fact"
+    merge.write_merged(merged, path)
+    return spark.read.parquet(path)
+
+
+def partitioned_fact_publish(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Nightly upsert into a fact partitioned by contract month, touching only needed partitions.
+
+    The fact is first published partitioned by contract month; the nightly run
+    then rewrites only the months holding its matched keys and its new keys,
+    publishing them in place with a dynamic partition overwrite.
+    """
+    wh, t = warehouse_from(spark, base_dir, "partitioned_fact_publish")
+    fact_path = wh.table_path("policy_fact")
+    publish_partitioned(t.policy_fact, "contract_month", month_of, "contract_date", fact_path)
+    load = dataclasses.replace(
+        POLICY_FACT_LOAD, partition_col="contract_month", partition_from="contract_date", partition_of=month_of
+    )
+    job = IncrementalLoad(wh, NIGHTLY_PROCESS, [t.policies_source()], fact=load, overlap=OVERLAP, user=LOADER_USER)
+    job.run(AS_OF, fact_df=spark.read.parquet(fact_path), queue=t.refresh_queue, fact_path=fact_path)
+    return spark.read.parquet(fact_path)
