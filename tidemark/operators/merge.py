@@ -165,7 +165,7 @@ def _upsert_shuffle(target, new, key, update_cols, stamp, cols, inserted_col, up
     out = []
     for c in cols:
         if c in update_cols:
-            val = F.when(matched, F.col(f"_new_{c}")).when(in_target, F.col(c))
+            val = F.when(matched | ~in_target, F.col(f"_new_{c}")).otherwise(F.col(c))
         elif c == updated_col:
             val = F.when(matched, stamp).when(in_target, F.col(c))
         elif c == inserted_col:
