@@ -60,6 +60,10 @@ CASES = [
     (feed.late_commit_report, "late_arrivals_per_day.sql"),
     (feed.fact_reconciliation, "policy_key_states.sql"),
     (feed.change_volume_by_day, "changed_keys_per_day.sql"),
+    (feed.change_volume_approx, "daily_change_volume.sql"),
+    (nightly.control_rows_of_nightly_run, "nightly_run_control_rows.sql"),
+    (nightly.queue_after_nightly_run, "queue_closed_by_nightly_run.sql"),
+    (quality.product_code_conformance, "policy_product_conformance.sql"),
 ]
 
 

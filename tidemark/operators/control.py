@@ -136,6 +136,19 @@ def process_state(history: DataFrame, process: str):
     return rows[0] if rows else None
 
 
+def state_and_next_run_id(history: DataFrame, process: str):
+    """The current control row of `process` (or None) and a new run id, in one job."""
+    rest = [c for c in CONTROL_COLUMNS if c not in STATE_ORDER]
+    packed = F.struct(*[F.col(c) for c in (*STATE_ORDER, *rest)])
+    row = history.agg(
+        F.max(F.when(F.col("process_name") == process, packed)).alias("latest"),
+        F.max("run_id").alias("top"),
+    ).first()
+    latest = row["latest"]
+    state = None if latest is None else latest.asDict()
+    return state, int(row["top"] or 0) + 1
+
+
 def next_run_id(history: DataFrame) -> int:
     """A run id greater than every run id in the history."""
     top = history.agg(F.max("run_id")).first()[0]

@@ -138,10 +138,27 @@ def change_volume_by_day(sources: Sequence[Source]) -> DataFrame:
     return out
 
 
-def change_volume_approx(changes: DataFrame, relative_sd: float = 0.005) -> DataFrame:
-    """Per day of changed_at: exact distinct changes and sketched distinct policies."""
-    rows = changes.filter(F.col("changed_at").isNotNull())
-    return rows.groupBy(F.to_date("changed_at").alias("day")).agg(
-        F.count_distinct("change_id").cast("bigint").alias("versions"),
-        F.approx_count_distinct("policy_id", relative_sd).cast("bigint").alias("policies"),
+def change_volume_approx(changes: DataFrame, relative_sd: float | None = None) -> DataFrame:
+    """Per day of changed_at: distinct changes, and distinct policies.
+
+    The exact distinct count of change ids already needs the rows shuffled by
+    (day, change id); putting the policy in that key as well costs almost
+    nothing and makes the policy count exact too, through three partial
+    aggregates (per change, per policy and day, per day). A sketch per day
+    would only add large buffers on top of that shuffle. With `relative_sd`
+    the policies are counted by HyperLogLog++ sketches instead, for callers
+    that drop the exact change count.
+    """
+    rows = changes.filter(F.col("changed_at").isNotNull()).select(
+        F.to_date("changed_at").alias("day"), "policy_id", "change_id"
+    )
+    if relative_sd is not None:
+        return rows.groupBy("day").agg(
+            F.count_distinct("change_id").cast("bigint").alias("versions"),
+            F.approx_count_distinct("policy_id", relative_sd).cast("bigint").alias("policies"),
+        )
+    per_policy = rows.distinct().groupBy("day", "policy_id").agg(F.count(F.lit(1)).alias("_changes"))
+    return per_policy.groupBy("day").agg(
+        F.sum("_changes").cast("bigint").alias("versions"),
+        F.count(F.lit(1)).cast("bigint").alias("policies"),
     )

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
+from tidemark.functions.text import trim_space
+
 # Most distinct values a frequency histogram holds; beyond it the histogram is
 # height balanced.
 FREQUENCY_BUCKETS = 254
@@ -270,3 +272,31 @@ def column_report(catalog: Mapping[str, DataFrame], stats: DataFrame) -> DataFra
         "histogram",
         F.lit("NO").alias("virtual_column"),
     ).orderBy("column_name")
+
+
+def foreign_key_conformance(
+    df: DataFrame, key: str, ref_col: str, referenced: DataFrame, referenced_key: str
+) -> DataFrame:
+    """Classify each row's reference: EXACT match, FOLDED (matches only after trimming
+    and upper-casing both sides), UNKNOWN, or NULL.
+
+    The referenced keys are reduced to their distinct exact and folded forms
+    first, so each row joins at most one exact and one folded key.
+    """
+    exact = referenced.select(F.col(referenced_key).alias("_ref")).distinct().withColumn("_exact", F.lit(True))
+    folded = (
+        referenced.select(F.upper(trim_space(F.col(referenced_key))).alias("_fold"))
+        .distinct()
+        .withColumn("_folded", F.lit(True))
+    )
+    rows = df.select(key, ref_col).withColumn("_fold_key", F.upper(trim_space(F.col(ref_col))))
+    joined = rows.join(exact, F.col(ref_col) == F.col("_ref"), "left").join(
+        folded, F.col("_fold_key") == F.col("_fold"), "left"
+    )
+    state = (
+        F.when(F.col(ref_col).isNull(), F.lit("NULL"))
+        .when(F.col("_exact").isNotNull(), F.lit("EXACT"))
+        .when(F.col("_folded").isNotNull(), F.lit("FOLDED"))
+        .otherwise(F.lit("UNKNOWN"))
+    )
+    return joined.select(key, ref_col, state.alias("conformance"))

@@ -30,7 +30,7 @@ from tidemark import errors
 from tidemark.functions.keys import key_as_text
 from tidemark.functions.time import DEFAULT_OVERLAP, ntz
 from tidemark.operators import changes, merge, refresh, staging
-from tidemark.operators.control import next_run_id, process_state
+from tidemark.operators.control import process_state, state_and_next_run_id
 from tidemark.operators.windows import COLD_START_FROM, NIGHTLY, SEEDED, ExtractWindow, resolve_window
 from tidemark.plans.warehouse import Warehouse
 from tidemark.sources import schemas
@@ -117,12 +117,11 @@ class IncrementalLoad:
         a seeded process (chunk_days = -1) and ignored otherwise. A partitioned
         fact is read from and published into `fact_path`."""
         self._fact_location = fact_path
-        history = self.wh.control_history()
-        state = process_state(history, self.process)
+        state, run_id = state_and_next_run_id(self.wh.control_history(), self.process)
         if state is None and not self.cold_start:
             raise errors.LoadError(errors.NO_CONTROL_ROW, f"no control row for {self.process}")
-        run_id = next_run_id(history)
         self._seq = 0
+        self._pending = []
         step = "open"
         window = None
         try:
@@ -142,7 +141,8 @@ class IncrementalLoad:
             self._close(result, window, queue, seen, chunk_days, now)
             return result
         except Exception as exc:
-            self._audit(run_id, self.process, f"{step} failed", "FAILED", 0, _describe(exc), window)
+            self._audit(run_id, self.process, f"{step} failed", "FAILED", 0, _describe(exc), window, hold=True)
+            self._flush()
             raise
 
     # ---------------------------------------------------------------- steps
@@ -195,7 +195,7 @@ class IncrementalLoad:
                     n = self._stage_seeds(result, s, seeds, now)
                     self._audit(
                         result.run_id, batch, f"extract {s.name}: skipped, seeded run", "SUCCESS",
-                        0, f"{n} keys staged from the seed list", window,
+                        0, f"{n} keys staged from the seed list", window, hold=True,
                     )
                 else:
                     keys = self._delta(s, window, queue)
@@ -207,7 +207,7 @@ class IncrementalLoad:
                         seen_parts.append(
                             changes.pending_requests(queue, s.name, s.batch).select(*refresh.QUEUE_KEY)
                         )
-                    self._audit(result.run_id, batch, f"extract {s.name}", "SUCCESS", n, None, window)
+                    self._audit(result.run_id, batch, f"extract {s.name}", "SUCCESS", n, None, window, hold=True)
                 result.staging_paths[s.name] = path
             self._audit(result.run_id, batch, "batch end", "COMPLETED", 0, None, window)
         if self.shared_staging:
@@ -329,10 +329,19 @@ class IncrementalLoad:
         )
         self._audit(result.run_id, self.process, "close run", "COMPLETED", 0, None, None)
 
-    def _audit(self, run_id, process, step, status, rows, message, window):
+    def _audit(self, run_id, process, step, status, rows, message, window, hold=False):
+        """Record one audit row. Held rows are written with the next row that is not
+        held (the end of their batch) or, on failure, together with the FAILED row."""
         self._seq += 1
         at = self.clock() if self.clock else None
-        self.wh.append_audit(run_id, self._seq, process, step, status, rows, message, window, at)
+        self._pending.append((run_id, self._seq, process, step, status, rows, message, window, at))
+        if not hold:
+            self._flush()
+
+    def _flush(self):
+        if self._pending:
+            self.wh.append_audit_rows(self._pending)
+            self._pending = []
 
 
 def _call(hook: Hook | None, step: str) -> None:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import merge
+from tidemark.operators.refresh import normalized_requests
 from tidemark.plans.incremental import IncrementalLoad
 from tidemark.plans.policy import (
     AS_OF,
@@ -96,8 +97,6 @@ def incremental_load_retry(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def seed_keys(requests: DataFrame) -> DataFrame:
     """Policy keys of the raw refresh requests: table POLICIES after trimming and upper-casing."""
-    from tidemark.operators.refresh import normalized_requests
-
     return (
         normalized_requests(requests)
         .filter((F.col("table_source") == POLICY_TABLE) & F.col("record_id").isNotNull())
@@ -252,3 +251,27 @@ def partitioned_fact_publish(spark: SparkSession, base_dir: str) -> DataFrame:
     job = IncrementalLoad(wh, NIGHTLY_PROCESS, [t.policies_source()], fact=load, overlap=OVERLAP, user=LOADER_USER)
     job.run(AS_OF, fact_df=spark.read.parquet(fact_path), queue=t.refresh_queue, fact_path=fact_path)
     return spark.read.parquet(fact_path)
+
+
+def control_rows_of_nightly_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The control rows one nightly run appends: IN_PROGRESS at open, COMPLETED at close."""
+    wh, _t, res = nightly_run(spark, base_dir, "control_rows_of_nightly_run")
+    return wh.control_history().filter(F.col("run_id") == res.run_id)
+
+
+def queue_after_nightly_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The refresh queue as the nightly run leaves it: only the requests it read are closed."""
+    _wh, _t, res = nightly_run(spark, base_dir, "queue_after_nightly_run")
+    return spark.read.parquet(res.queue_path)
+
+
+def audit_of_failed_and_retried_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Audit rows of a nightly run that failed before writing the fact and of its retry."""
+    wh, t = warehouse_from(spark, base_dir, "audit_of_failed_and_retried_run")
+    job = nightly_job(wh, t)
+    try:
+        job.run(AS_OF, fact_df=t.policy_fact, queue=t.refresh_queue, hook=fail_at("write fact"))
+    except StepFailure:
+        pass
+    job.run(RETRY_AT, fact_df=t.policy_fact, queue=t.refresh_queue)
+    return wh.audit()

@@ -82,3 +82,10 @@ def column_report(spark: SparkSession, base_dir: str) -> DataFrame:
     catalog = quality.catalog_of(spark, fact, FACT_PRIMARY_KEY, FACT_INDEXES, FACT_NOT_NULL)
     stats = quality.profile_columns(fact, "policy_fact")
     return quality.column_report(catalog, stats)
+
+
+def product_code_conformance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per policy, whether its product code names a product: EXACT, only after trimming
+    and upper-casing (FOLDED), UNKNOWN, or NULL."""
+    t = PolicyTables(spark, base_dir)
+    return quality.foreign_key_conformance(t.policies, "policy_id", "product_code", t.products, "sku")

@@ -3,8 +3,9 @@
 All locations live under one root on storage every executor can reach. Facts
 and queues are never overwritten in place: each run writes them under its own
 run directory, and the control row appended at the end names the run. The
-control history and the audit log are append-only, one small write per row, so
-that a row written before a failure survives it.
+control history and the audit log are append-only, written row by row (audit
+rows of one batch together), so that what was written before a failure
+survives it.
 """
 
 from __future__ import annotations
@@ -17,7 +18,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.text import cut
 from tidemark.sources import schemas
 from tidemark.sources.tables import read_or_empty
 
@@ -109,25 +109,29 @@ class Warehouse:
         window=None,
         at: dt.datetime | None = None,
     ) -> None:
-        lo = window.lo if window is not None else None
-        hi = window.hi if window is not None else None
-        row = (
-            run_id,
-            seq,
-            at or _wall_clock(),
-            process,
-            step[:200],
-            rows,
-            status,
-            None if message is None else message[:AUDIT_MESSAGE_LIMIT],
-            lo,
-            hi,
-        )
+        self.append_audit_rows([(run_id, seq, process, step, status, rows, message, window, at)])
+
+    def append_audit_rows(self, entries) -> None:
+        """Append audit rows given as (run_id, seq, process, step, status, rows,
+        message, window, at) in one write."""
+        data = []
+        for run_id, seq, process, step, status, rows, message, window, at in entries:
+            data.append(
+                (
+                    run_id,
+                    seq,
+                    at or _wall_clock(),
+                    process,
+                    step[:200],
+                    rows,
+                    status,
+                    None if message is None else message[:AUDIT_MESSAGE_LIMIT],
+                    window.lo if window is not None else None,
+                    window.hi if window is not None else None,
+                )
+            )
         with _append_lock:
-            df = self.spark.createDataFrame([row], schemas.AUDIT)
-            df.withColumn("error_message", cut(F.col("error_message"), AUDIT_MESSAGE_LIMIT)).write.mode(
-                "append"
-            ).parquet(self.audit_path)
+            self.spark.createDataFrame(data, schemas.AUDIT).coalesce(1).write.mode("append").parquet(self.audit_path)
 
 
 def _wall_clock() -> dt.datetime:
