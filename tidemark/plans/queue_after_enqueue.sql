@@ -1,7 +1,7 @@
 -- The queue after adding raw requests at 2026-04-16 01:00:00 as svc_refresh.
 WITH r AS (
     SELECT request_id, batch_name,
-           upper(regexp_replace(table_source, '^\s+|\s+$', '', 'g')) AS table_source,
+           upper(regexp_replace(table_source, '^[\s\pZ\x{85}\x{0B}]+|[\s\pZ\x{85}\x{0B}]+$', '', 'g')) AS table_source,
            record_id,
            coalesce(requested_by, 'svc_refresh') AS requested_by,
            coalesce(requested_at, TIMESTAMP '2026-04-16 01:00:00') AS requested_at

@@ -1,7 +1,7 @@
 -- Raw requests kept out of the queue, with the NULL fields that reject them.
 WITH r AS (
     SELECT request_id, batch_name, record_id,
-           upper(regexp_replace(table_source, '^\s+|\s+$', '', 'g')) AS table_source
+           upper(regexp_replace(table_source, '^[\s\pZ\x{85}\x{0B}]+|[\s\pZ\x{85}\x{0B}]+$', '', 'g')) AS table_source
     FROM refresh_requests
 )
 SELECT request_id,
