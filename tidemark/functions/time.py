@@ -37,8 +37,19 @@ def ntz(value: dt.datetime | str | None) -> Column:
 
 
 def micros_between(start: Column, end: Column) -> Column:
-    """Whole microseconds from `start` to `end` (negative if end is earlier)."""
-    return F.timestamp_diff("MICROSECOND", start, end)
+    """Whole microseconds from `start` to `end` (negative if end is earlier).
+
+    The difference of two TIMESTAMP_NTZ values is a day-time interval that no
+    time zone enters, unlike a diff of zoned timestamps, which would shift by
+    an hour across a daylight-saving change in a non-UTC session.
+    """
+    gap = end - start
+    return (
+        F.extract(F.lit("DAY"), gap).cast("bigint") * F.lit(86_400_000_000)
+        + F.extract(F.lit("HOUR"), gap).cast("bigint") * F.lit(3_600_000_000)
+        + F.extract(F.lit("MINUTE"), gap).cast("bigint") * F.lit(60_000_000)
+        + (F.extract(F.lit("SECOND"), gap) * F.lit(1_000_000)).cast("bigint")
+    )
 
 
 def floor_seconds(micros: Column) -> Column:

@@ -101,19 +101,27 @@ def pending_requests(queue: DataFrame, table: str, batch: str) -> DataFrame:
 
 
 def manual_keys(
-    src: DataFrame, key: str, queue: DataFrame, table: str, batch: str, as_name: str | None = None
+    src: DataFrame,
+    key: str,
+    queue: DataFrame,
+    table: str,
+    batch: str,
+    as_name: str | None = None,
+    distinct: bool = True,
 ) -> DataFrame:
     """Requested keys a run must load whatever their update time.
 
     PENDING requests for this table and batch whose key exists in the source.
     The requests are the build side of a semi-join streamed over the source
-    keys; Spark broadcasts them when their measured size allows.
+    keys (repeats on the build side change nothing); Spark broadcasts them when
+    their measured size allows. Pass `distinct=False` when the caller
+    deduplicates anyway.
     """
-    wanted = pending_requests(queue, table, batch).select(F.col("record_id").alias("_rid")).distinct()
+    wanted = pending_requests(queue, table, batch).select(F.col("record_id").alias("_rid"))
     found = src.select(F.col(key).alias(as_name or key)).join(
         wanted, F.col(as_name or key) == F.col("_rid"), "left_semi"
     )
-    return found.distinct()
+    return found.distinct() if distinct else found
 
 
 def delta_keys(
@@ -131,7 +139,7 @@ def delta_keys(
     parts = [changed.select(F.col(source.key).alias(as_name))]
     if queue is not None and source.manual:
         parts.append(
-            manual_keys(source.df, source.key, queue, source.name, source.batch, as_name=as_name)
+            manual_keys(source.df, source.key, queue, source.name, source.batch, as_name=as_name, distinct=False)
         )
     keys = _union(parts).distinct()
     return keys.withColumn("extracted_at", ntz(window.hi))
@@ -169,10 +177,8 @@ def parent_keys_joined(
     The changed children's foreign keys are the (small) build side of a
     semi-join over the parent keys, so orphans and NULL keys drop out.
     """
-    changed = (
-        child.filter(window.contains(F.col(ts)) & F.col(fk).isNotNull())
-        .select(F.col(fk).alias("_fk"))
-        .distinct()
+    changed = child.filter(window.contains(F.col(ts)) & F.col(fk).isNotNull()).select(
+        F.col(fk).alias("_fk")
     )
     return (
         parent.select(key)

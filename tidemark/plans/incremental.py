@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -89,6 +90,7 @@ class IncrementalLoad:
         broadcast_rows: int = merge.DEFAULT_BROADCAST_ROWS,
         clock: Callable[[], dt.datetime] | None = None,
         shared_staging: bool = False,
+        concurrent_sources: int = 4,
     ):
         self.wh = warehouse
         self.spark = warehouse.spark
@@ -101,6 +103,7 @@ class IncrementalLoad:
         self.broadcast_rows = broadcast_rows
         self.clock = clock
         self.shared_staging = shared_staging
+        self.concurrent_sources = concurrent_sources
 
     # ------------------------------------------------------------------ run
 
@@ -183,33 +186,52 @@ class IncrementalLoad:
         return window, warning, chunk_days
 
     def _extract(self, result, window, queue, seeds, seeded, now):
-        seen_parts = []
+        """Stage every source; return the requests read, as written down.
+
+        Sources are independent scans, so their staging writes are submitted
+        from a small thread pool and run as concurrent Spark jobs. Audit rows
+        are written afterwards in batch order, so their sequence does not
+        depend on which write finished first.
+        """
         batches: dict[str, list[Source]] = {}
         for s in self.sources:
             batches.setdefault(s.batch, []).append(s)
-        for batch, sources in batches.items():
-            for s in sources:
-                root = self.wh.staging_root(self.process)
-                path = staging.staging_location(root, s.name)
-                if seeded:
+        root = self.wh.staging_root(self.process)
+        for s in self.sources:
+            result.staging_paths[s.name] = staging.staging_location(root, s.name)
+        if seeded:
+            for batch, sources in batches.items():
+                for s in sources:
                     n = self._stage_seeds(result, s, seeds, now)
                     self._audit(
                         result.run_id, batch, f"extract {s.name}: skipped, seeded run", "SUCCESS",
                         0, f"{n} keys staged from the seed list", window, hold=True,
                     )
-                else:
-                    keys = self._delta(s, window, queue)
-                    obs = Observation(f"staged_{s.name}")
-                    keys.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(path)
-                    n = int(obs.get["n"])
+                self._audit(result.run_id, batch, "batch end", "COMPLETED", 0, None, window)
+            return None
+
+        def stage(s: Source) -> int:
+            keys = self._delta(s, window, queue)
+            obs = Observation(f"staged_{s.name}_{result.run_id}")
+            keys.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(
+                result.staging_paths[s.name]
+            )
+            return int(obs.get["n"])
+
+        workers = max(1, min(self.concurrent_sources, len(self.sources)))
+        with ThreadPoolExecutor(max_workers=workers) as pool:
+            pending = {s.name: pool.submit(stage, s) for s in self.sources}
+            seen_parts = []
+            for batch, sources in batches.items():
+                for s in sources:
+                    n = pending[s.name].result()
                     result.staged[s.name] = n
                     if queue is not None and s.manual:
                         seen_parts.append(
                             changes.pending_requests(queue, s.name, s.batch).select(*refresh.QUEUE_KEY)
                         )
                     self._audit(result.run_id, batch, f"extract {s.name}", "SUCCESS", n, None, window, hold=True)
-                result.staging_paths[s.name] = path
-            self._audit(result.run_id, batch, "batch end", "COMPLETED", 0, None, window)
+                self._audit(result.run_id, batch, "batch end", "COMPLETED", 0, None, window)
         if self.shared_staging:
             self._write_shared(result)
         if not seen_parts:

@@ -1,7 +1,8 @@
 """Change detection and control-state views over a warehouse snapshot.
 
-These jobs only read: they answer which window a run reads, which keys it
-would stage, and what the control history says, without writing anything.
+These jobs answer which window a run reads, which keys it would stage, and
+what the control history says. Only opening and closing runs write: they
+append control rows to a new workspace's history.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from tidemark.plans.policy import (
     OVERLAP,
     POLICY_FACT_LOAD,
     PolicyTables,
+    warehouse_from,
 )
 from tidemark.sources.spec import Source
 
@@ -57,15 +59,40 @@ def backfill_windows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def open_run(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The control rows that open a run for every process, with warnings and errors."""
-    state = control.control_state(PolicyTables(spark, base_dir).hwm_control)
-    return control.open_runs(state, AS_OF, LOADER_USER, OVERLAP)
+    """Open a run for every process: the new control rows, with warnings and errors.
+
+    Valid rows are appended to the control history of a new workspace, all
+    under one new run id; rejected processes append nothing.
+    """
+    wh, _t = warehouse_from(spark, base_dir, "open_run")
+    history = wh.control_history()
+    run_id = control.next_run_id(history)
+    opened = control.open_runs(control.control_state(history), AS_OF, LOADER_USER, OVERLAP)
+    path = f"{wh.root}/opened"
+    opened.write.parquet(path)
+    result = spark.read.parquet(path)
+    wh.append_control(
+        result.filter(F.col("error_code").isNull()).withColumns({"run_id": F.lit(run_id), "seq": F.lit(1)})
+    )
+    return result
 
 
 def close_run(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The control rows that close every open run, or error -20003."""
-    state = control.control_state(PolicyTables(spark, base_dir).hwm_control)
-    return control.close_runs(state, AS_OF, LOADER_USER)
+    """Close every open run: the new control rows, or error -20003.
+
+    Valid rows are appended to the control history of a new workspace under
+    their run's id and the next sequence number.
+    """
+    wh, _t = warehouse_from(spark, base_dir, "close_run")
+    state = control.control_state(wh.control_history())
+    closed = control.close_runs(state, AS_OF, LOADER_USER).join(
+        state.select("process_name", "run_id", (F.col("seq") + 1).alias("seq")), "process_name"
+    )
+    path = f"{wh.root}/closed"
+    closed.write.parquet(path)
+    result = spark.read.parquet(path)
+    wh.append_control(result.filter(F.col("error_code").isNull()))
+    return result.drop("run_id", "seq")
 
 
 def backfill_keys(spark: SparkSession, base_dir: str) -> DataFrame:

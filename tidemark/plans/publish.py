@@ -35,9 +35,15 @@ def month_of(col: Column) -> Column:
 
 def publish_partitioned(df: DataFrame, partition_col: str, partition_of, source_col: str, path: str) -> None:
     """Write a whole fact partitioned by `partition_col` (the first publish)."""
-    df.withColumn(partition_col, partition_of(F.col(source_col))).write.mode("overwrite").partitionBy(
-        partition_col
-    ).parquet(path)
+    rows = df.withColumn(partition_col, partition_of(F.col(source_col)))
+    _rebalanced(rows, partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(path)
+
+
+def _rebalanced(df: DataFrame, partition_col: str) -> DataFrame:
+    """Group rows by output partition before a partitioned write, so each
+    partition is written by few tasks into few files; adaptive execution splits
+    a partition that turns out to be very large instead of giving it one task."""
+    return df.hint("rebalance", partition_col)
 
 
 def publish_touched_partitions(
@@ -101,6 +107,6 @@ def _write_partitioned(merged: DataFrame, pcol: str, path: str) -> merge.MergeCo
         F.count_if(F.col(merge.ACTION) == merge.UPDATE).alias("updated"),
         F.count(F.lit(1)).alias("rows"),
     )
-    observed.drop(merge.ACTION).write.mode("errorifexists").partitionBy(pcol).parquet(path)
+    _rebalanced(observed.drop(merge.ACTION), pcol).write.mode("errorifexists").partitionBy(pcol).parquet(path)
     m = obs.get
     return merge.MergeCounts(int(m["inserted"]), int(m["updated"]), int(m["rows"]))

@@ -30,13 +30,16 @@ _append_lock = threading.Lock()
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in spark.checkpoint.dir.
 
-    When the session has none (a local session in development or tests), a
-    fresh local folder is made and set as the checkpoint directory.
+    Only a local session (development or tests) without one gets a fresh local
+    folder, set as its checkpoint directory; on a cluster a machine-local
+    folder would not be seen by the executors, so the setting is required.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder on shared storage")
         import tempfile
 
         root = tempfile.mkdtemp(prefix="tidemark-")

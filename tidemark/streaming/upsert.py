@@ -120,3 +120,25 @@ def run_available(job: StreamUpsert, stream: DataFrame, checkpoint: str, timeout
     if q.exception() is not None:
         raise q.exception()
     return len([p for p in q.recentProgress if p.get("numInputRows", 0) > 0])
+
+
+def stream_upsert(
+    stream: DataFrame,
+    initial: DataFrame,
+    fact_root: str,
+    key: str,
+    columns: Sequence[str],
+    update_cols: Sequence[str],
+    checkpoint: str,
+    order: tuple[str, str] = ("changed_at", "change_id"),
+) -> StreamUpsert:
+    """Apply every file available now on `stream` to the fact under `fact_root`.
+
+    The fact starts as `initial` on the first call; later calls continue from
+    the checkpoint and the newest fact version. Returns the job, whose
+    `current()` is the fact after the run.
+    """
+    job = StreamUpsert(stream.sparkSession, fact_root, key, columns, update_cols, order=order)
+    job.initialize(initial)
+    run_available(job, stream, checkpoint)
+    return job
