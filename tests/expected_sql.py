@@ -1,4 +1,4 @@
-"""Comparing a query's rows with reference SQL run in DuckDB."""
+"""Comparing a query's rows with expected-result SQL run in DuckDB."""
 
 from __future__ import annotations
 

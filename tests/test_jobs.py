@@ -3,7 +3,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from oracle import assert_same_rows, sql_file
+from expected_sql import assert_same_rows, sql_file
 from tidemark import errors
 from tidemark.operators.control import control_state
 from tidemark.plans import nightly

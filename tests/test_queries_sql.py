@@ -1,10 +1,10 @@
-"""Every job over a warehouse snapshot returns what its reference SQL states."""
+"""Every job over a warehouse snapshot returns what its expected-result SQL states."""
 
 import os
 
 import pytest
 
-from oracle import assert_same_rows, sql_file
+from expected_sql import assert_same_rows, sql_file
 from tidemark.plans import extract, feed, keys, loading, nightly, quality, readiness, requests
 
 CASES = [
@@ -69,7 +69,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_query_matches_reference_sql(spark, data_root, folder, query, sql):
+def test_query_matches_expected_sql(spark, data_root, folder, query, sql):
     base = os.path.join(data_root, folder)
     if not os.path.isdir(base):
         pytest.skip(f"no {folder} tables")
