@@ -192,12 +192,22 @@ def orphan_keys(
     parent: DataFrame, key: str, child: DataFrame, child_key: str, fk: str, ts: str,
     window: ExtractWindow,
 ) -> DataFrame:
-    """Changed child rows whose parent key is not NULL and absent from the parent."""
+    """Changed child rows whose parent key is not NULL and absent from the parent.
+
+    An anti-join can only build on its right side, which here would be every
+    parent key. The parent keys are first reduced to those the changed
+    children name (a semi-join built on the few changed foreign keys), so the
+    anti-join builds on a set no larger than the changed children.
+    """
     changed = child.filter(window.contains(F.col(ts)) & F.col(fk).isNotNull()).select(
         child_key, fk, ts
     )
-    parents = parent.select(F.col(key).alias("_pk"))
-    return changed.join(parents, F.col(fk) == F.col("_pk"), "left_anti")
+    named = changed.select(F.col(fk).alias("_fk"))
+    existing = (
+        parent.select(F.col(key).alias("_pk"))
+        .join(named, F.col("_pk") == F.col("_fk"), "left_semi")
+    )
+    return changed.join(existing, F.col(fk) == F.col("_pk"), "left_anti")
 
 
 def backfill_keys(
