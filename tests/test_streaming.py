@@ -3,8 +3,6 @@
 import datetime as dt
 import decimal
 
-from pyspark.sql import functions as F
-
 from tidemark.streaming.changes import CHANGE_COLUMNS, LatestVersions, start_dedup
 from tidemark.streaming.upsert import APPLIED_ID, StreamUpsert, run_available
 

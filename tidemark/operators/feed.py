@@ -70,12 +70,13 @@ def late_commit_report(changes: DataFrame, overlap: dt.timedelta = DEFAULT_OVERL
     )
 
 
-def commit_lag_quantiles(changes: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def commit_lag_quantiles(changes: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """Per day of changed_at: change count, approximate median and 99th percentile
     of the arrival lag in seconds, and the exact maximum lag.
 
     The quantiles come from mergeable sketches whose rank error is at most
-    n / `accuracy`.
+    n / `accuracy` (0.1 % of the day's changes by default); a sketch's size
+    grows with its accuracy, and each task holds one per day it sees.
     """
     rows = _lag_rows(changes).withColumn("_lag_s", F.col("_lag_us").cast("double") / F.lit(1_000_000.0))
     per_day = rows.groupBy("day").agg(
@@ -146,8 +147,8 @@ def change_volume_approx(changes: DataFrame, relative_sd: float | None = None) -
     nothing and makes the policy count exact too, through three partial
     aggregates (per change, per policy and day, per day). A sketch per day
     would only add large buffers on top of that shuffle. With `relative_sd`
-    the policies are counted by HyperLogLog++ sketches instead, for callers
-    that drop the exact change count.
+    the policies are counted by HyperLogLog++ sketches of that relative error
+    instead.
     """
     rows = changes.filter(F.col("changed_at").isNotNull()).select(
         F.to_date("changed_at").alias("day"), "policy_id", "change_id"

@@ -25,7 +25,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
 from tidemark import errors
 from tidemark.functions.keys import key_as_text
@@ -33,6 +33,7 @@ from tidemark.functions.time import DEFAULT_OVERLAP, ntz
 from tidemark.operators import changes, merge, refresh, staging
 from tidemark.operators.control import process_state, state_and_next_run_id
 from tidemark.operators.windows import COLD_START_FROM, NIGHTLY, SEEDED, ExtractWindow, resolve_window
+from tidemark.plans.publish import publish_touched_partitions
 from tidemark.plans.warehouse import Warehouse
 from tidemark.sources import schemas
 from tidemark.sources.spec import Source
@@ -298,8 +299,6 @@ class IncrementalLoad:
         incoming = merge.changed_rows(src.df, staged, src.key, f.mapping)
         size = merge.require_unique(incoming, f.key)
         if f.partition_col is not None:
-            from tidemark.plans.publish import publish_touched_partitions
-
             _call(hook, "write fact")
             result.counts = publish_touched_partitions(
                 self.spark, f, fact_df, incoming, now, size.keys, self.broadcast_rows,
@@ -381,4 +380,4 @@ def key_schema(key_type) -> StructType:
     )
 
 
-__all__ = ["FactLoad", "IncrementalLoad", "RunResult", "key_schema", "LongType"]
+__all__ = ["FactLoad", "IncrementalLoad", "RunResult", "key_schema"]
