@@ -110,8 +110,8 @@ def test_cold_start_needs_opt_in(spark, sf001):
     assert (st["last_success_run"], st["process_status"], st["chunk_days"]) == (AS_OF, "COMPLETED", 0)
 
 
-@pytest.mark.parametrize("broadcast_rows", [0, 10_000_000])
-def test_full_upsert_same_rows_with_either_plan(spark, sf001, tmp_path, broadcast_rows):
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 30])
+def test_full_upsert_same_rows_with_either_plan(spark, sf001, tmp_path, broadcast_bytes):
     from tidemark.operators import merge
     from tidemark.plans.policy import FACT_COLUMNS, FACT_UPDATE_COLUMNS, PolicyTables
 
@@ -119,7 +119,7 @@ def test_full_upsert_same_rows_with_either_plan(spark, sf001, tmp_path, broadcas
     incoming = t.policies.select(*FACT_COLUMNS)
     size = merge.require_unique(incoming, "policy_id")
     merged = merge.upsert(
-        t.policy_fact, incoming, "policy_id", FACT_UPDATE_COLUMNS, AS_OF, delta_keys=size.keys, broadcast_rows=broadcast_rows
+        t.policy_fact, incoming, "policy_id", FACT_UPDATE_COLUMNS, AS_OF, delta=size, broadcast_bytes=broadcast_bytes
     )
     counts = merge.write_merged(merged, str(tmp_path / "fact"))
     assert counts.affected == size.keys

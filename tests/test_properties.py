@@ -60,7 +60,8 @@ def test_chunked_runs_equal_one_run_apart_from_update_stamps(spark, source, fact
     def run(target, window):
         keys_df = changes.changed_keys(src, "policy_id", "changed_at", window, unique_key=True, as_name="record_id")
         incoming = merge.changed_rows(src, keys_df, "policy_id").select(*COLS)
-        merged = merge.upsert(target, incoming, "policy_id", ("premium", "status", "agent_id"), NOW, delta_keys=len(source))
+        size = merge.measure_delta(incoming, "policy_id")
+        merged = merge.upsert(target, incoming, "policy_id", ("premium", "status", "agent_id"), NOW, delta=size)
         return spark.createDataFrame(merged.drop(merge.ACTION).collect(), POLICY_FACT)
 
     chunked = fact
@@ -73,3 +74,37 @@ def test_chunked_runs_equal_one_run_apart_from_update_stamps(spark, source, fact
     a = sorted(tuple(r) for r in chunked.drop("updated_at").collect())
     b = sorted(tuple(r) for r in whole.drop("updated_at").collect())
     assert a == b
+
+
+@settings(max_examples=4, deadline=None)
+@given(steps=st.lists(st.integers(min_value=-48, max_value=72), min_size=2, max_size=3))
+def test_mark_never_decreases(spark, tmp_path_factory, steps):
+    from pyspark.sql import functions as F
+
+    from tidemark import errors
+    from tidemark.operators.control import control_state
+    from tidemark.plans.incremental import FactLoad, IncrementalLoad
+    from tidemark.plans.warehouse import Warehouse
+    from tidemark.sources.schemas import CONTROL
+
+    root = str(tmp_path_factory.mktemp("mark"))
+    wh = Warehouse(spark, root)
+    wh.append_control(spark.createDataFrame([("P", 1, 1, START, "COMPLETED", 0, None, START, "u")], CONTROL))
+    src = spark.createDataFrame(
+        [(k, decimal.Decimal(k), START, 1, "P", "A", START + dt.timedelta(hours=k)) for k in range(1, 60)], SOURCE
+    )
+    fact = spark.createDataFrame([], POLICY_FACT)
+    load = FactLoad("S", "policy_id", {c: c for c in COLS}, ("premium", "status", "agent_id"))
+    job = IncrementalLoad(wh, "P", [Source("S", src, "policy_id", "changed_at", batch="B", unique_key=True)], fact=load)
+    clock = START
+    marks = [START]
+    for hours in steps:
+        clock = clock + dt.timedelta(hours=hours)
+        try:
+            res = job.run(clock, fact_df=fact)
+            fact = spark.read.parquet(res.fact_path)
+        except errors.LoadError as e:
+            assert e.code == errors.WINDOW_NOT_FORWARD
+        state = control_state(wh.control_history()).filter(F.col("process_name") == "P").first()
+        marks.append(state["last_success_run"])
+    assert marks == sorted(marks)

@@ -64,6 +64,7 @@ CASES = [
     (nightly.control_rows_of_nightly_run, "nightly_run_control_rows.sql"),
     (nightly.queue_after_nightly_run, "queue_closed_by_nightly_run.sql"),
     (quality.product_code_conformance, "policy_product_conformance.sql"),
+    (feed.missed_late_commits, "changes_missed_by_nightly_windows.sql"),
 ]
 
 

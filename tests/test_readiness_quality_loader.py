@@ -44,6 +44,9 @@ def test_readiness_truth_table(spark):
     assert readiness.readiness_answer(spark, log, "W0", DAY, "P", "G", "X") == "T"
     assert readiness.readiness_answer(spark, log, "nobody", DAY, "P", "G", "X") == "N"
     assert readiness.readiness_answer(spark, log.drop("finished_at"), "W0", DAY, "P", "G", "X") == "B"
+    asked = spark.createDataFrame([("W0", DAY), ("W0", dt.date(2026, 4, 14))], "waiting_process string, day date")
+    by_day = {r["day"]: r["should_run"] for r in readiness.readiness(log, "P", "G", "X", days=asked).collect()}
+    assert by_day == {DAY: "T", dt.date(2026, 4, 14): "N"}
 
 
 def test_join_names_keeps_spaces_and_nulls(spark):
@@ -81,12 +84,21 @@ def test_constraint_violations_count_each_rule(spark):
 
 def test_column_report_index_positions(spark):
     df = spark.createDataFrame([(1, "a", None)], "a long, b string, c string")
-    catalog = quality.catalog_of(spark, df, ["a"], {"IDX_A": ["c", "b"], "IDX_B": ["b"]}, ["a"])
-    stats = quality.profile_columns(df, "t")
-    got = {r["column_name"]: r for r in quality.column_report(catalog, stats).collect()}
-    assert got["b"]["index_pos"] == "2, 1"
-    assert got["a"]["index_pos"] is None and got["a"]["pk"] == 1 and got["a"]["nullable"] == "N"
-    assert got["c"]["histogram"] == "NONE" and got["c"]["density"] is None
+    other = spark.createDataFrame([(1,)], "a long")
+    catalog = quality.union_catalogs(
+        [
+            quality.catalog_of(spark, df, "t", ["a"], {"IDX_A": ["c", "b"], "IDX_B": ["b"]}, ["a"]),
+            quality.catalog_of(spark, other, "u", [], {"IDX_U": ["a"]}),
+        ]
+    )
+    stats = quality.profile_columns(df, "t").unionByName(quality.profile_columns(other, "u"))
+    rows = quality.column_report(catalog, stats).collect()
+    got = {(r["table_name"], r["column_name"]): r for r in rows}
+    assert [(r["table_name"], r["column_name"]) for r in rows] == [("t", "a"), ("t", "b"), ("t", "c"), ("u", "a")]
+    assert got[("t", "b")]["index_pos"] == "2, 1"
+    assert got[("t", "a")]["index_pos"] is None and got[("t", "a")]["pk"] == 1 and got[("t", "a")]["nullable"] == "N"
+    assert got[("t", "c")]["histogram"] == "NONE" and got[("t", "c")]["density"] is None
+    assert got[("u", "a")]["index_pos"] == "1" and got[("u", "a")]["pk"] is None
 
 
 def test_approximate_profile_within_five_percent(spark):

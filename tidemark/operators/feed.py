@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.latest import latest_by
 from tidemark.functions.time import DEFAULT_OVERLAP, floor_seconds, micros_between, ntz
+from tidemark.operators.windows import interval
 from tidemark.sources.spec import Source
 
 
@@ -163,3 +164,80 @@ def change_volume_approx(changes: DataFrame, relative_sd: float | None = None) -
         F.sum("_changes").cast("bigint").alias("versions"),
         F.count(F.lit(1)).cast("bigint").alias("policies"),
     )
+
+
+def run_windows(history: DataFrame, process: str, overlap: dt.timedelta = DEFAULT_OVERLAP) -> DataFrame:
+    """Windows of the completed runs of `process` from its control history.
+
+    A run's window starts at the mark its opening row carried, less the
+    overlap, and ends at its frozen target_run; opened_at is when it froze
+    the window and read its sources. Runs that never completed read nothing
+    that counts.
+    """
+    rows = history.filter(F.col("process_name") == process).dropDuplicates()
+    runs = rows.groupBy("run_id").agg(
+        F.min(F.when(F.col("process_status") == "IN_PROGRESS", F.struct("updated_at", "last_success_run"))).alias("_open"),
+        F.max(F.when(F.col("process_status") == "COMPLETED", F.col("target_run"))).alias("window_to"),
+    )
+    return runs.filter(F.col("_open").isNotNull() & F.col("window_to").isNotNull()).select(
+        "run_id",
+        (F.col("_open.last_success_run") - interval(overlap)).alias("window_from"),
+        "window_to",
+        F.col("_open.updated_at").alias("opened_at"),
+    )
+
+
+def missed_commits(changes: DataFrame, runs: DataFrame, overlap: dt.timedelta = DEFAULT_OVERLAP) -> DataFrame:
+    """Classify every dated change by whether a run's window picked it up.
+
+    PICKED: a run whose window holds its changed_at opened after it arrived.
+    NEXT_RUN: not picked yet, but inside the overlap of the last window or
+    after it, so the next run reads it. BEFORE_HISTORY: before the first
+    window. MISSED: everything else; windows held it (or skipped it) but it
+    arrived after they were read, and later windows start after it, so only
+    a manual request loads it.
+
+    Changes are matched to runs by a range condition. Each run is expanded to
+    the calendar days its window touches (a small table, broadcast), changes
+    join it on their own day, and the range is then checked exactly. The two
+    outer bounds of the run history are read once as literals.
+    """
+    dedup = distinct_changes(changes, ["policy_id", "changed_at", "ingested_at"]).filter(
+        F.col("changed_at").isNotNull()
+    )
+    bounds = runs.agg(F.min("window_from"), F.max("window_to")).first()
+    first_from, last_to = bounds[0], bounds[1]
+    by_day = runs.withColumn(
+        "day",
+        F.explode(
+            F.sequence(
+                F.to_date("window_from"),
+                F.to_date(F.col("window_to") - F.expr("INTERVAL '0.000001' SECOND")),
+            )
+        ),
+    )
+    pairs = dedup.withColumn("day", F.to_date("changed_at")).join(F.broadcast(by_day), "day").filter(
+        (F.col("changed_at") >= F.col("window_from")) & (F.col("changed_at") < F.col("window_to"))
+    )
+    per_change = pairs.groupBy("change_id").agg(
+        F.min(F.when(F.col("ingested_at") <= F.col("opened_at"), F.col("run_id"))).alias("picked_by"),
+        F.min("run_id").alias("first_run"),
+    )
+    joined = dedup.join(per_change, "change_id", "left")
+    if last_to is None:
+        outcome = F.lit("NEXT_RUN")
+    else:
+        outcome = (
+            F.when(F.col("picked_by").isNotNull(), F.lit("PICKED"))
+            .when(F.col("changed_at") >= ntz(last_to - overlap), F.lit("NEXT_RUN"))
+            .when(F.col("changed_at") < ntz(first_from), F.lit("BEFORE_HISTORY"))
+            .otherwise(F.lit("MISSED"))
+        )
+    return joined.select(
+        "change_id",
+        "policy_id",
+        "changed_at",
+        "ingested_at",
+        outcome.alias("outcome"),
+        F.when(outcome.isin("PICKED", "MISSED"), F.coalesce(F.col("picked_by"), F.col("first_run"))).alias("run_id"),
+    )

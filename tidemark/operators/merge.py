@@ -3,14 +3,16 @@
 Parquet has no MERGE, so the merge produces the new fact as a DataFrame that
 the job writes to a new location. Two physical plans give the same rows:
 
-* small delta (its measured key count is at or below `broadcast_rows`): the
+* small delta (its measured size is at or below `broadcast_bytes`): the
   delta is broadcast three times, to update matching fact rows, to find which
   delta keys the fact already holds, and to keep the rest as inserts. The fact
-  is scanned twice and never shuffled.
+  is scanned twice (the second time only its key column) and never shuffled.
 * large delta (a backfill): one full outer join, shuffling each side once.
 
-The delta is measured by the same job that checks it has one row per key, so
-the broadcast decision rests on a counted size, not an estimate.
+The delta is measured by the same job that checks it has one row per key:
+its rows, keys and bytes (fixed-width columns by their type, text by its
+actual UTF-8 length), so the broadcast decision rests on a counted size, not
+an estimate.
 """
 
 from __future__ import annotations
@@ -21,12 +23,27 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    BinaryType,
+    BooleanType,
+    ByteType,
+    DateType,
+    DecimalType,
+    DoubleType,
+    FloatType,
+    IntegerType,
+    LongType,
+    ShortType,
+    StringType,
+    TimestampNTZType,
+    TimestampType,
+)
 
 from tidemark import errors
 from tidemark.functions.time import ntz
 
-# Largest delta, in keys, that the merge broadcasts.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Largest delta, in bytes as measured, that the merge broadcasts.
+DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
 
 ACTION = "merge_action"
 INSERT = "INSERT"
@@ -59,13 +76,58 @@ def changed_rows(
 class DeltaSize:
     keys: int
     rows: int
+    bytes: int
+
+
+# Bytes per row a broadcast hash relation adds beyond the values themselves.
+_ROW_OVERHEAD = 16
+
+
+# Bytes a value of each fixed-width type takes in a row.
+_WIDTHS = {
+    ByteType: 1,
+    BooleanType: 1,
+    ShortType: 2,
+    IntegerType: 4,
+    DateType: 4,
+    FloatType: 4,
+    LongType: 8,
+    DoubleType: 8,
+    TimestampType: 8,
+    TimestampNTZType: 8,
+}
+
+
+def _fixed_width(dtype) -> int:
+    if isinstance(dtype, DecimalType):
+        return 8 if dtype.precision <= 18 else 16
+    return _WIDTHS.get(type(dtype), 16)
+
+
+def _row_bytes(df: DataFrame) -> Column:
+    """Size of one row: fixed-width values by their type, text and binary by length."""
+    fixed = _ROW_OVERHEAD
+    varying = []
+    for f in df.schema.fields:
+        if isinstance(f.dataType, (StringType, BinaryType)):
+            varying.append(F.coalesce(F.octet_length(F.col(f.name)), F.lit(0)))
+        else:
+            fixed += _fixed_width(f.dataType)
+    size = F.lit(fixed).cast("bigint")
+    for v in varying:
+        size = size + v
+    return size
 
 
 def measure_delta(incoming: DataFrame, key: str) -> DeltaSize:
-    """Count the delta's keys and rows in one aggregate job."""
-    per_key = incoming.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    row = per_key.agg(F.count(F.lit(1)), F.coalesce(F.sum("_n"), F.lit(0))).first()
-    return DeltaSize(keys=int(row[0]), rows=int(row[1]))
+    """Count the delta's keys, rows and bytes in one aggregate job."""
+    per_key = incoming.groupBy(key).agg(
+        F.count(F.lit(1)).alias("_n"), F.sum(_row_bytes(incoming)).alias("_b")
+    )
+    row = per_key.agg(
+        F.count(F.lit(1)), F.coalesce(F.sum("_n"), F.lit(0)), F.coalesce(F.sum("_b"), F.lit(0))
+    ).first()
+    return DeltaSize(keys=int(row[0]), rows=int(row[1]), bytes=int(row[2]))
 
 
 def require_unique(incoming: DataFrame, key: str) -> DeltaSize:
@@ -87,8 +149,8 @@ def upsert(
     now: dt.datetime,
     inserted_col: str = "inserted_at",
     updated_col: str = "updated_at",
-    delta_keys: int | None = None,
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    delta: DeltaSize | None = None,
+    broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
 ) -> DataFrame:
     """Type-1 merge of `incoming` into `target`, with a `merge_action` column.
 
@@ -97,8 +159,8 @@ def upsert(
     columns, including `inserted_col`, stay. A new key takes every column from
     `incoming`, sets `inserted_col` to `now` and leaves `updated_col` NULL.
     Target rows without a match are copied unchanged with a NULL action.
-    Nothing is deleted. `incoming` must hold one row per key; pass the
-    measured `delta_keys` to let a small delta be broadcast.
+    Nothing is deleted. `incoming` must hold one row per key; pass its
+    measured size as `delta` to let a small delta be broadcast.
     """
     cols = target.columns
     carried = [c for c in cols if c not in (inserted_col, updated_col)]
@@ -107,7 +169,7 @@ def upsert(
         raise ValueError(f"incoming lacks target columns {missing}")
     new = incoming.select(*[F.col(c).alias(f"_new_{c}") for c in carried])
     stamp = ntz(now)
-    small = delta_keys is not None and delta_keys <= broadcast_rows
+    small = delta is not None and delta.bytes <= broadcast_bytes
     if small:
         return _upsert_broadcast(target, new, key, update_cols, stamp, cols, inserted_col, updated_col)
     return _upsert_shuffle(target, new, key, update_cols, stamp, cols, inserted_col, updated_col)

@@ -197,23 +197,29 @@ def _sketched_profile(df: DataFrame, cols: Sequence[str], relative_sd: float) ->
 def catalog_of(
     spark: SparkSession,
     df: DataFrame,
+    table_name: str,
     primary_key: Sequence[str] = (),
     indexes: Mapping[str, Sequence[str]] | None = None,
     not_null: Sequence[str] = (),
+    owner: str = "WAREHOUSE",
 ) -> dict[str, DataFrame]:
     """Catalog tables for one DataFrame: columns, key columns and index columns.
 
     They hold one row per column or declared position, so they are tiny; the
-    statistics come from the data through `profile_columns`.
+    statistics come from the data through `profile_columns`. Catalogs of
+    several tables can be combined with `union_catalogs`.
     """
     cols = [
-        (f.name, f.dataType.simpleString(), i + 1, "N" if (not f.nullable or f.name in not_null) else "Y")
+        (owner, table_name, f.name, f.dataType.simpleString(), i + 1,
+         "N" if (not f.nullable or f.name in not_null) else "Y")
         for i, f in enumerate(df.schema.fields)
     ]
     columns = spark.createDataFrame(
         cols,
         StructType(
             [
+                StructField("owner", StringType()),
+                StructField("table_name", StringType()),
                 StructField("column_name", StringType()),
                 StructField("data_type", StringType()),
                 StructField("id", IntegerType()),
@@ -222,16 +228,27 @@ def catalog_of(
         ),
     )
     pk = spark.createDataFrame(
-        [(c, i + 1) for i, c in enumerate(primary_key)],
-        StructType([StructField("column_name", StringType()), StructField("pk", IntegerType())]),
+        [(owner, table_name, c, i + 1) for i, c in enumerate(primary_key)],
+        StructType(
+            [
+                StructField("owner", StringType()),
+                StructField("table_name", StringType()),
+                StructField("column_name", StringType()),
+                StructField("pk", IntegerType()),
+            ]
+        ),
     )
     idx_rows = [
-        (name, c, i + 1) for name, idx_cols in (indexes or {}).items() for i, c in enumerate(idx_cols)
+        (owner, table_name, name, c, i + 1)
+        for name, idx_cols in (indexes or {}).items()
+        for i, c in enumerate(idx_cols)
     ]
     idx = spark.createDataFrame(
         idx_rows,
         StructType(
             [
+                StructField("owner", StringType()),
+                StructField("table_name", StringType()),
                 StructField("index_name", StringType()),
                 StructField("column_name", StringType()),
                 StructField("column_position", IntegerType()),
@@ -241,13 +258,28 @@ def catalog_of(
     return {"columns": columns, "primary_key": pk, "index_columns": idx}
 
 
+def union_catalogs(catalogs: Sequence[Mapping[str, DataFrame]]) -> dict[str, DataFrame]:
+    """One catalog over several tables."""
+    out = {}
+    for name in ("columns", "primary_key", "index_columns"):
+        frames = [c[name] for c in catalogs]
+        merged = frames[0]
+        for f in frames[1:]:
+            merged = merged.unionByName(f)
+        out[name] = merged
+    return out
+
+
 def column_report(catalog: Mapping[str, DataFrame], stats: DataFrame) -> DataFrame:
-    """Per column: type, position, key position, index positions, nullability, statistics.
+    """Per owner, table and column: type, position, key position, index positions,
+    nullability and statistics.
 
     Index positions are listed by index name, then position, joined by ', ';
-    a column in no key or index gets NULL. Sorted by column name.
+    a column in no key or index gets NULL. Sorted by owner, table and column.
+    `stats` is `profile_columns` output for the same tables.
     """
-    positions = catalog["index_columns"].groupBy("column_name").agg(
+    where = ["owner", "table_name", "column_name"]
+    positions = catalog["index_columns"].groupBy(*where).agg(
         F.expr(
             "listagg(CAST(column_position AS STRING), ', ') "
             "WITHIN GROUP (ORDER BY index_name, column_position)"
@@ -255,12 +287,15 @@ def column_report(catalog: Mapping[str, DataFrame], stats: DataFrame) -> DataFra
     )
     report = (
         catalog["columns"]
-        .join(stats.select("column_name", "num_distinct", "num_nulls", "density", "histogram"), "column_name")
-        .join(catalog["primary_key"], "column_name", "left")
-        .join(positions, "column_name", "left")
+        .join(
+            stats.select("table_name", "column_name", "num_distinct", "num_nulls", "density", "histogram"),
+            ["table_name", "column_name"],
+        )
+        .join(catalog["primary_key"], where, "left")
+        .join(positions, where, "left")
     )
     return report.select(
-        "column_name",
+        *where,
         "data_type",
         "id",
         "pk",
@@ -271,7 +306,7 @@ def column_report(catalog: Mapping[str, DataFrame], stats: DataFrame) -> DataFra
         "density",
         "histogram",
         F.lit("NO").alias("virtual_column"),
-    ).orderBy("column_name")
+    ).orderBy(*where)
 
 
 def foreign_key_conformance(

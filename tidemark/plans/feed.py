@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import feed
-from tidemark.plans.policy import FACT_UPDATE_COLUMNS, OVERLAP, PolicyTables
+from tidemark.plans.policy import FACT_UPDATE_COLUMNS, NIGHTLY_PROCESS, OVERLAP, PolicyTables
 
 # The moment of the point-in-time rebuild.
 ASOF_MOMENT = dt.datetime(2026, 1, 1, 0, 0, 0)
@@ -45,3 +45,11 @@ def change_volume_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
 def change_volume_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact changes and approximate distinct policies per day of the change feed."""
     return feed.change_volume_approx(PolicyTables(spark, base_dir).policy_changes)
+
+
+def missed_late_commits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every dated change classified by whether POLICY_DELTA's nightly windows picked it
+    up, missed it (it arrived after its windows were read), or leave it to the next run."""
+    t = PolicyTables(spark, base_dir)
+    runs = feed.run_windows(t.hwm_control, NIGHTLY_PROCESS, OVERLAP)
+    return feed.missed_commits(t.policy_changes, runs, OVERLAP)

@@ -88,7 +88,7 @@ class IncrementalLoad:
         overlap: dt.timedelta = DEFAULT_OVERLAP,
         cold_start: bool = False,
         user: str = "tidemark",
-        broadcast_rows: int = merge.DEFAULT_BROADCAST_ROWS,
+        broadcast_bytes: int = merge.DEFAULT_BROADCAST_BYTES,
         clock: Callable[[], dt.datetime] | None = None,
         shared_staging: bool = False,
         concurrent_sources: int = 4,
@@ -101,7 +101,7 @@ class IncrementalLoad:
         self.overlap = overlap
         self.cold_start = cold_start
         self.user = user
-        self.broadcast_rows = broadcast_rows
+        self.broadcast_bytes = broadcast_bytes
         self.clock = clock
         self.shared_staging = shared_staging
         self.concurrent_sources = concurrent_sources
@@ -301,7 +301,7 @@ class IncrementalLoad:
         if f.partition_col is not None:
             _call(hook, "write fact")
             result.counts = publish_touched_partitions(
-                self.spark, f, fact_df, incoming, now, size.keys, self.broadcast_rows,
+                self.spark, f, fact_df, incoming, now, size, self.broadcast_bytes,
                 self.wh.run_path(self.process, result.run_id, "fact_partitions"),
                 self._fact_location,
             )
@@ -316,8 +316,8 @@ class IncrementalLoad:
             f.key,
             f.update_cols,
             now,
-            delta_keys=size.keys,
-            broadcast_rows=self.broadcast_rows,
+            delta=size,
+            broadcast_bytes=self.broadcast_bytes,
         )
         _call(hook, "write fact")
         path = self.wh.run_path(self.process, result.run_id, "fact")

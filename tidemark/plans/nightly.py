@@ -228,7 +228,7 @@ def policy_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     incoming = t.policies.select(*FACT_COLUMNS)
     size = merge.require_unique(incoming, "policy_id")
     merged = merge.upsert(
-        t.policy_fact, incoming, "policy_id", FACT_UPDATE_COLUMNS, AS_OF, delta_keys=size.keys
+        t.policy_fact, incoming, "policy_id", FACT_UPDATE_COLUMNS, AS_OF, delta=size
     )
     path = f"{new_workspace(spark, 'policy_upsert')}/fact"
     merge.write_merged(merged, path)

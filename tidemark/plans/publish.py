@@ -52,8 +52,8 @@ def publish_touched_partitions(
     target: DataFrame,
     incoming: DataFrame,
     now: dt.datetime,
-    delta_keys: int,
-    broadcast_rows: int,
+    delta: merge.DeltaSize,
+    broadcast_bytes: int,
     run_dir: str,
     fact_path: str,
 ) -> merge.MergeCounts:
@@ -64,11 +64,11 @@ def publish_touched_partitions(
     pcol = fact.partition_col
     key = fact.key
     source_col = fact.partition_from
-    delta = incoming.select(F.col(key).alias("_dk"))
-    if delta_keys <= broadcast_rows:
-        delta = F.broadcast(delta)
+    delta_keys = incoming.select(F.col(key).alias("_dk"))
+    if delta.bytes <= broadcast_bytes:
+        delta_keys = F.broadcast(delta_keys)
     matched_parts = (
-        target.select(key, pcol).join(delta, F.col(key) == F.col("_dk"), "left_semi").select(pcol)
+        target.select(key, pcol).join(delta_keys, F.col(key) == F.col("_dk"), "left_semi").select(pcol)
     )
     new_parts = incoming.select(fact.partition_of(F.col(source_col)).alias(pcol))
     touched = [r[0] for r in matched_parts.unionByName(new_parts).distinct().collect()]
@@ -84,8 +84,8 @@ def publish_touched_partitions(
         key,
         fact.update_cols,
         now,
-        delta_keys=delta_keys,
-        broadcast_rows=broadcast_rows,
+        delta=delta,
+        broadcast_bytes=broadcast_bytes,
     )
     with_part = merged.withColumn(pcol, fact.partition_of(F.col(source_col)))
     counts = _write_partitioned(with_part, pcol, run_dir)

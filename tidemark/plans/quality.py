@@ -79,9 +79,9 @@ def profile_columns_approx(spark: SparkSession, base_dir: str) -> DataFrame:
 def column_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-column report of the policy fact: type, keys, indexes, nullability, statistics."""
     fact = PolicyTables(spark, base_dir).policy_fact
-    catalog = quality.catalog_of(spark, fact, FACT_PRIMARY_KEY, FACT_INDEXES, FACT_NOT_NULL)
+    catalog = quality.catalog_of(spark, fact, "policy_fact", FACT_PRIMARY_KEY, FACT_INDEXES, FACT_NOT_NULL)
     stats = quality.profile_columns(fact, "policy_fact")
-    return quality.column_report(catalog, stats)
+    return quality.column_report(catalog, stats).drop("owner", "table_name")
 
 
 def product_code_conformance(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -44,7 +44,7 @@ class StreamUpsert:
         update_cols: Sequence[str],
         order: tuple[str, str] = ("changed_at", "change_id"),
         arrival: str = "ingested_at",
-        broadcast_rows: int = merge.DEFAULT_BROADCAST_ROWS,
+        broadcast_bytes: int = merge.DEFAULT_BROADCAST_BYTES,
     ):
         self.spark = spark
         self.root = fact_root
@@ -53,7 +53,7 @@ class StreamUpsert:
         self.update_cols = list(update_cols)
         self.order = order
         self.arrival = arrival
-        self.broadcast_rows = broadcast_rows
+        self.broadcast_bytes = broadcast_bytes
 
     def initialize(self, initial: DataFrame) -> None:
         """Write the starting fact as the version before the first micro-batch."""
@@ -98,8 +98,8 @@ class StreamUpsert:
             self.key,
             [*self.update_cols, APPLIED_AT, APPLIED_ID],
             stamp,
-            delta_keys=size.keys,
-            broadcast_rows=self.broadcast_rows,
+            delta=size,
+            broadcast_bytes=self.broadcast_bytes,
         )
         merged.drop(merge.ACTION).write.mode("overwrite").parquet(versions.version_path(self.root, batch_id))
 
