@@ -8,6 +8,7 @@ from tidemark import errors
 from tidemark.operators.control import control_state
 from tidemark.plans import nightly
 from tidemark.plans.policy import AS_OF, nightly_job, warehouse_from
+from tidemark.sources.schemas import AUDIT_STATUSES
 
 
 def _state(wh, process):
@@ -30,6 +31,7 @@ def test_clean_run_writes_fact_queue_control_and_audit(spark, sf001):
     assert audit[1]["rows_processed"] == res.staged["POLICIES"]
     assert audit[3]["rows_processed"] == res.counts.affected
     assert audit[4]["extract_from"] is None and audit[0]["extract_to"] == AS_OF
+    assert {a["status"] for a in wh.audit().collect()} <= set(AUDIT_STATUSES)
     queue = spark.read.parquet(res.queue_path)
     still = queue.filter(
         (F.col("status") == "PENDING") & (F.col("batch_name") == "BATCH_POL") & (F.col("table_source") == "POLICIES")

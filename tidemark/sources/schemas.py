@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql.types import (
-    BooleanType,
     DecimalType,
     IntegerType,
     LongType,
@@ -94,18 +93,7 @@ POLICY_FACT = StructType(
     ]
 )
 
-# The shared text-keyed staging.
-SHARED_STAGING = StructType(
-    [
-        StructField("table_source", StringType(), False),
-        StructField("record_id", StringType(), False),
-        StructField("extracted_at", NTZ, False),
-    ]
-)
-
 # Allowed status words.
 CONTROL_STATUSES = ("COMPLETED", "IN_PROGRESS", "FAILED")
 QUEUE_STATUSES = ("PENDING", "COMPLETED", "ERROR")
 AUDIT_STATUSES = ("IN_PROGRESS", "SUCCESS", "COMPLETED", "FAILED", "WARNING")
-
-WARNING_FLAG = StructField("warning", BooleanType(), False)
