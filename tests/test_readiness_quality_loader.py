@@ -146,6 +146,8 @@ def test_loader_failure_is_logged_and_others_continue(spark, tmp_path):
     blocked = loader.load_tables(spark, loads, log, now, precondition=lambda: False).collect()
     assert sorted(r["status"] for r in blocked) == ["FAILURE", "INFO"]
     assert spark.read.parquet(str(tmp_path / "c")).count() == 1
+    loader.load_tables(spark, loads, log, now, only="target_customers")
+    assert spark.read.parquet(str(tmp_path / "c")).count() == 2
 
 
 @pytest.mark.parametrize("now,expected", [(T(2026, 4, 16, 1, 0, 0, 123456), "20260416010000123456")])

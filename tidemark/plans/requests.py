@@ -14,6 +14,7 @@ from tidemark.plans.policy import (
     REFRESH_USER,
     PolicyTables,
 )
+from tidemark.plans.warehouse import new_workspace
 
 
 def close_requests(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -23,9 +24,16 @@ def close_requests(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def enqueue_requests(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The queue after adding the raw requests, with defaults and reopened entries."""
+    """The queue after adding the raw requests, with defaults and reopened entries.
+
+    The new queue and the quarantine of rejected requests (with their reasons)
+    are both written to a new workspace; the queue is returned as written.
+    """
     t = PolicyTables(spark, base_dir)
-    return refresh.enqueue_requests(t.refresh_queue, t.refresh_requests, REFRESH_USER, AS_OF)
+    root = new_workspace(spark, "enqueue_requests")
+    refresh.rejected_requests(t.refresh_requests).write.parquet(f"{root}/rejected_requests")
+    refresh.enqueue_requests(t.refresh_queue, t.refresh_requests, REFRESH_USER, AS_OF).write.parquet(f"{root}/queue")
+    return spark.read.parquet(f"{root}/queue")
 
 
 def rejected_requests(spark: SparkSession, base_dir: str) -> DataFrame:
