@@ -40,7 +40,7 @@ def test_clean_run_writes_fact_queue_control_and_audit(spark, sf001):
     assert queue.count() == t.refresh_queue.count()
 
 
-@pytest.mark.parametrize("step", ["extract", "load", "write fact", "close"])
+@pytest.mark.parametrize("step", ["extract", "load", "write fact", "close", "move mark"])
 def test_failed_step_keeps_mark_and_queue_and_retry_equals_clean_run(spark, sf001, step):
     wh, t = warehouse_from(spark, sf001, f"test_fail_{step.replace(' ', '_')}")
     before = _state(wh, "POLICY_DELTA")

@@ -142,7 +142,7 @@ class IncrementalLoad:
                 self._load(result, window, fact_df, now, hook)
             step = "close"
             _call(hook, step)
-            self._close(result, window, queue, seen, chunk_days, now)
+            self._close(result, window, queue, seen, chunk_days, now, hook)
             return result
         except Exception as exc:
             self._audit(run_id, self.process, f"{step} failed", "FAILED", 0, _describe(exc), window, hold=True)
@@ -327,13 +327,14 @@ class IncrementalLoad:
             result.run_id, f.process, f"load {f.table}", "COMPLETED", result.counts.affected, None, window
         )
 
-    def _close(self, result, window, queue, seen, chunk_days, now):
+    def _close(self, result, window, queue, seen, chunk_days, now, hook=None):
         if queue is not None and seen is not None:
             batches = sorted({s.batch for s in self.sources if s.manual})
             closed = refresh.close_requests(queue, batches, seen)
             path = self.wh.run_path(self.process, result.run_id, "queue")
             closed.write.mode("errorifexists").parquet(path)
             result.queue_path = path
+        _call(hook, "move mark")
         current = process_state(self.wh.control_history(), self.process)
         if current is None or current["run_id"] != result.run_id or current["process_status"] != "IN_PROGRESS":
             raise errors.LoadError(errors.NOT_IN_PROGRESS, f"run {result.run_id} of {self.process} is not open")
