@@ -87,7 +87,7 @@ class IncrementalLoad:
         fact: FactLoad | None = None,
         overlap: dt.timedelta = DEFAULT_OVERLAP,
         cold_start: bool = False,
-        user: str = "tidemark",
+        user: str | None = None,
         broadcast_bytes: int = merge.DEFAULT_BROADCAST_BYTES,
         clock: Callable[[], dt.datetime] | None = None,
         shared_staging: bool = False,
@@ -100,7 +100,9 @@ class IncrementalLoad:
         self.fact = fact
         self.overlap = overlap
         self.cold_start = cold_start
-        self.user = user
+        # Every control row is stamped with this user: the one given, or the
+        # user the Spark application runs as.
+        self.user = user or warehouse.spark.sparkContext.sparkUser()
         self.broadcast_bytes = broadcast_bytes
         self.clock = clock
         self.shared_staging = shared_staging
