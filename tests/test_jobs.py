@@ -32,6 +32,12 @@ def test_clean_run_writes_fact_queue_control_and_audit(spark, sf001):
     assert audit[3]["rows_processed"] == res.counts.affected
     assert audit[4]["extract_from"] is None and audit[0]["extract_to"] == AS_OF
     assert {a["status"] for a in wh.audit().collect()} <= set(AUDIT_STATUSES)
+    from tidemark.operators.quality import constraint_violations
+    from tidemark.plans.quality import AUDIT_RULES, CONTROL_RULES
+
+    for table, df, rules in (("audit", wh.audit(), AUDIT_RULES), ("control", wh.control_history().filter(F.col("run_id") == res.run_id), CONTROL_RULES)):
+        broken = [r for r in constraint_violations(df, table, rules).collect() if r["violations"]]
+        assert broken == [], broken
     queue = spark.read.parquet(res.queue_path)
     still = queue.filter(
         (F.col("status") == "PENDING") & (F.col("batch_name") == "BATCH_POL") & (F.col("table_source") == "POLICIES")

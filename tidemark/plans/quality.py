@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark.operators import quality
 from tidemark.operators.quality import Rule
 from tidemark.plans.policy import PolicyTables
-from tidemark.sources.schemas import CONTROL_STATUSES, QUEUE_STATUSES
+from tidemark.sources.schemas import AUDIT_STATUSES, CONTROL_STATUSES, QUEUE_STATUSES
 
 # Constraints declared for the control history.
 CONTROL_RULES = (
@@ -41,6 +41,20 @@ QUEUE_RULES = (
     Rule.length("status", 20),
 )
 
+# Constraints declared for the audit log the incremental run writes.
+AUDIT_RULES = (
+    Rule.key("run_id", "seq"),
+    Rule.not_null("run_timestamp"),
+    Rule.not_null("process_name"),
+    Rule.not_null("step_name"),
+    Rule.not_null("status"),
+    Rule.values("status", AUDIT_STATUSES),
+    Rule.length("process_name", 30),
+    Rule.length("step_name", 200),
+    Rule.length("status", 20),
+    Rule.length("error_message", 4000),
+)
+
 # Declarations of the policy fact for its column report.
 FACT_PRIMARY_KEY = ("policy_id",)
 FACT_INDEXES = {
