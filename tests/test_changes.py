@@ -78,3 +78,16 @@ def test_parent_keys_and_joined_keys(spark):
     assert sorted(r["k"] for r in fk_read.collect()) == ["A", "B", "Z"]
     joined = changes.parent_keys_joined(parent, "k", child, "fk", "ts", WINDOW)
     assert [r["k"] for r in joined.collect()] == ["B"]
+
+
+def test_key_text_of_numbers_and_times(spark):
+    from pyspark.sql import functions as F
+
+    from tidemark.functions.keys import key_as_text
+
+    df = spark.createDataFrame(
+        [(7, __import__("decimal").Decimal("7.00"), T(2026, 4, 15, 1, 2, 3, 456789))],
+        "a long, b decimal(10,2), c timestamp_ntz",
+    )
+    row = df.select(*[key_as_text(F.col(c), df.schema[c].dataType).alias(c) for c in df.columns]).first()
+    assert tuple(row) == ("7", "7", "2026-04-15 01:02:03")

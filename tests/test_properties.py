@@ -108,3 +108,34 @@ def test_mark_never_decreases(spark, tmp_path_factory, steps):
         state = control_state(wh.control_history()).filter(F.col("process_name") == "P").first()
         marks.append(state["last_success_run"])
     assert marks == sorted(marks)
+
+
+@settings(max_examples=5, deadline=None)
+@given(
+    source=st.dictionaries(keys, st.integers(0, 999), min_size=1, max_size=25),
+    fact_keys=st.sets(keys, max_size=20),
+)
+def test_replaying_a_merge_with_the_same_clock_only_stamps_the_delta(spark, source, fact_keys):
+    """A replay matches every delta key, so each gets updated_at = the same clock;
+    nothing else changes (a key the first merge inserted keeps its inserted_at)."""
+    incoming = spark.createDataFrame(
+        [(k, decimal.Decimal(p) / 100, START, k % 4, "P", "A") for k, p in source.items()], ", ".join(SOURCE.split(", ")[:-1])
+    )
+    fact = spark.createDataFrame(
+        [(k, decimal.Decimal("1.00"), START, 0, "OLD", "X", START, None) for k in fact_keys], POLICY_FACT
+    )
+    size = merge.measure_delta(incoming, "policy_id")
+
+    def apply(target):
+        merged = merge.upsert(target, incoming, "policy_id", ("premium", "status", "agent_id"), NOW, delta=size)
+        return spark.createDataFrame(merged.drop(merge.ACTION).collect(), POLICY_FACT)
+
+    once = apply(fact)
+    twice = apply(once)
+    assert sorted(tuple(r) for r in once.drop("updated_at").collect()) == sorted(
+        tuple(r) for r in twice.drop("updated_at").collect()
+    )
+    stamps = {r["policy_id"]: r["updated_at"] for r in twice.collect()}
+    assert all(stamps[k] == NOW for k in source)
+    before = {r["policy_id"]: r["updated_at"] for r in once.collect()}
+    assert all(stamps[k] == before[k] for k in before if k not in source)
