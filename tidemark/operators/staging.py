@@ -3,6 +3,12 @@
 Writing the staged keys first fixes the run's delta: the merge and the closing
 of requests read what was staged, not a lazily re-evaluated plan over sources
 that may have changed meanwhile.
+
+Each source has one staging location holding numbered versions (`v=1`,
+`v=2`, ...). Replacing, seeding or resetting staging writes the next version
+and readers take the newest completed one, so nothing is ever deleted or
+overwritten, a replaced source with an empty delta reads as empty, and a
+version whose write failed is never read.
 """
 
 from __future__ import annotations
@@ -16,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from tidemark import errors
 from tidemark.functions.time import ntz
-from tidemark.sources.tables import read_or_empty
+from tidemark.sources.tables import child_dirs
 
 
 def stage_replace(
@@ -24,22 +30,50 @@ def stage_replace(
 ) -> dict[str, DataFrame]:
     """Replace each source's staging with this run's keys and read it back.
 
-    Every source has its own location, fully overwritten (not a dynamic
-    partition overwrite, which would keep an old partition when the new delta
-    is empty). The keys must not be computed from the staging they replace.
+    Every source gets a new version holding exactly these keys, so no key of
+    an earlier run survives, even when the new delta is empty (which a dynamic
+    partition overwrite would not guarantee).
     """
     out = {}
     for name, keys in keys_by_source.items():
-        path = staging_location(staging_root, name)
-        keys.write.mode("overwrite").parquet(path)
+        path = write_staging(keys, staging_root, name)
         out[name] = spark.read.schema(keys.schema).parquet(path)
     return out
 
 
 def staging_location(staging_root: str, source: str) -> str:
+    """The folder holding the versions of one source's staging."""
     return f"{staging_root.rstrip('/')}/{source.lower()}"
 
 
+def _versions(spark: SparkSession, location: str, completed_only: bool) -> list[int]:
+    return sorted(
+        int(name.split("=", 1)[1])
+        for name in child_dirs(spark, location, completed_only=completed_only)
+        if name.startswith("v=")
+    )
+
+
+def write_staging(keys: DataFrame, staging_root: str, source: str) -> str:
+    """Write `keys` as the next staging version of `source`; return its folder.
+
+    The number follows every version folder present, completed or not, so a
+    failed write is never reused.
+    """
+    location = staging_location(staging_root, source)
+    taken = _versions(keys.sparkSession, location, completed_only=False)
+    path = f"{location}/v={(taken[-1] + 1) if taken else 1}"
+    keys.write.parquet(path)
+    return path
+
+
+def current_staging(spark: SparkSession, staging_root: str, source: str) -> str | None:
+    """Folder of the newest completed staging version of `source`, if any."""
+    location = staging_location(staging_root, source)
+    done = _versions(spark, location, completed_only=True)
+    return f"{location}/v={done[-1]}" if done else None
+
+
 def reset_staging(
     spark: SparkSession,
     state: DataFrame,
@@ -109,4 +143,8 @@ def stage_seed(
 
 
 def read_staging(spark: SparkSession, staging_root: str, source: str, schema: StructType) -> DataFrame:
-    return read_or_empty(spark, staging_location(staging_root, source), schema)
+    """The current staging of `source` (no rows if it was never staged)."""
+    path = current_staging(spark, staging_root, source)
+    if path is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)

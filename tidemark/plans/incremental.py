@@ -200,8 +200,6 @@ class IncrementalLoad:
         for s in self.sources:
             batches.setdefault(s.batch, []).append(s)
         root = self.wh.staging_root(self.process)
-        for s in self.sources:
-            result.staging_paths[s.name] = staging.staging_location(root, s.name)
         if seeded:
             for batch, sources in batches.items():
                 for s in sources:
@@ -213,13 +211,11 @@ class IncrementalLoad:
                 self._audit(result.run_id, batch, "batch end", "COMPLETED", 0, None, window)
             return None
 
-        def stage(s: Source) -> int:
+        def stage(s: Source) -> tuple[int, str]:
             keys = self._delta(s, window, queue)
             obs = Observation(f"staged_{s.name}_{result.run_id}")
-            keys.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(
-                result.staging_paths[s.name]
-            )
-            return int(obs.get["n"])
+            path = staging.write_staging(keys.observe(obs, F.count(F.lit(1)).alias("n")), root, s.name)
+            return int(obs.get["n"]), path
 
         workers = max(1, min(self.concurrent_sources, len(self.sources)))
         with ThreadPoolExecutor(max_workers=workers) as pool:
@@ -227,8 +223,9 @@ class IncrementalLoad:
             seen_parts = []
             for batch, sources in batches.items():
                 for s in sources:
-                    n = pending[s.name].result()
+                    n, path = pending[s.name].result()
                     result.staged[s.name] = n
+                    result.staging_paths[s.name] = path
                     if queue is not None and s.manual:
                         seen_parts.append(
                             changes.pending_requests(queue, s.name, s.batch).select(*refresh.QUEUE_KEY)
@@ -243,7 +240,7 @@ class IncrementalLoad:
         for p in seen_parts[1:]:
             seen = seen.unionByName(p)
         seen_path = self.wh.run_path(self.process, result.run_id, "seen_requests")
-        seen.write.mode("overwrite").parquet(seen_path)
+        seen.write.parquet(seen_path)
         return self.spark.read.schema(schemas.SEEN_REQUESTS).parquet(seen_path)
 
     def _write_shared(self, result) -> None:
@@ -257,9 +254,7 @@ class IncrementalLoad:
                 "extracted_at",
             )
             out = part if out is None else out.unionByName(part)
-        path = f"{self.wh.staging_root(self.process)}/shared"
-        out.write.mode("overwrite").parquet(path)
-        result.shared_staging_path = path
+        result.shared_staging_path = staging.write_staging(out, self.wh.staging_root(self.process), "shared")
 
     def _delta(self, s: Source, window: ExtractWindow, queue) -> DataFrame:
         if s.children:
@@ -274,24 +269,19 @@ class IncrementalLoad:
         return changes.delta_keys(s, window, queue if s.manual else None)
 
     def _stage_seeds(self, result, s: Source, seeds: DataFrame, now) -> int:
+        """Add the seed list to the kept staging, as its next version."""
         if seeds is None:
             raise errors.LoadError(errors.NO_OPEN_RUN, f"seeded run of {self.process} needs a seed list")
         root = self.wh.staging_root(self.process)
         key_type = s.key_type
-        schema = StructType(
-            [StructField("record_id", key_type, True), StructField("extracted_at", TimestampNTZType(), True)]
-        )
-        kept = staging.read_staging(self.spark, root, s.name, schema)
+        kept = staging.read_staging(self.spark, root, s.name, key_schema(key_type))
         seed_keys = seeds.select(F.col(seeds.columns[0]).cast(key_type).alias("record_id"))
         merged = staging.stage_seed(kept, seed_keys, "record_id", now)
-        copy = self.wh.run_path(self.process, result.run_id, f"staging_{s.name.lower()}")
-        merged.write.mode("overwrite").parquet(copy)
-        obs = Observation(f"seeded_{s.name}")
-        self.spark.read.schema(schema).parquet(copy).observe(obs, F.count(F.lit(1)).alias("n")).write.mode(
-            "overwrite"
-        ).parquet(staging.staging_location(root, s.name))
+        obs = Observation(f"seeded_{s.name}_{result.run_id}")
+        path = staging.write_staging(merged.observe(obs, F.count(F.lit(1)).alias("n")), root, s.name)
         n = int(obs.get["n"])
         result.staged[s.name] = n
+        result.staging_paths[s.name] = path
         return n
 
     def _load(self, result, window, fact_df, now, hook):

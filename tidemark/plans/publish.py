@@ -36,7 +36,7 @@ def month_of(col: Column) -> Column:
 def publish_partitioned(df: DataFrame, partition_col: str, partition_of, source_col: str, path: str) -> None:
     """Write a whole fact partitioned by `partition_col` (the first publish)."""
     rows = df.withColumn(partition_col, partition_of(F.col(source_col)))
-    _rebalanced(rows, partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(path)
+    _rebalanced(rows, partition_col).write.partitionBy(partition_col).parquet(path)
 
 
 def _rebalanced(df: DataFrame, partition_col: str) -> DataFrame:

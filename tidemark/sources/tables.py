@@ -34,8 +34,9 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def child_dirs(spark: SparkSession, path: str) -> list[str]:
-    """Names of the sub-folders of `path` that hold a completed write (_SUCCESS)."""
+def child_dirs(spark: SparkSession, path: str, completed_only: bool = True) -> list[str]:
+    """Names of the sub-folders of `path`; by default only those holding a
+    completed write (_SUCCESS)."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -43,6 +44,9 @@ def child_dirs(spark: SparkSession, path: str) -> list[str]:
         return []
     names = []
     for status in fs.listStatus(hpath):
-        if status.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            names.append(status.getPath().getName())
+        if not status.isDirectory():
+            continue
+        if completed_only and not fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            continue
+        names.append(status.getPath().getName())
     return names
