@@ -36,8 +36,8 @@ class WordEncoder:
         if len(self.known) > self.most_words:
             self.known = {}
         words = [None if self.INNER_SPACE.search(t) else t.split(" ") for t in texts]
-        new = list({w for split in words if split for w in split[1:]} - self.known.keys())
         known = self.known
+        new = list({w for split in words if split for w in split[1:] if w not in known})
         known.update(zip(new, self._encode([" " + w for w in new]), strict=True))
         starts = self._encode([t if split is None else split[0] for t, split in zip(texts, words, strict=True)])
         return [
