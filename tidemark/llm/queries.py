@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 from tidemark.llm.columns import crc32_mod
 from tidemark.llm.compression_classifier import CompressionClassifier, fit_classifier, sample_labels
 from tidemark.llm.compression_rules import judge_quality
+from tidemark.llm.embedding_links import embedding_links
+from tidemark.llm.language_model import score_texts
 from tidemark.llm.main_text import extract_main_text
+from tidemark.llm.near_duplicates import near_duplicate_classes
 from tidemark.llm.packing import pack_documents
 from tidemark.llm.sentencepiece_tokens import decode_pieces, encode_pieces
 from tidemark.llm.subwords import read_pipeline
@@ -95,3 +98,19 @@ def document_pieces(spark: SparkSession, tables: str, tokenizers: str | None = N
         "same_ids",
         (F.col("decoded") == F.col("text")).alias("round_trip"),
     )
+
+
+def document_log_probabilities(spark: SparkSession, tables: str, tokenizers: str | None = None) -> DataFrame:
+    """Log10 probability of every document under counts and an attention model learned from nine tenths of them."""
+    docs = read_table(spark, tables, "documents").select("doc_id", "text")
+    return score_texts(docs, read_pipeline(_tokenizer_file("byte_bpe_50k.json", tokenizers)), end_id=50256)
+
+
+def document_classes(spark: SparkSession, tables: str) -> DataFrame:
+    """Near-duplicate class of every document: doc_id, class_id, kept."""
+    return near_duplicate_classes(read_table(spark, tables, "documents").select("doc_id", "text"))
+
+
+def vector_links(spark: SparkSession, tables: str) -> DataFrame:
+    """Links of every embedding to others of its label with a cosine of 0.98 or more."""
+    return embedding_links(read_table(spark, tables, "embeddings").select("vec_id", "embedding", "label"))

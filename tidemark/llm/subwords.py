@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterable
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -31,14 +32,18 @@ class WordEncoder:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in found]
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit integers."""
+    def after_space(self, words: Iterable[str]) -> dict[str, bytes]:
+        """A dictionary that holds the ids of all these words, each as it is encoded after a space."""
         if len(self.known) > self.most_words:
             self.known = {}
+        new = list({w for w in words if w not in self.known})
+        self.known.update(zip(new, self._encode([" " + w for w in new]), strict=True))
+        return self.known
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text as little-endian unsigned 32-bit integers."""
         words = [None if self.INNER_SPACE.search(t) else t.split(" ") for t in texts]
-        known = self.known
-        new = list({w for split in words if split for w in split[1:] if w not in known})
-        known.update(zip(new, self._encode([" " + w for w in new]), strict=True))
+        known = self.after_space(w for split in words if split for w in split[1:])
         starts = self._encode([t if split is None else split[0] for t, split in zip(texts, words, strict=True)])
         return [
             start if split is None else start + b"".join([known[w] for w in split[1:]])
