@@ -91,3 +91,20 @@ def test_key_text_of_numbers_and_times(spark):
     )
     row = df.select(*[key_as_text(F.col(c), df.schema[c].dataType).alias(c) for c in df.columns]).first()
     assert tuple(row) == ("7", "7", "2026-04-15 01:02:03")
+
+
+def test_key_text_keeps_fractions_and_midnights(spark):
+    from pyspark.sql import functions as F
+
+    from tidemark.functions.keys import key_as_text
+
+    rows = spark.sql(
+        "select * from values (7.40BD, timestamp_ntz'2023-04-28 00:00:00'), (7.00BD, timestamp_ntz'2023-04-28 10:00:00.5'),"
+        " (0.00BD, null), (100.00BD, null) as t(n, at)"
+    )
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Africa/Cairo")  # skips the midnight of that day
+    got = rows.select(*(key_as_text(F.col(c), rows.schema[c].dataType) for c in ("n", "at"))).collect()
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    assert [r[0] for r in got] == ["7.4", "7", "0", "100"]
+    assert [r[1] for r in got] == ["2023-04-28 00:00:00", "2023-04-28 10:00:00", None, None]

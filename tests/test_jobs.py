@@ -118,17 +118,48 @@ def test_cold_start_needs_opt_in(spark, sf001):
     assert (st["last_success_run"], st["process_status"], st["chunk_days"]) == (AS_OF, "COMPLETED", 0)
 
 
-@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 30])
-def test_full_upsert_same_rows_with_either_plan(spark, sf001, tmp_path, broadcast_bytes):
+def test_full_upsert_matches_sql(spark, sf001, tmp_path):
     from tidemark.operators import merge
     from tidemark.plans.policy import FACT_COLUMNS, FACT_UPDATE_COLUMNS, PolicyTables
 
     t = PolicyTables(spark, sf001)
     incoming = t.policies.select(*FACT_COLUMNS)
-    size = merge.require_unique(incoming, "policy_id")
-    merged = merge.upsert(
-        t.policy_fact, incoming, "policy_id", FACT_UPDATE_COLUMNS, AS_OF, delta=size, broadcast_bytes=broadcast_bytes
-    )
+    merge.require_unique(incoming, "policy_id")
+    merged = merge.upsert(t.policy_fact, incoming, "policy_id", FACT_UPDATE_COLUMNS, AS_OF)
     counts = merge.write_merged(merged, str(tmp_path / "fact"))
-    assert counts.affected == size.keys
+    assert counts.affected == incoming.count()
     assert_same_rows(spark.read.parquet(str(tmp_path / "fact")), sf001, sql_file("tidemark.plans", "policy_fact_after_full_upsert.sql"))
+
+
+def test_requests_are_written_down_before_any_source_is_read(spark, sf001):
+    """Staging works from the copy that closing uses, so a later request can be in neither."""
+    wh, t = warehouse_from(spark, sf001, "late_request")
+    job = nightly_job(wh, t)
+    staged, read = job._delta, []
+
+    def delta(source, window, requests):
+        read.extend(requests.inputFiles())
+        return staged(source, window, requests)
+
+    job._delta = delta
+    result = job.run(AS_OF, fact_df=t.policy_fact, queue=t.refresh_queue)
+    copy = wh.run_path(job.process, result.run_id, "seen_requests")
+    assert read and all(copy in file for file in read)
+    requested = {tuple(r) for r in spark.read.parquet(copy).select("table_source", "record_id").collect()}
+    still = spark.read.parquet(result.queue_path).where("status = 'PENDING'").select("table_source", "record_id")
+    assert requested and not requested & {tuple(r) for r in still.collect()}
+
+
+def test_run_ids_are_claimed_once(spark, sf001):
+    wh, _ = warehouse_from(spark, sf001, "claims")
+    assert [wh.claim_run_id(3000) for _ in range(3)] == [3000, 3001, 3002]
+
+
+@pytest.mark.parametrize("answer, status", [("T", "SUCCESS"), ("N", "SUCCESS"), ("B", "WARNING")])
+def test_gate_answer_is_recorded(spark, sf001, answer, status):
+    from tidemark.plans.readiness import record_answer
+
+    wh, _ = warehouse_from(spark, sf001, "gate")
+    record_answer(wh, answer)
+    rows = wh.audit().collect()
+    assert len(rows) == 1 and answer in str(rows[0].asDict().values()) and status in rows[0].asDict().values()

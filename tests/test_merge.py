@@ -44,12 +44,14 @@ EXPECTED = [
 ]
 
 
-@pytest.mark.parametrize("broadcast_bytes", [merge.DEFAULT_BROADCAST_BYTES, 0])
-def test_upsert_case_both_plans(spark, broadcast_bytes, tmp_path):
+@pytest.mark.parametrize("threshold", ["10m", "-1"])
+def test_upsert_case_with_broadcast_and_sorted_joins(spark, threshold, tmp_path):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     inc = incoming(spark)
-    size = merge.require_unique(inc, "policy_id")
-    merged = merge.upsert(target(spark), inc, "policy_id", UPDATE_COLS, NOW, delta=size, broadcast_bytes=broadcast_bytes)
+    merge.require_unique(inc, "policy_id")
+    merged = merge.upsert(target(spark), inc, "policy_id", UPDATE_COLS, NOW)
     counts = merge.write_merged(merged, str(tmp_path / "fact"))
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert counts.affected == 3 and counts.inserted == 1 and counts.updated == 2 and counts.result_rows == 4
     got = sorted(tuple(r) for r in spark.read.parquet(str(tmp_path / "fact")).collect())
     assert got == EXPECTED
@@ -75,22 +77,11 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_delta_size_counts_text_by_length(spark):
-    size = merge.measure_delta(incoming(spark), "policy_id")
-    fixed = 16 + 8 + 8 + 8 + 8  # row overhead, id, premium, contract date, agent
-    assert (size.keys, size.rows) == (3, 3)
-    assert size.bytes == 3 * fixed + len("BCLOSED") + len("AOPEN") + len("COPEN")
-
-
-def test_small_delta_does_not_shuffle_the_target(spark):
-    size = merge.measure_delta(incoming(spark), "policy_id")
-    merged = merge.upsert(target(spark), incoming(spark), "policy_id", UPDATE_COLS, NOW, delta=size)
-    plan = _plan(merged)
+def test_small_delta_does_not_shuffle_the_target(spark, tmp_path):
+    tables = []
+    for name, rows in (("target", target(spark)), ("incoming", incoming(spark))):
+        rows.write.parquet(str(tmp_path / name))
+        tables.append(spark.read.parquet(str(tmp_path / name)))
+    plan = _plan(merge.upsert(*tables, "policy_id", UPDATE_COLS, NOW))
     assert "BroadcastHashJoin" in plan
     assert "SortMergeJoin" not in plan
-
-
-def test_large_delta_uses_one_outer_join(spark):
-    size = merge.measure_delta(incoming(spark), "policy_id")
-    merged = merge.upsert(target(spark), incoming(spark), "policy_id", UPDATE_COLS, NOW, delta=size, broadcast_bytes=size.bytes - 1)
-    assert "FullOuter" in merged._jdf.queryExecution().optimizedPlan().toString()

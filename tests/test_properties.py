@@ -60,8 +60,7 @@ def test_chunked_runs_equal_one_run_apart_from_update_stamps(spark, source, fact
     def run(target, window):
         keys_df = changes.changed_keys(src, "policy_id", "changed_at", window, unique_key=True, as_name="record_id")
         incoming = merge.changed_rows(src, keys_df, "policy_id").select(*COLS)
-        size = merge.measure_delta(incoming, "policy_id")
-        merged = merge.upsert(target, incoming, "policy_id", ("premium", "status", "agent_id"), NOW, delta=size)
+        merged = merge.upsert(target, incoming, "policy_id", ("premium", "status", "agent_id"), NOW)
         return spark.createDataFrame(merged.drop(merge.ACTION).collect(), POLICY_FACT)
 
     chunked = fact
@@ -124,10 +123,9 @@ def test_replaying_a_merge_with_the_same_clock_only_stamps_the_delta(spark, sour
     fact = spark.createDataFrame(
         [(k, decimal.Decimal("1.00"), START, 0, "OLD", "X", START, None) for k in fact_keys], POLICY_FACT
     )
-    size = merge.measure_delta(incoming, "policy_id")
 
     def apply(target):
-        merged = merge.upsert(target, incoming, "policy_id", ("premium", "status", "agent_id"), NOW, delta=size)
+        merged = merge.upsert(target, incoming, "policy_id", ("premium", "status", "agent_id"), NOW)
         return spark.createDataFrame(merged.drop(merge.ACTION).collect(), POLICY_FACT)
 
     once = apply(fact)

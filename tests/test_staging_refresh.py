@@ -33,11 +33,19 @@ def test_stage_seed_counts_repeats_once(spark):
     assert got == [(1, t0), (5, t1)]
 
 
-def test_reset_refused_during_open_run():
-    with pytest.raises(errors.LoadError) as e:
-        staging.refuse_reset_if_open({"process_name": "P", "process_status": "IN_PROGRESS"})
-    assert e.value.code == errors.RESET_DURING_RUN
-    staging.refuse_reset_if_open({"process_name": "P", "process_status": "COMPLETED"})
+def test_reset_empties_every_source_of_every_process_but_open_ones(spark, tmp_path):
+    roots = {name: str(tmp_path / name) for name in ("OPEN", "DONE", "FAILED", "UNUSED")}
+    for name in ("OPEN", "DONE", "FAILED"):
+        for source in ("POLICIES", "POLICY_COVERS", "shared"):
+            staging.write_staging(spark.createDataFrame([(1, T(2026, 1, 1))], KEYS), roots[name], source)
+    states = [("OPEN", "IN_PROGRESS"), ("DONE", "COMPLETED"), ("FAILED", None), ("UNUSED", "COMPLETED")]
+    state = spark.createDataFrame(states, "process_name string, process_status string")
+    got = {tuple(r) for r in staging.reset_staging(spark, state, roots.get).collect()}
+    assert got == {("OPEN", "REFUSED", errors.RESET_DURING_RUN)} | {(n, "RESET", None) for n in ("DONE", "FAILED", "UNUSED")}
+    schema = spark.createDataFrame([], KEYS).schema
+    for name, kept in (("OPEN", 1), ("DONE", 0), ("FAILED", 0)):
+        for source in ("POLICIES", "POLICY_COVERS", "shared"):
+            assert staging.read_staging(spark, roots[name], source, schema).count() == kept
 
 
 def test_enqueue_adds_keeps_pending_and_reopens(spark):

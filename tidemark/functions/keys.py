@@ -33,16 +33,20 @@ def key_kind(dtype: DataType) -> str:
 
 
 def key_as_text(col: Column, dtype: DataType) -> Column:
-    """The key as text: integers as plain digits, text unchanged, times formatted.
+    """The key as text: numbers in plain digits, text unchanged, times to the second.
 
-    A decimal with a scale would print its trailing zeros, so whole-number
-    decimals are cast to scale 0 first.
+    Decimals lose the zeros at the end of their fraction, so 7.00 becomes 7 and
+    7.40 becomes 7.4. Times without a zone are read as they stand, whatever the
+    session's zone.
     """
     kind = key_kind(dtype)
     if kind == "text":
         return col
-    if kind == "date":
+    if isinstance(dtype, TimestampType):
         return F.date_format(col, KEY_TIMESTAMP_FORMAT)
+    if kind == "date":
+        return F.substring(col.cast("timestamp_ntz").cast("string"), 1, 19)
     if isinstance(dtype, DecimalType) and dtype.scale > 0:
-        return col.cast(DecimalType(38, 0)).cast("string")
+        plain = F.regexp_replace(col.cast("string"), r"\.?0+$", "")
+        return F.when(col == 0, F.lit("0")).otherwise(plain)
     return col.cast("string")

@@ -166,10 +166,6 @@ def change_volume_approx(changes: DataFrame, relative_sd: float | None = None) -
     )
 
 
-# Most (run, day) rows the missed-commit report broadcasts.
-MAX_BROADCAST_RUN_DAYS = 1_000_000
-
-
 def run_windows(history: DataFrame, process: str, overlap: dt.timedelta = DEFAULT_OVERLAP) -> DataFrame:
     """Windows of the completed runs of `process` from its control history.
 
@@ -202,17 +198,14 @@ def missed_commits(changes: DataFrame, runs: DataFrame, overlap: dt.timedelta =
     a manual request loads it.
 
     Changes are matched to runs by a range condition. Each run is expanded to
-    the calendar days its window touches (a small table, broadcast), changes
-    join it on their own day, and the range is then checked exactly. The outer
-    bounds of the run history and the number of run-days are read once; the
-    run-days are broadcast only below `MAX_BROADCAST_RUN_DAYS`.
+    the calendar days its window touches, changes join it on their own day, and
+    the range is then checked exactly. The outer bounds of the run history are
+    read once.
     """
     dedup = distinct_changes(changes, ["policy_id", "changed_at", "ingested_at"]).filter(
         F.col("changed_at").isNotNull()
     )
-    days_touched = F.datediff(F.to_date("window_to"), F.to_date("window_from")) + 1
-    bounds = runs.agg(F.min("window_from"), F.max("window_to"), F.sum(days_touched)).first()
-    first_from, last_to, run_days = bounds[0], bounds[1], int(bounds[2] or 0)
+    first_from, last_to = runs.agg(F.min("window_from"), F.max("window_to")).first()
     by_day = runs.withColumn(
         "day",
         F.explode(
@@ -222,8 +215,6 @@ def missed_commits(changes: DataFrame, runs: DataFrame, overlap: dt.timedelta =
             )
         ),
     )
-    if run_days <= MAX_BROADCAST_RUN_DAYS:
-        by_day = F.broadcast(by_day)
     pairs = dedup.withColumn("day", F.to_date("changed_at")).join(by_day, "day").filter(
         (F.col("changed_at") >= F.col("window_from")) & (F.col("changed_at") < F.col("window_to"))
     )

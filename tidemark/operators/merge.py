@@ -23,28 +23,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    BinaryType,
-    BooleanType,
-    ByteType,
-    DateType,
-    DecimalType,
-    DoubleType,
-    FloatType,
-    IntegerType,
-    LongType,
-    ShortType,
-    StringType,
-    TimestampNTZType,
-    TimestampType,
-)
 
 from tidemark import errors
 from tidemark.functions.time import ntz
 
-# Largest delta, in bytes as measured, that the merge broadcasts.
-DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
-
 ACTION = "merge_action"
 INSERT = "INSERT"
 UPDATE = "UPDATE"
@@ -72,73 +54,14 @@ def changed_rows(
     )
 
 
-@dataclass(frozen=True)
-class DeltaSize:
-    keys: int
-    rows: int
-    bytes: int
-
-
-# Bytes per row a broadcast hash relation adds beyond the values themselves.
-_ROW_OVERHEAD = 16
-
-
-# Bytes a value of each fixed-width type takes in a row.
-_WIDTHS = {
-    ByteType: 1,
-    BooleanType: 1,
-    ShortType: 2,
-    IntegerType: 4,
-    DateType: 4,
-    FloatType: 4,
-    LongType: 8,
-    DoubleType: 8,
-    TimestampType: 8,
-    TimestampNTZType: 8,
-}
-
-
-def _fixed_width(dtype) -> int:
-    if isinstance(dtype, DecimalType):
-        return 8 if dtype.precision <= 18 else 16
-    return _WIDTHS.get(type(dtype), 16)
-
-
-def _row_bytes(df: DataFrame) -> Column:
-    """Size of one row: fixed-width values by their type, text and binary by length."""
-    fixed = _ROW_OVERHEAD
-    varying = []
-    for f in df.schema.fields:
-        if isinstance(f.dataType, (StringType, BinaryType)):
-            varying.append(F.coalesce(F.octet_length(F.col(f.name)), F.lit(0)))
-        else:
-            fixed += _fixed_width(f.dataType)
-    size = F.lit(fixed).cast("bigint")
-    for v in varying:
-        size = size + v
-    return size
-
-
-def measure_delta(incoming: DataFrame, key: str) -> DeltaSize:
-    """Count the delta's keys, rows and bytes in one aggregate job."""
-    per_key = incoming.groupBy(key).agg(
-        F.count(F.lit(1)).alias("_n"), F.sum(_row_bytes(incoming)).alias("_b")
-    )
-    row = per_key.agg(
-        F.count(F.lit(1)), F.coalesce(F.sum("_n"), F.lit(0)), F.coalesce(F.sum("_b"), F.lit(0))
-    ).first()
-    return DeltaSize(keys=int(row[0]), rows=int(row[1]), bytes=int(row[2]))
-
-
-def require_unique(incoming: DataFrame, key: str) -> DeltaSize:
+def require_unique(incoming: DataFrame, key: str) -> None:
     """Fail unless the merge input holds each key at most once."""
-    size = measure_delta(incoming, key)
-    if size.rows != size.keys:
+    per_key = incoming.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    repeated = per_key.agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0))).first()[0]
+    if repeated:
         raise errors.LoadError(
-            errors.DUPLICATE_MERGE_KEY,
-            f"merge input holds {size.rows - size.keys} repeated rows for key {key}",
+            errors.DUPLICATE_MERGE_KEY, f"merge input holds {repeated} repeated rows for key {key}"
         )
-    return size
 
 
 def upsert(
@@ -149,8 +72,6 @@ def upsert(
     now: dt.datetime,
     inserted_col: str = "inserted_at",
     updated_col: str = "updated_at",
-    delta: DeltaSize | None = None,
-    broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
 ) -> DataFrame:
     """Type-1 merge of `incoming` into `target`, with a `merge_action` column.
 
@@ -159,8 +80,9 @@ def upsert(
     columns, including `inserted_col`, stay. A new key takes every column from
     `incoming`, sets `inserted_col` to `now` and leaves `updated_col` NULL.
     Target rows without a match are copied unchanged with a NULL action.
-    Nothing is deleted. `incoming` must hold one row per key; pass its
-    measured size as `delta` to let a small delta be broadcast.
+    Nothing is deleted. `incoming` must hold one row per key and is read more
+    than once: pass rows that have been written down. Spark chooses the joins by
+    their size, so a small delta leaves the target where it lies.
     """
     cols = target.columns
     carried = [c for c in cols if c not in (inserted_col, updated_col)]
@@ -169,10 +91,18 @@ def upsert(
         raise ValueError(f"incoming lacks target columns {missing}")
     new = incoming.select(*[F.col(c).alias(f"_new_{c}") for c in carried])
     stamp = ntz(now)
-    small = delta is not None and delta.bytes <= broadcast_bytes
-    if small:
-        return _upsert_broadcast(target, new, key, update_cols, stamp, cols, inserted_col, updated_col)
-    return _upsert_shuffle(target, new, key, update_cols, stamp, cols, inserted_col, updated_col)
+    types = {f.name: f.dataType for f in target.schema.fields}
+    nk = f"_new_{key}"
+    matched = F.col(nk).isNotNull()
+    updated = target.join(new, F.col(key) == F.col(nk), "left").select(
+        *_updated_row(cols, key, update_cols, stamp, inserted_col, updated_col, matched)
+    )
+    # Only the target's keys that the delta holds take part in finding what is new.
+    known = target.select(F.col(key).alias("_known")).join(new.select(nk), F.col("_known") == F.col(nk), "left_semi")
+    inserts = new.join(known, F.col(nk) == F.col("_known"), "left_anti").select(
+        *_inserted_row(cols, stamp, inserted_col, updated_col, types)
+    )
+    return updated.unionByName(inserts)
 
 
 def _updated_row(cols, key, update_cols, stamp, inserted_col, updated_col, matched: Column):
@@ -201,44 +131,6 @@ def _inserted_row(cols, stamp, inserted_col, updated_col, source_type):
     return out
 
 
-def _upsert_broadcast(target, new, key, update_cols, stamp, cols, inserted_col, updated_col):
-    types = {f.name: f.dataType for f in target.schema.fields}
-    nk = f"_new_{key}"
-    matched = F.col(nk).isNotNull()
-    updated = target.join(F.broadcast(new), F.col(key) == F.col(nk), "left").select(
-        *_updated_row(cols, key, update_cols, stamp, inserted_col, updated_col, matched)
-    )
-    known = target.select(F.col(key).alias("_known")).join(
-        F.broadcast(new.select(nk)), F.col("_known") == F.col(nk), "left_semi"
-    )
-    inserts = new.join(F.broadcast(known), F.col(nk) == F.col("_known"), "left_anti").select(
-        *_inserted_row(cols, stamp, inserted_col, updated_col, types)
-    )
-    return updated.unionByName(inserts)
-
-
-def _upsert_shuffle(target, new, key, update_cols, stamp, cols, inserted_col, updated_col):
-    types = {f.name: f.dataType for f in target.schema.fields}
-    nk = f"_new_{key}"
-    flagged = target.withColumn("_in_target", F.lit(True))
-    joined = flagged.join(new, F.col(key) == F.col(nk), "full_outer")
-    in_target = F.col("_in_target").isNotNull()
-    matched = in_target & F.col(nk).isNotNull()
-    out = []
-    for c in cols:
-        if c in update_cols:
-            val = F.when(matched | ~in_target, F.col(f"_new_{c}")).otherwise(F.col(c))
-        elif c == updated_col:
-            val = F.when(matched, stamp).when(in_target, F.col(c))
-        elif c == inserted_col:
-            val = F.when(in_target, F.col(c)).otherwise(stamp)
-        else:
-            val = F.when(in_target, F.col(c)).otherwise(F.col(f"_new_{c}"))
-        out.append(val.cast(types[c]).alias(c))
-    action = F.when(matched, F.lit(UPDATE)).when(~in_target, F.lit(INSERT))
-    return joined.select(*out, action.alias(ACTION))
-
-
 @dataclass(frozen=True)
 class MergeCounts:
     inserted: int

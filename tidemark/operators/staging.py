@@ -14,7 +14,7 @@ version whose write failed is never read.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,46 +74,30 @@ def current_staging(spark: SparkSession, staging_root: str, source: str) -> str
     return f"{location}/v={done[-1]}" if done else None
 
 
-def reset_staging(
-    spark: SparkSession,
-    state: DataFrame,
-    processes: Mapping[str, tuple[str, Sequence[str], StructType]],
-) -> DataFrame:
-    """Standalone reset of each process's staging, refused during an open run.
+def reset_staging(spark: SparkSession, state: DataFrame, staging_root: Callable[[str], str]) -> DataFrame:
+    """Standalone reset of every process's staging, refused during an open run.
 
-    `processes` maps a process name to (staging_root, source names, key schema).
-    A process whose latest status is IN_PROGRESS is REFUSED with -20010 and its
-    staging is left alone; any other process is RESET to empty staging. The
-    decision is computed in Spark; only the per-process outcome rows, one per
-    process, reach the driver to drive the writes.
+    `staging_root` gives the staging folder of a process. A process whose latest
+    status is IN_PROGRESS is REFUSED with -20010 and its staging is left alone. Any
+    other process is RESET: every source found in its folder gets an empty version.
+    The decision is computed in Spark; only the process names, one per process,
+    reach the driver to drive the writes.
     """
+    refused = F.coalesce(F.col("process_status") == "IN_PROGRESS", F.lit(False))
     decided = state.select(
         "process_name",
-        F.when(F.col("process_status") == "IN_PROGRESS", F.lit("REFUSED"))
-        .otherwise(F.lit("RESET"))
-        .alias("outcome"),
-        F.when(F.col("process_status") == "IN_PROGRESS", F.lit(errors.RESET_DURING_RUN))
-        .cast("int")
-        .alias("error_code"),
+        F.when(refused, F.lit("REFUSED")).otherwise(F.lit("RESET")).alias("outcome"),
+        F.when(refused, F.lit(errors.RESET_DURING_RUN)).cast("int").alias("error_code"),
     )
     for row in decided.filter(F.col("outcome") == "RESET").select("process_name").collect():
-        target = processes.get(row["process_name"])
-        if target is None:
-            continue
-        root, sources, schema = target
-        stage_replace(spark, {s: spark.createDataFrame([], schema) for s in sources}, root)
+        root = staging_root(row["process_name"])
+        for source in child_dirs(spark, root, completed_only=False):
+            staged = current_staging(spark, root, source)
+            if staged is not None:
+                write_staging(spark.createDataFrame([], spark.read.parquet(staged).schema), root, source)
     return decided
 
 
-def refuse_reset_if_open(state_row) -> None:
-    """Raise -20010 when a standalone reset meets an open run."""
-    if state_row is not None and state_row["process_status"] == "IN_PROGRESS":
-        raise errors.LoadError(
-            errors.RESET_DURING_RUN,
-            f"staging of {state_row['process_name']} cannot be reset while a run is open",
-        )
-
-
 def stage_upsert(staged: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
     """Accumulate keys across runs: known keys re-stamped, new ones added, others kept.
 

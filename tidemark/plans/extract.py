@@ -104,19 +104,8 @@ def stage_seed(spark: SparkSession, base_dir: str) -> DataFrame:
     return staging.stage_seed(staged, seed_keys(t.refresh_requests), "policy_id", SEED_STAMP)
 
 
-# The staging each known process owns: its sources and key types.
-PROCESS_STAGING = {
-    NIGHTLY_PROCESS: (POLICY_TABLE,),
-    POLICY_BATCH: (POLICY_TABLE,),
-    COVER_BATCH: (COVER_TABLE,),
-}
-
-
 def reset_staging(spark: SparkSession, base_dir: str) -> DataFrame:
     """Standalone reset of every process's staging, refused while its run is open."""
-    wh, t = warehouse_from(spark, base_dir, "reset_staging")
+    wh, _ = warehouse_from(spark, base_dir, "reset_staging")
     state = control.control_state(wh.control_history())
-    processes = {
-        p: (wh.staging_root(p), sources, key_schema(LongType())) for p, sources in PROCESS_STAGING.items()
-    }
-    return staging.reset_staging(spark, state, processes)
+    return staging.reset_staging(spark, state, wh.staging_root)

@@ -22,6 +22,7 @@ import datetime as dt
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -35,7 +36,6 @@ from tidemark.operators.control import process_state, state_and_next_run_id
 from tidemark.operators.windows import COLD_START_FROM, NIGHTLY, SEEDED, ExtractWindow, resolve_window
 from tidemark.plans.publish import publish_touched_partitions
 from tidemark.plans.warehouse import Warehouse
-from tidemark.sources import schemas
 from tidemark.sources.spec import Source
 
 
@@ -88,7 +88,6 @@ class IncrementalLoad:
         overlap: dt.timedelta = DEFAULT_OVERLAP,
         cold_start: bool = False,
         user: str | None = None,
-        broadcast_bytes: int = merge.DEFAULT_BROADCAST_BYTES,
         clock: Callable[[], dt.datetime] | None = None,
         shared_staging: bool = False,
         concurrent_sources: int = 4,
@@ -103,7 +102,6 @@ class IncrementalLoad:
         # Every control row is stamped with this user: the one given, or the
         # user the Spark application runs as.
         self.user = user or warehouse.spark.sparkContext.sparkUser()
-        self.broadcast_bytes = broadcast_bytes
         self.clock = clock
         self.shared_staging = shared_staging
         self.concurrent_sources = concurrent_sources
@@ -119,13 +117,14 @@ class IncrementalLoad:
         hook: Hook | None = None,
         fact_path: str | None = None,
     ) -> RunResult:
-        """Run once at `now`. `seeds` (a one-column key DataFrame) is required for
-        a seeded process (chunk_days = -1) and ignored otherwise. A partitioned
+        """Run once at `now`. `seeds` (a one-column key DataFrame) adds keys to the
+        staging of a seeded process (chunk_days = -1) and is ignored otherwise. A partitioned
         fact is read from and published into `fact_path`."""
         self._fact_location = fact_path
-        state, run_id = state_and_next_run_id(self.wh.control_history(), self.process)
+        state, next_id = state_and_next_run_id(self.wh.control_history(), self.process)
         if state is None and not self.cold_start:
             raise errors.LoadError(errors.NO_CONTROL_ROW, f"no control row for {self.process}")
+        run_id = self.wh.claim_run_id(next_id)
         self._seq = 0
         self._pending = []
         step = "open"
@@ -211,8 +210,18 @@ class IncrementalLoad:
                 self._audit(result.run_id, batch, "batch end", "COMPLETED", 0, None, window)
             return None
 
+        # The requests are written down before any source is read. Both staging and closing use
+        # this copy, so a request that arrives meanwhile stays pending for the next run.
+        requests = None
+        manual = [s for s in self.sources if s.manual]
+        if queue is not None and manual:
+            parts = [changes.pending_requests(queue, s.name, s.batch) for s in manual]
+            path = self.wh.run_path(self.process, result.run_id, "seen_requests")
+            reduce(DataFrame.unionByName, parts).write.parquet(path)
+            requests = self.spark.read.schema(queue.schema).parquet(path)
+
         def stage(s: Source) -> tuple[int, str]:
-            keys = self._delta(s, window, queue)
+            keys = self._delta(s, window, requests)
             obs = Observation(f"staged_{s.name}_{result.run_id}")
             path = staging.write_staging(keys.observe(obs, F.count(F.lit(1)).alias("n")), root, s.name)
             return int(obs.get["n"]), path
@@ -220,28 +229,16 @@ class IncrementalLoad:
         workers = max(1, min(self.concurrent_sources, len(self.sources)))
         with ThreadPoolExecutor(max_workers=workers) as pool:
             pending = {s.name: pool.submit(stage, s) for s in self.sources}
-            seen_parts = []
             for batch, sources in batches.items():
                 for s in sources:
                     n, path = pending[s.name].result()
                     result.staged[s.name] = n
                     result.staging_paths[s.name] = path
-                    if queue is not None and s.manual:
-                        seen_parts.append(
-                            changes.pending_requests(queue, s.name, s.batch).select(*refresh.QUEUE_KEY)
-                        )
                     self._audit(result.run_id, batch, f"extract {s.name}", "SUCCESS", n, None, window, hold=True)
                 self._audit(result.run_id, batch, "batch end", "COMPLETED", 0, None, window)
         if self.shared_staging:
             self._write_shared(result)
-        if not seen_parts:
-            return None
-        seen = seen_parts[0]
-        for p in seen_parts[1:]:
-            seen = seen.unionByName(p)
-        seen_path = self.wh.run_path(self.process, result.run_id, "seen_requests")
-        seen.write.parquet(seen_path)
-        return self.spark.read.schema(schemas.SEEN_REQUESTS).parquet(seen_path)
+        return None if requests is None else requests.select(*refresh.QUEUE_KEY)
 
     def _write_shared(self, result) -> None:
         """All sources' staged keys as text in one table tagged with the source name."""
@@ -269,14 +266,14 @@ class IncrementalLoad:
         return changes.delta_keys(s, window, queue if s.manual else None)
 
     def _stage_seeds(self, result, s: Source, seeds: DataFrame, now) -> int:
-        """Add the seed list to the kept staging, as its next version."""
-        if seeds is None:
-            raise errors.LoadError(errors.NO_OPEN_RUN, f"seeded run of {self.process} needs a seed list")
+        """Add the seed list to the kept staging, as its next version; without a list, keep what is staged."""
         root = self.wh.staging_root(self.process)
         key_type = s.key_type
         kept = staging.read_staging(self.spark, root, s.name, key_schema(key_type))
-        seed_keys = seeds.select(F.col(seeds.columns[0]).cast(key_type).alias("record_id"))
-        merged = staging.stage_seed(kept, seed_keys, "record_id", now)
+        merged = kept
+        if seeds is not None:
+            seed_keys = seeds.select(F.col(seeds.columns[0]).cast(key_type).alias("record_id"))
+            merged = staging.stage_seed(kept, seed_keys, "record_id", now)
         obs = Observation(f"seeded_{s.name}_{result.run_id}")
         path = staging.write_staging(merged.observe(obs, F.count(F.lit(1)).alias("n")), root, s.name)
         n = int(obs.get["n"])
@@ -288,12 +285,16 @@ class IncrementalLoad:
         f = self.fact
         src = next(s for s in self.sources if s.name == f.source)
         staged = self.spark.read.parquet(result.staging_paths[src.name])
+        # The source is read once: what is checked here is what is merged.
         incoming = merge.changed_rows(src.df, staged, src.key, f.mapping)
-        size = merge.require_unique(incoming, f.key)
+        path = self.wh.run_path(self.process, result.run_id, "incoming")
+        incoming.write.parquet(path)
+        incoming = self.spark.read.schema(incoming.schema).parquet(path)
+        merge.require_unique(incoming, f.key)
         if f.partition_col is not None:
             _call(hook, "write fact")
             result.counts = publish_touched_partitions(
-                self.spark, f, fact_df, incoming, now, size, self.broadcast_bytes,
+                self.spark, f, fact_df, incoming, now,
                 self.wh.run_path(self.process, result.run_id, "fact_partitions"),
                 self._fact_location,
             )
@@ -308,8 +309,6 @@ class IncrementalLoad:
             f.key,
             f.update_cols,
             now,
-            delta=size,
-            broadcast_bytes=self.broadcast_bytes,
         )
         _call(hook, "write fact")
         path = self.wh.run_path(self.process, result.run_id, "fact")

@@ -226,9 +226,9 @@ def policy_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     t = PolicyTables(spark, base_dir)
     incoming = t.policies.select(*FACT_COLUMNS)
-    size = merge.require_unique(incoming, "policy_id")
+    merge.require_unique(incoming, "policy_id")
     merged = merge.upsert(
-        t.policy_fact, incoming, "policy_id", FACT_UPDATE_COLUMNS, AS_OF, delta=size
+        t.policy_fact, incoming, "policy_id", FACT_UPDATE_COLUMNS, AS_OF
     )
     path = f"{new_workspace(spark, 'policy_upsert')}/fact"
     merge.write_merged(merged, path)

@@ -52,8 +52,6 @@ def publish_touched_partitions(
     target: DataFrame,
     incoming: DataFrame,
     now: dt.datetime,
-    delta: merge.DeltaSize,
-    broadcast_bytes: int,
     run_dir: str,
     fact_path: str,
 ) -> merge.MergeCounts:
@@ -65,8 +63,6 @@ def publish_touched_partitions(
     key = fact.key
     source_col = fact.partition_from
     delta_keys = incoming.select(F.col(key).alias("_dk"))
-    if delta.bytes <= broadcast_bytes:
-        delta_keys = F.broadcast(delta_keys)
     matched_parts = (
         target.select(key, pcol).join(delta_keys, F.col(key) == F.col("_dk"), "left_semi").select(pcol)
     )
@@ -84,8 +80,6 @@ def publish_touched_partitions(
         key,
         fact.update_cols,
         now,
-        delta=delta,
-        broadcast_bytes=broadcast_bytes,
     )
     with_part = merged.withColumn(pcol, fact.partition_of(F.col(source_col)))
     counts = _write_partitioned(with_part, pcol, run_dir)

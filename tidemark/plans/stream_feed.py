@@ -33,7 +33,8 @@ def write_feed(changes: DataFrame, path: str, grain: str = MONTH, days=None) ->
     rows = changes.withColumn(ARRIVAL_COLUMN, F.date_format("ingested_at", grain))
     if days is not None:
         rows = rows.filter(days(F.col("ingested_at")))
-    rows.repartition(ARRIVAL_COLUMN).write.mode("append").partitionBy(ARRIVAL_COLUMN).parquet(path)
+    # Rebalancing splits the folder of a busy month between tasks.
+    rows.hint("rebalance", ARRIVAL_COLUMN).write.mode("append").partitionBy(ARRIVAL_COLUMN).parquet(path)
 
 
 def feed_stream(spark: SparkSession, changes: DataFrame, path: str, grain: str = MONTH) -> DataFrame:

@@ -77,6 +77,19 @@ class Warehouse:
     def table_path(self, name: str) -> str:
         return f"{self.root}/tables/{name.lower()}"
 
+    def claim_run_id(self, first: int) -> int:
+        """The lowest run id from `first` on that no other run has claimed.
+
+        A claim is an empty file that only one caller can create, so processes that
+        start together get ids of their own.
+        """
+        jvm = self.spark.sparkContext._jvm
+        while True:
+            claim = jvm.org.apache.hadoop.fs.Path(f"{self.root}/run_ids/{first}")
+            if claim.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).createNewFile(claim):
+                return first
+            first += 1
+
     # control history -------------------------------------------------------
 
     def control_history(self) -> DataFrame:
@@ -91,7 +104,7 @@ class Warehouse:
     def append_control_row(self, **values) -> None:
         row = tuple(values.get(f.name) for f in schemas.CONTROL.fields)
         with _append_lock:
-            self.spark.createDataFrame([row], schemas.CONTROL).write.mode("append").parquet(
+            self.spark.createDataFrame([row], schemas.CONTROL).coalesce(1).write.mode("append").parquet(
                 self.control_path
             )
 

@@ -43,12 +43,6 @@ QUEUE = StructType(
 )
 
 # Requests a run read from the queue and must close.
-SEEN_REQUESTS = StructType(
-    [
-        StructField("table_source", StringType(), True),
-        StructField("record_id", LongType(), True),
-    ]
-)
 
 # One row per step of a run; written on its own so that it survives failures.
 AUDIT = StructType(

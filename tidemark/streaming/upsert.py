@@ -44,7 +44,6 @@ class StreamUpsert:
         update_cols: Sequence[str],
         order: tuple[str, str] = ("changed_at", "change_id"),
         arrival: str = "ingested_at",
-        broadcast_bytes: int = merge.DEFAULT_BROADCAST_BYTES,
     ):
         self.spark = spark
         self.root = fact_root
@@ -53,7 +52,7 @@ class StreamUpsert:
         self.update_cols = list(update_cols)
         self.order = order
         self.arrival = arrival
-        self.broadcast_bytes = broadcast_bytes
+        self.applied = 0
 
     def initialize(self, initial: DataFrame) -> None:
         """Write the starting fact as the version before the first micro-batch."""
@@ -69,6 +68,7 @@ class StreamUpsert:
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Merge one micro-batch into the newest earlier version; write version `batch_id`."""
+        self.applied += 1
         spark = batch.sparkSession
         prev = versions.latest_before(spark, self.root, batch_id)
         fact = spark.read.parquet(prev)
@@ -91,15 +91,16 @@ class StreamUpsert:
             F.col(ts).alias(APPLIED_AT),
             F.col(tie).alias(APPLIED_ID),
         )
-        size = merge.measure_delta(incoming, self.key)
+        # Written once, so that the merge reads neither the batch nor the fact again to find it.
+        path = f"{self.root.rstrip('/')}-incoming/batch={batch_id}"
+        incoming.write.mode("overwrite").parquet(path)
+        incoming = spark.read.schema(incoming.schema).parquet(path)
         merged = merge.upsert(
             fact,
             incoming,
             self.key,
             [*self.update_cols, APPLIED_AT, APPLIED_ID],
             stamp,
-            delta=size,
-            broadcast_bytes=self.broadcast_bytes,
         )
         merged.drop(merge.ACTION).write.mode("overwrite").parquet(versions.version_path(self.root, batch_id))
 
@@ -115,11 +116,12 @@ class StreamUpsert:
 
 def run_available(job: StreamUpsert, stream: DataFrame, checkpoint: str, timeout: dt.timedelta | None = None) -> int:
     """Process every file available now; return the number of micro-batches run."""
+    before = job.applied
     q = job.start(stream, checkpoint, available_now=True)
     q.awaitTermination(None if timeout is None else timeout.total_seconds())
     if q.exception() is not None:
         raise q.exception()
-    return len([p for p in q.recentProgress if p.get("numInputRows", 0) > 0])
+    return job.applied - before
 
 
 def stream_upsert(
