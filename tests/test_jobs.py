@@ -8,6 +8,7 @@ from tidemark import errors
 from tidemark.operators.control import control_state
 from tidemark.plans import nightly
 from tidemark.plans.policy import AS_OF, nightly_job, warehouse_from
+from tidemark.plans.warehouse import Warehouse
 from tidemark.sources.schemas import AUDIT_STATUSES
 
 
@@ -163,3 +164,25 @@ def test_gate_answer_is_recorded(spark, sf001, answer, status):
     record_answer(wh, answer)
     rows = wh.audit().collect()
     assert len(rows) == 1 and answer in str(rows[0].asDict().values()) and status in rows[0].asDict().values()
+
+
+def test_next_night_goes_on_from_the_last_completed_run(spark, sf001):
+    first_night, t = warehouse_from(spark, sf001, "test_nights")
+
+    def run(now, **kw):
+        wh = Warehouse(spark, first_night.root)  # nothing but the location is handed on
+        fact, queue = (wh.latest_output("POLICY_DELTA", *p) for p in (("fact", t.policy_fact), ("queue", t.refresh_queue)))
+        return nightly_job(wh, t).run(now, fact_df=fact, queue=queue, **kw)
+
+    def current():
+        return first_night.latest_output("POLICY_DELTA", "fact", t.policy_fact).inputFiles()
+
+    assert current() == t.policy_fact.inputFiles()
+    first = run(AS_OF)
+    assert current() == spark.read.parquet(first.fact_path).inputFiles()
+    with pytest.raises(nightly.StepFailure):
+        run(nightly.NEXT_NIGHT, hook=nightly.fail_at("move mark"))  # the fact is written, the run not closed
+    assert current() == spark.read.parquet(first.fact_path).inputFiles()
+    second = run(nightly.NEXT_NIGHT)
+    assert second.window.lo < AS_OF < second.window.hi
+    assert current() == spark.read.parquet(second.fact_path).inputFiles()

@@ -159,13 +159,13 @@ def consecutive_nightly_runs(spark: SparkSession, base_dir: str) -> DataFrame:
     """The fact after two nightly runs in a row, the second a day later on the first's output."""
     wh, t = warehouse_from(spark, base_dir, "consecutive_nightly_runs")
     job = nightly_job(wh, t)
-    first = job.run(AS_OF, fact_df=t.policy_fact, queue=t.refresh_queue)
-    second = job.run(
-        NEXT_NIGHT,
-        fact_df=spark.read.parquet(first.fact_path),
-        queue=spark.read.parquet(first.queue_path),
-    )
-    return spark.read.parquet(second.fact_path)
+    for now in (AS_OF, NEXT_NIGHT):
+        job.run(
+            now,
+            fact_df=wh.latest_output(job.process, "fact", t.policy_fact),
+            queue=wh.latest_output(job.process, "queue", t.refresh_queue),
+        )
+    return wh.latest_output(job.process, "fact", t.policy_fact)
 
 
 def run_change_report(spark: SparkSession, base_dir: str) -> DataFrame:

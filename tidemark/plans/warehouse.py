@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.sources import schemas
-from tidemark.sources.tables import read_or_empty
+from tidemark.sources.tables import child_dirs, exists, read_or_empty
 
 # Longest error message an audit row keeps.
 AUDIT_MESSAGE_LIMIT = 4000
@@ -90,6 +90,22 @@ class Warehouse:
                 return first
             first += 1
 
+    def latest_output(self, process: str, part: str, first: DataFrame) -> DataFrame:
+        """The newest "fact" or "queue" that a completed run of `process` wrote; `first` before any has.
+
+        Only runs with a closing control row count, so what a failed run left behind is not read.
+        """
+        written = child_dirs(self.spark, f"{self.root}/runs/{process.lower()}", completed_only=False)
+        run_ids = [int(name.removeprefix("run_id=")) for name in written]
+        closed = self.control_history().where(
+            (F.col("process_name") == process) & (F.col("process_status") == "COMPLETED") & F.col("run_id").isin(run_ids)
+        )
+        for row in closed.orderBy(F.desc("updated_at"), F.desc("run_id")).select("run_id").collect():
+            path = self.run_path(process, row["run_id"], part)
+            if exists(self.spark, path):
+                return self.spark.read.parquet(path)
+        return first
+
     # control history -------------------------------------------------------
 
     def control_history(self) -> DataFrame:

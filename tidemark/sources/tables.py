@@ -18,12 +18,13 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read Parquet at `path` with `schema`; an absent location reads as no rows."""
-    if not _exists(spark, path):
+    if not exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at `path`, on whatever storage Spark finds there."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
