@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterable
 
-import numpy as np
 from tokenizers import Tokenizer
 
 
@@ -21,7 +21,7 @@ class WordEncoder:
 
     INNER_SPACE = re.compile(r"\s \s|\s \Z")
 
-    def __init__(self, pipeline: str, most_words: int = 300_000) -> None:
+    def __init__(self, pipeline: str, most_words: int = 500_000) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
         self.tokenizer = Tokenizer.from_str(pipeline)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
@@ -30,20 +30,20 @@ class WordEncoder:
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
+        return [array("I", e.ids).tobytes() for e in found]
 
-    def after_space(self, words: Iterable[str]) -> dict[str, bytes]:
-        """A dictionary that holds the ids of all these words, each as it is encoded after a space."""
+    def after_space(self, texts: Iterable[list[str]]) -> dict[str, bytes]:
+        """A dictionary that holds the ids of all words of these split texts, each as it is encoded after a space."""
         if len(self.known) > self.most_words:
             self.known = {}
-        new = list({w for w in words if w not in self.known})
+        new = list(set().union(*texts).difference(self.known))
         self.known.update(zip(new, self._encode([" " + w for w in new]), strict=True))
         return self.known
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         words = [None if self.INNER_SPACE.search(t) else t.split(" ") for t in texts]
-        known = self.after_space(w for split in words if split for w in split[1:])
+        known = self.after_space(split[1:] for split in words if split)
         starts = self._encode([t if split is None else split[0] for t, split in zip(texts, words, strict=True)])
         return [
             start if split is None else start + b"".join([known[w] for w in split[1:]])
