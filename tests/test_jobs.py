@@ -6,8 +6,11 @@ from pyspark.sql import functions as F
 from expected_sql import assert_same_rows, sql_file
 from tidemark import errors
 from tidemark.operators.control import control_state
+from tidemark.operators.staging import current_staging
 from tidemark.plans import nightly
-from tidemark.plans.policy import AS_OF, nightly_job, warehouse_from
+from tidemark.plans.incremental import REFRESH_QUEUE
+from tidemark.plans.policy import AS_OF, PolicyTables, nightly_job, policy_fact, warehouse_from
+from tidemark.plans.stored import StoredTable
 from tidemark.plans.warehouse import Warehouse
 from tidemark.sources.schemas import AUDIT_STATUSES
 
@@ -18,7 +21,7 @@ def _state(wh, process):
 
 def test_clean_run_writes_fact_queue_control_and_audit(spark, sf001):
     wh, t, res = nightly.nightly_run(spark, sf001, "test_clean")
-    assert_same_rows(spark.read.parquet(res.fact_path), sf001, sql_file("tidemark.plans", "policy_fact_after_nightly_run.sql"))
+    assert_same_rows(policy_fact(wh), sf001, sql_file("tidemark.plans", "policy_fact_after_nightly_run.sql"))
     st = _state(wh, "POLICY_DELTA")
     assert (st["process_status"], st["last_success_run"], st["target_run"]) == ("COMPLETED", AS_OF, AS_OF)
     audit = wh.audit().filter(F.col("run_id") == res.run_id).orderBy("seq").collect()
@@ -30,7 +33,7 @@ def test_clean_run_writes_fact_queue_control_and_audit(spark, sf001):
         ("POLICY_DELTA", "COMPLETED"),
     ]
     assert audit[1]["rows_processed"] == res.staged["POLICIES"]
-    assert audit[3]["rows_processed"] == res.counts.affected
+    assert audit[3]["rows_processed"] == res.counts["POLICY_FACT"].affected
     assert audit[4]["extract_from"] is None and audit[0]["extract_to"] == AS_OF
     assert {a["status"] for a in wh.audit().collect()} <= set(AUDIT_STATUSES)
     from tidemark.operators.quality import constraint_violations
@@ -39,7 +42,7 @@ def test_clean_run_writes_fact_queue_control_and_audit(spark, sf001):
     for table, df, rules in (("audit", wh.audit(), AUDIT_RULES), ("control", wh.control_history().filter(F.col("run_id") == res.run_id), CONTROL_RULES)):
         broken = [r for r in constraint_violations(df, table, rules).collect() if r["violations"]]
         assert broken == [], broken
-    queue = spark.read.parquet(res.queue_path)
+    queue = StoredTable(wh, REFRESH_QUEUE).read()
     still = queue.filter(
         (F.col("status") == "PENDING") & (F.col("batch_name") == "BATCH_POL") & (F.col("table_source") == "POLICIES")
     )
@@ -53,29 +56,30 @@ def test_failed_step_keeps_mark_and_queue_and_retry_equals_clean_run(spark, sf00
     before = _state(wh, "POLICY_DELTA")
     job = nightly_job(wh, t)
     with pytest.raises(nightly.StepFailure):
-        job.run(AS_OF, fact_df=t.policy_fact, queue=t.refresh_queue, hook=nightly.fail_at(step))
+        job.run(AS_OF, hook=nightly.fail_at(step))
     after = _state(wh, "POLICY_DELTA")
     assert after["last_success_run"] == before["last_success_run"]
     assert after["process_status"] == "IN_PROGRESS"
     failed = wh.audit().filter(F.col("status") == "FAILED").collect()
     assert len(failed) == 1 and "StepFailure" in failed[0]["error_message"]
-    res = job.run(AS_OF, fact_df=t.policy_fact, queue=t.refresh_queue)
+    res = job.run(AS_OF)
     statuses = [a["status"] for a in wh.audit().filter(F.col("run_id") == res.run_id).collect()]
     assert "WARNING" in statuses
-    assert_same_rows(spark.read.parquet(res.fact_path), sf001, sql_file("tidemark.plans", "policy_fact_after_nightly_run.sql"))
+    assert_same_rows(policy_fact(wh), sf001, sql_file("tidemark.plans", "policy_fact_after_nightly_run.sql"))
 
 
 def test_replay_with_same_clock_leaves_fact_unchanged(spark, sf001):
     wh, t = warehouse_from(spark, sf001, "test_replay")
     job = nightly_job(wh, t)
-    first = job.run(AS_OF, fact_df=t.policy_fact, queue=t.refresh_queue)
+    job.run(AS_OF)
+    once = policy_fact(wh)
     with pytest.raises(errors.LoadError) as e:
-        job.run(AS_OF, fact_df=spark.read.parquet(first.fact_path), queue=spark.read.parquet(first.queue_path))
+        job.run(AS_OF)
     assert e.value.code == errors.WINDOW_NOT_FORWARD
     later = AS_OF + dt.timedelta(seconds=1)
-    second = job.run(later, fact_df=spark.read.parquet(first.fact_path), queue=spark.read.parquet(first.queue_path))
-    a = spark.read.parquet(first.fact_path).drop("updated_at")
-    b = spark.read.parquet(second.fact_path).drop("updated_at")
+    job.run(later)
+    a = once.drop("updated_at")
+    b = policy_fact(wh).drop("updated_at")
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     assert _state(wh, "POLICY_DELTA")["last_success_run"] == later
 
@@ -85,7 +89,7 @@ def test_seeded_run_moves_mark_one_second_and_returns_to_nightly(spark, sf001):
     mark = _state(wh, "SEEDED_RELOAD")["last_success_run"]
     job = nightly_job(wh, t, process="SEEDED_RELOAD", manual=False)
     seeds = spark.createDataFrame([(1,), (1,), (5,)], "policy_id long")
-    res = job.run(AS_OF, fact_df=t.policy_fact, queue=None, seeds=seeds)
+    res = job.run(AS_OF, seeds=seeds)
     st = _state(wh, "SEEDED_RELOAD")
     assert st["last_success_run"] == mark + dt.timedelta(seconds=1)
     assert st["chunk_days"] == 0 and st["process_status"] == "COMPLETED"
@@ -93,7 +97,8 @@ def test_seeded_run_moves_mark_one_second_and_returns_to_nightly(spark, sf001):
     assert sorted(r["record_id"] for r in staged) == [1, 5]
     steps = [a["step_name"] for a in wh.audit().filter(F.col("run_id") == res.run_id).collect()]
     assert any("skipped" in s for s in steps)
-    assert res.queue_path is None
+    queue = StoredTable(wh, REFRESH_QUEUE).read()
+    assert queue.exceptAll(t.refresh_queue).count() == 0 and queue.count() == t.refresh_queue.count()
 
 
 def test_chunked_backfill_marks_increase_to_now(spark, sf001):
@@ -111,10 +116,10 @@ def test_cold_start_needs_opt_in(spark, sf001):
     before = wh.control_history().count()
     job = nightly_job(wh, t, process="POLICY_FULL", manual=False)
     with pytest.raises(errors.LoadError) as e:
-        job.run(AS_OF, fact_df=t.policy_fact)
+        job.run(AS_OF)
     assert e.value.code == errors.NO_CONTROL_ROW
     assert wh.control_history().count() == before
-    nightly_job(wh, t, process="POLICY_FULL", manual=False, cold_start=True).run(AS_OF, fact_df=t.policy_fact)
+    nightly_job(wh, t, process="POLICY_FULL", manual=False, cold_start=True).run(AS_OF)
     st = _state(wh, "POLICY_FULL")
     assert (st["last_success_run"], st["process_status"], st["chunk_days"]) == (AS_OF, "COMPLETED", 0)
 
@@ -143,11 +148,11 @@ def test_requests_are_written_down_before_any_source_is_read(spark, sf001):
         return staged(source, window, requests)
 
     job._delta = delta
-    result = job.run(AS_OF, fact_df=t.policy_fact, queue=t.refresh_queue)
-    copy = wh.run_path(job.process, result.run_id, "seen_requests")
+    result = job.run(AS_OF)
+    copy = current_staging(spark, wh.run_path(job.process, result.run_id, "seen_requests"), "BATCH_POL")
     assert read and all(copy in file for file in read)
     requested = {tuple(r) for r in spark.read.parquet(copy).select("table_source", "record_id").collect()}
-    still = spark.read.parquet(result.queue_path).where("status = 'PENDING'").select("table_source", "record_id")
+    still = StoredTable(wh, REFRESH_QUEUE).read().where("status = 'PENDING'").select("table_source", "record_id")
     assert requested and not requested & {tuple(r) for r in still.collect()}
 
 
@@ -166,23 +171,148 @@ def test_gate_answer_is_recorded(spark, sf001, answer, status):
     assert len(rows) == 1 and answer in str(rows[0].asDict().values()) and status in rows[0].asDict().values()
 
 
-def test_next_night_goes_on_from_the_last_completed_run(spark, sf001):
-    first_night, t = warehouse_from(spark, sf001, "test_nights")
+def rows(df):
+    return sorted(map(tuple, df.collect()), key=str)
 
-    def run(now, **kw):
-        wh = Warehouse(spark, first_night.root)  # nothing but the location is handed on
-        fact, queue = (wh.latest_output("POLICY_DELTA", *p) for p in (("fact", t.policy_fact), ("queue", t.refresh_queue)))
-        return nightly_job(wh, t).run(now, fact_df=fact, queue=queue, **kw)
+
+def test_next_night_goes_on_from_what_any_process_left(spark, sf001):
+    """Nothing but the warehouse's location is handed on; a seeded run between two nights survives."""
+    root = warehouse_from(spark, sf001, "test_nights")[0].root
+
+    def run(now, process="POLICY_DELTA", seeds=None, **kw):
+        wh = Warehouse(spark, root)
+        return nightly_job(wh, PolicyTables(spark, sf001), process, manual=seeds is None).run(now, seeds=seeds, **kw)
 
     def current():
-        return first_night.latest_output("POLICY_DELTA", "fact", t.policy_fact).inputFiles()
+        return rows(policy_fact(Warehouse(spark, root)))
 
-    assert current() == t.policy_fact.inputFiles()
     first = run(AS_OF)
-    assert current() == spark.read.parquet(first.fact_path).inputFiles()
+    seeds = PolicyTables(spark, sf001).policies.where("policy_id % 7 = 3").select("policy_id")
+    noon = AS_OF + dt.timedelta(hours=11)
+    assert run(noon, "SEEDED_RELOAD", seeds).counts["POLICY_FACT"].affected == seeds.count() > 0
+    before = current()
     with pytest.raises(nightly.StepFailure):
-        run(nightly.NEXT_NIGHT, hook=nightly.fail_at("move mark"))  # the fact is written, the run not closed
-    assert current() == spark.read.parquet(first.fact_path).inputFiles()
+        run(nightly.NEXT_NIGHT, hook=nightly.fail_at("move mark"))  # the rows are written, the run not closed
+    assert current() == before
     second = run(nightly.NEXT_NIGHT)
-    assert second.window.lo < AS_OF < second.window.hi
-    assert current() == spark.read.parquet(second.fact_path).inputFiles()
+    assert second.window.lo < first.window.hi < second.window.hi
+    stamps = {r["policy_id"]: r["updated_at"] or r["inserted_at"] for r in policy_fact(Warehouse(spark, root)).collect()}
+    seeded = {r[0] for r in seeds.collect()}
+    assert all(stamps[k] in (noon, nightly.NEXT_NIGHT) for k in seeded) and noon in stamps.values()
+
+
+def test_runs_write_only_what_they_change_and_compaction_changes_no_row(spark, sf001):
+    wh, t = warehouse_from(spark, sf001, "test_compaction")
+    fact = StoredTable(wh, "POLICY_FACT")
+    job = nightly_job(wh, t)
+    res = job.run(AS_OF)
+    assert fact.changes_of(res.run_id).count() == res.counts["POLICY_FACT"].affected < t.policy_fact.count()
+    job.run(nightly.NEXT_NIGHT)
+    before, control, queue = rows(fact.read()), wh.control_history().count(), rows(StoredTable(wh, REFRESH_QUEUE).read())
+    assert fact.compact() == 2 and rows(fact.read()) == before
+    assert fact.compact() == 0
+    assert wh.control_history().count() == control and rows(StoredTable(wh, REFRESH_QUEUE).read()) == queue
+    job.run(nightly.NEXT_NIGHT + dt.timedelta(days=1))
+    again = rows(fact.read())
+    assert fact.compact() == 1 and rows(fact.read()) == again
+
+
+def test_compaction_leaves_what_follows_an_open_run(spark, tmp_path):
+    """Keys made up: 1 is stored by a run that closes late, then again by one that closed before."""
+    wh = Warehouse(spark, str(tmp_path))
+    table = StoredTable(wh, "T")
+    schema = "id long, v string"
+    table.create(spark.createDataFrame([(1, "old"), (2, "old")], schema), ["id"])
+
+    def control(run_id, process, status):
+        wh.append_control_row(
+            process_name=process, run_id=run_id, seq=1 if status == "IN_PROGRESS" else 2, last_success_run=AS_OF,
+            process_status=status, chunk_days=0, target_run=AS_OF, updated_at=AS_OF, updated_by="u",
+        )
+
+    def store(run_id, *data):
+        table.store(spark.createDataFrame([(*d, "UPDATE") for d in data], schema + ", merge_action string"), run_id)
+
+    control(1, "A", "IN_PROGRESS")
+    control(2, "B", "IN_PROGRESS")
+    store(1, (1, "first"), (3, None))
+    store(2, (1, "second"))
+    control(2, "B", "COMPLETED")
+    assert rows(table.read()) == [(1, "second"), (2, "old")]
+    assert table.compact() == 0
+    control(1, "A", "COMPLETED")
+    assert rows(table.read()) == [(1, "second"), (2, "old"), (3, None)]
+    assert table.compact() == 2
+    assert rows(table.read()) == [(1, "second"), (2, "old"), (3, None)]
+
+
+def test_both_facts_and_the_queue_change_together_or_not_at_all(spark, sf001):
+    from tidemark.plans.policy import COVER_FACT_LOAD, POLICY_FACT_LOAD
+    from tidemark.plans.runs import two_fact_job
+
+    wh, t = warehouse_from(spark, sf001, "test_two_facts")
+    calls = []
+
+    def fail_on_second_fact(step):
+        calls.append(step)
+        if calls.count("write fact") == 2:
+            raise nightly.StepFailure(step)
+
+    tables = [StoredTable(wh, n) for n in ("POLICY_FACT", "COVER_FACT", REFRESH_QUEUE)]
+    job = two_fact_job(wh, t)
+    before = [rows(table.read()) for table in tables]
+    with pytest.raises(nightly.StepFailure):
+        job.run(AS_OF, hook=fail_on_second_fact)
+    assert [rows(table.read()) for table in tables] == before
+    assert _state(wh, "POLICY_DELTA")["last_success_run"] < AS_OF
+    turned = two_fact_job(wh, t, facts=[COVER_FACT_LOAD, POLICY_FACT_LOAD]).run(AS_OF)
+    other, t2 = warehouse_from(spark, sf001, "test_two_facts_in_order")
+    assert two_fact_job(other, t2).run(AS_OF).counts == turned.counts
+    for name in ("POLICY_FACT", "COVER_FACT"):
+        assert rows(StoredTable(other, name).read()) == rows(StoredTable(wh, name).read())
+    assert StoredTable(wh, REFRESH_QUEUE).read().where(
+        "status = 'PENDING' AND (batch_name, table_source) IN (('BATCH_POL', 'POLICIES'), ('BATCH_COV', 'POLICY_COVERS'))"
+    ).isEmpty()
+
+
+def test_steps_called_one_by_one(spark, sf001):
+    from tidemark.operators.staging import staging_location
+    from tidemark.plans.runs import two_fact_job
+    from tidemark.sources.tables import child_dirs
+
+    wh, t = warehouse_from(spark, sf001, "test_steps")
+    job = two_fact_job(wh, t)
+    for step, code in ((job.extract, errors.NO_OPEN_RUN), (job.load, errors.NO_OPEN_RUN), (job.close, errors.NOT_IN_PROGRESS)):
+        with pytest.raises(errors.LoadError) as e:
+            step(AS_OF)
+        assert e.value.code == code
+    window = job.open(AS_OF).window
+    later = AS_OF + dt.timedelta(minutes=20)
+    assert two_fact_job(wh, t).extract(later).window == window
+    first = rows(spark.read.parquet(current_staging(spark, wh.staging_root("POLICY_DELTA"), "POLICIES")))
+    two_fact_job(wh, t).extract(later, "BATCH_POL")
+    again = rows(spark.read.parquet(current_staging(spark, wh.staging_root("POLICY_DELTA"), "POLICIES")))
+    assert again == first
+    versions = {s: child_dirs(spark, staging_location(wh.staging_root("POLICY_DELTA"), s)) for s in ("POLICIES", "POLICY_COVERS")}
+    assert {s: len(v) for s, v in versions.items()} == {"POLICIES": 2, "POLICY_COVERS": 1}
+    run = two_fact_job(wh, t).load(later)
+    two_fact_job(wh, t).close(later)
+    audit = wh.audit().where(F.col("run_id") == run.run_id).orderBy("seq").collect()
+    assert [a["seq"] for a in audit] == list(range(1, len(audit) + 1))
+    assert [a["step_name"] for a in audit].count("extract POLICIES") == 2
+    state = _state(wh, "POLICY_DELTA")
+    assert (state["last_success_run"], state["process_status"], state["updated_at"]) == (AS_OF, "COMPLETED", later)
+
+
+def test_different_rows_for_one_control_state_are_refused(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path))
+    for mark in (AS_OF, AS_OF - dt.timedelta(days=1)):
+        wh.append_control_row(
+            process_name="P", run_id=1, seq=1, last_success_run=mark, process_status="COMPLETED", chunk_days=0,
+            updated_at=AS_OF, updated_by="u",
+        )
+    from tidemark.plans.incremental import IncrementalLoad
+
+    with pytest.raises(errors.LoadError) as e:
+        IncrementalLoad(wh, "P", []).open(AS_OF + dt.timedelta(days=1))
+    assert e.value.code == errors.SEVERAL_ROWS_ON_OPEN

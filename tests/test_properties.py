@@ -83,6 +83,7 @@ def test_mark_never_decreases(spark, tmp_path_factory, steps):
     from tidemark import errors
     from tidemark.operators.control import control_state
     from tidemark.plans.incremental import FactLoad, IncrementalLoad
+    from tidemark.plans.stored import StoredTable
     from tidemark.plans.warehouse import Warehouse
     from tidemark.sources.schemas import CONTROL
 
@@ -92,16 +93,15 @@ def test_mark_never_decreases(spark, tmp_path_factory, steps):
     src = spark.createDataFrame(
         [(k, decimal.Decimal(k), START, 1, "P", "A", START + dt.timedelta(hours=k)) for k in range(1, 60)], SOURCE
     )
-    fact = spark.createDataFrame([], POLICY_FACT)
+    StoredTable(wh, "FACT").create(spark.createDataFrame([], POLICY_FACT), ["policy_id"])
     load = FactLoad("S", "policy_id", {c: c for c in COLS}, ("premium", "status", "agent_id"))
-    job = IncrementalLoad(wh, "P", [Source("S", src, "policy_id", "changed_at", batch="B", unique_key=True)], fact=load)
+    job = IncrementalLoad(wh, "P", [Source("S", src, "policy_id", "changed_at", batch="B", unique_key=True)], facts=[load])
     clock = START
     marks = [START]
     for hours in steps:
         clock = clock + dt.timedelta(hours=hours)
         try:
-            res = job.run(clock, fact_df=fact)
-            fact = spark.read.parquet(res.fact_path)
+            job.run(clock)
         except errors.LoadError as e:
             assert e.code == errors.WINDOW_NOT_FORWARD
         state = control_state(wh.control_history()).filter(F.col("process_name") == "P").first()

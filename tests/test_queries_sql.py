@@ -5,7 +5,7 @@ import os
 import pytest
 
 from expected_sql import assert_same_rows, sql_file
-from tidemark.plans import extract, feed, keys, loading, nightly, quality, readiness, requests
+from tidemark.plans import extract, feed, keys, loading, mart, nightly, quality, readiness, requests, runs
 
 CASES = [
     (nightly.incremental_policy_load, "policy_fact_after_nightly_run.sql"),
@@ -65,6 +65,17 @@ CASES = [
     (nightly.queue_after_nightly_run, "queue_closed_by_nightly_run.sql"),
     (quality.product_code_conformance, "policy_product_conformance.sql"),
     (feed.missed_late_commits, "changes_missed_by_nightly_windows.sql"),
+    (feed.policy_validity_history, "policy_periods.sql"),
+    (feed.portfolio_month_ends, "portfolio_at_month_ends.sql"),
+    (mart.sales_mart_build, "sales_mart.sql"),
+    (runs.warehouse_across_nights, "policy_fact_after_nights_with_requests.sql"),
+    (runs.fact_compaction, "policy_fact_after_compaction.sql"),
+    (runs.multi_fact_nightly_run, "both_facts_after_nightly_run.sql"),
+    (runs.stepwise_nightly_run, "policy_fact_after_stepwise_run.sql"),
+    (runs.seeded_load_of_staged_keys, "policy_fact_after_staged_keys.sql"),
+    (runs.missed_commit_repair_run, "policy_fact_after_repair_run.sql"),
+    (runs.sales_summary_refresh, "sales_summary_after_nightly_run.sql"),
+    (runs.fact_resync_with_deletes, "policy_fact_after_resync.sql"),
 ]
 
 

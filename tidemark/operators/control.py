@@ -128,25 +128,20 @@ def close_runs(state: DataFrame, now: dt.datetime, user: str) -> DataFrame:
     )
 
 
-def process_state(history: DataFrame, process: str):
-    """The single current control row of `process`, or None if it has none."""
-    rows = control_state(history.filter(F.col("process_name") == process)).take(2)
-    if len(rows) > 1:
-        raise errors.LoadError(errors.SEVERAL_ROWS_ON_READ, f"several control rows for {process}")
-    return rows[0] if rows else None
-
+def process_state(history: DataFrame, process: str, several: int = errors.SEVERAL_ROWS_ON_READ):
+    """The current control row of `process`, or None if it has none.
 
-def state_and_next_run_id(history: DataFrame, process: str):
-    """The current control row of `process` (or None) and a new run id, in one job."""
-    rest = [c for c in CONTROL_COLUMNS if c not in STATE_ORDER]
-    packed = F.struct(*[F.col(c) for c in (*STATE_ORDER, *rest)])
-    row = history.agg(
-        F.max(F.when(F.col("process_name") == process, packed)).alias("latest"),
-        F.max("run_id").alias("top"),
-    ).first()
-    latest = row["latest"]
-    state = None if latest is None else latest.asDict()
-    return state, int(row["top"] or 0) + 1
+    Different rows that tie for the latest place leave the state undecided: error `several`.
+    """
+    rows = (
+        history.filter(F.col("process_name") == process)
+        .distinct()
+        .orderBy(*[F.desc(c) for c in STATE_ORDER])
+        .take(2)
+    )
+    if len(rows) == 2 and all(rows[0][c] == rows[1][c] for c in STATE_ORDER):
+        raise errors.LoadError(several, f"several current control rows for {process}")
+    return rows[0] if rows else None
 
 
 def next_run_id(history: DataFrame) -> int:

@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.latest import latest_by
@@ -187,8 +187,34 @@ def run_windows(history: DataFrame, process: str, overlap: dt.timedelta = DEFAUL
     )
 
 
-def missed_commits(changes: DataFrame, runs: DataFrame, overlap: dt.timedelta = DEFAULT_OVERLAP) -> DataFrame:
-    """Classify every dated change by whether a run's window picked it up.
+def window_spans(runs: DataFrame) -> DataFrame:
+    """The days of all run windows, cut where a window begins or ends.
+
+    Spans do not overlap, so every moment lies in one at most. `runs` lists the runs whose
+    window covers the span. The table grows with the run history, not with the data.
+    """
+    last_day = F.to_date(F.col("window_to") - F.expr("INTERVAL '0.000001' SECOND"))
+    daily = runs.withColumn("day", F.explode(F.sequence(F.to_date("window_from"), last_day)))
+    daily = daily.select(
+        "day",
+        "run_id",
+        "opened_at",
+        F.greatest("window_from", F.col("day").cast("timestamp_ntz")).alias("_from"),
+        F.least("window_to", F.date_add("day", 1).cast("timestamp_ntz")).alias("_to"),
+    )
+    cuts = daily.select("day", F.explode(F.array("_from", "_to")).alias("span_from")).distinct()
+    spans = cuts.withColumn("span_to", F.lead("span_from").over(Window.partitionBy("day").orderBy("span_from")))
+    covering = (F.col("_from") <= F.col("span_from")) & (F.col("span_to") <= F.col("_to"))
+    return (
+        spans.join(daily, "day")
+        .where(covering)
+        .groupBy("day", "span_from", "span_to")
+        .agg(F.collect_list(F.struct("run_id", "opened_at")).alias("runs"))
+    )
+
+
+def commit_outcomes(rows: DataFrame, runs: DataFrame, overlap: dt.timedelta = DEFAULT_OVERLAP) -> DataFrame:
+    """`rows` of the feed with a changed_at, each with its `outcome` and `run_id`.
 
     PICKED: a run whose window holds its changed_at opened after it arrived.
     NEXT_RUN: not picked yet, but inside the overlap of the last window or
@@ -197,46 +223,120 @@ def missed_commits(changes: DataFrame, runs: DataFrame, overlap: dt.timedelta =
     arrived after they were read, and later windows start after it, so only
     a manual request loads it.
 
-    Changes are matched to runs by a range condition. Each run is expanded to
-    the calendar days its window touches, changes join it on their own day, and
-    the range is then checked exactly. The outer bounds of the run history are
-    read once.
+    Every row looks up the one span of the run windows that its changed_at lies
+    in; the feed is read once and never joined to itself.
     """
-    dedup = distinct_changes(changes, ["policy_id", "changed_at", "ingested_at"]).filter(
-        F.col("changed_at").isNotNull()
-    )
+    dated = rows.filter(F.col("changed_at").isNotNull())
     first_from, last_to = runs.agg(F.min("window_from"), F.max("window_to")).first()
-    by_day = runs.withColumn(
-        "day",
-        F.explode(
-            F.sequence(
-                F.to_date("window_from"),
-                F.to_date(F.col("window_to") - F.expr("INTERVAL '0.000001' SECOND")),
-            )
-        ),
+    if last_to is None:
+        return dated.select(*rows.columns, F.lit("NEXT_RUN").alias("outcome"), F.lit(None).cast("bigint").alias("run_id"))
+    spans = window_spans(runs)
+    inside = (
+        (F.to_date("changed_at") == F.col("day"))
+        & (F.col("changed_at") >= F.col("span_from"))
+        & (F.col("changed_at") < F.col("span_to"))
     )
-    pairs = dedup.withColumn("day", F.to_date("changed_at")).join(by_day, "day").filter(
-        (F.col("changed_at") >= F.col("window_from")) & (F.col("changed_at") < F.col("window_to"))
+    in_time = F.filter("runs", lambda r: r["opened_at"] >= F.col("ingested_at"))
+    picked_by = F.array_min(F.transform(in_time, lambda r: r["run_id"]))
+    outcome = (
+        F.when(F.col("_picked_by").isNotNull(), F.lit("PICKED"))
+        .when(F.col("changed_at") >= ntz(last_to - overlap), F.lit("NEXT_RUN"))
+        .when(F.col("changed_at") < ntz(first_from), F.lit("BEFORE_HISTORY"))
+        .otherwise(F.lit("MISSED"))
     )
-    per_change = pairs.groupBy("change_id").agg(
-        F.min(F.when(F.col("ingested_at") <= F.col("opened_at"), F.col("run_id"))).alias("picked_by"),
-        F.min("run_id").alias("first_run"),
+    first_run = F.array_min(F.transform("runs", lambda r: r["run_id"]))
+    return (
+        dated.join(spans, inside, "left")
+        .withColumn("_picked_by", picked_by)
+        .withColumn("outcome", outcome)
+        .select(
+            *rows.columns,
+            "outcome",
+            F.when(F.col("outcome").isin("PICKED", "MISSED"), F.coalesce("_picked_by", first_run)).alias("run_id"),
+        )
     )
-    joined = dedup.join(per_change, "change_id", "left")
-    if last_to is None:
-        outcome = F.lit("NEXT_RUN")
-    else:
-        outcome = (
-            F.when(F.col("picked_by").isNotNull(), F.lit("PICKED"))
-            .when(F.col("changed_at") >= ntz(last_to - overlap), F.lit("NEXT_RUN"))
-            .when(F.col("changed_at") < ntz(first_from), F.lit("BEFORE_HISTORY"))
-            .otherwise(F.lit("MISSED"))
+
+
+def missed_commits(changes: DataFrame, runs: DataFrame, overlap: dt.timedelta = DEFAULT_OVERLAP) -> DataFrame:
+    """Every dated change once, classified by `commit_outcomes`."""
+    return commit_outcomes(distinct_changes(changes, ["policy_id", "changed_at", "ingested_at"]), runs, overlap)
+
+
+def missed_keys(changes: DataFrame, key: str, runs: DataFrame, overlap: dt.timedelta = DEFAULT_OVERLAP) -> DataFrame:
+    """The keys with at least one change that every run missed, each once."""
+    outcomes = commit_outcomes(changes.select(key, "changed_at", "ingested_at"), runs, overlap)
+    return outcomes.where("outcome = 'MISSED'").select(key).distinct()
+
+
+def validity_periods(changes: DataFrame, key: str, columns: Sequence[str], path: str) -> DataFrame:
+    """From when to when the values of every change were valid: one row per key and changed_at.
+
+    Of several changes at one moment the greatest change_id counts; changes without a
+    changed_at are left out. A period ends where the key's next one begins; the last is current.
+
+    The rows are dealt out in ranges of key and time, so a key with very many versions is
+    spread over tasks. They are saved at `path`, because the next version of a range's last
+    row is the first row of the range that follows.
+    """
+    order = [key, "changed_at"]
+    newest = F.max(F.struct("change_id", *columns)).alias("_newest")
+    ranged = changes.where("changed_at IS NOT NULL").repartitionByRange(*order).groupBy(*order).agg(newest)
+    ranged.withColumn("_range", F.spark_partition_id()).write.parquet(path)
+    saved = changes.sparkSession.read.parquet(path)
+
+    # One row per range.
+    heads = saved.groupBy("_range").agg(F.min(F.struct(*order)).alias("_head"))
+    follows = heads.select("_range", F.lead("_head").over(Window.orderBy("_range")).alias("_next_head"))
+    next_in_range = F.lead("changed_at").over(Window.partitionBy("_range", key).orderBy("changed_at"))
+    across = F.when(F.col(f"_next_head.{key}") == F.col(key), F.col("_next_head.changed_at"))
+    periods = saved.withColumn("_next", next_in_range).join(follows, "_range")
+    return periods.withColumn("valid_to", F.coalesce("_next", across)).select(
+        key,
+        F.col("changed_at").alias("valid_from"),
+        "valid_to",
+        F.col("valid_to").isNull().alias("is_current"),
+        "_newest.*",
+    )
+
+
+def month_end_totals(
+    changes: DataFrame, key: str, groups: Sequence[str], first: dt.date, last: dt.date
+) -> DataFrame:
+    """Keys and premium per group at the end of every month from `first` to `last` (both first days).
+
+    A key counts in the group of its newest change so far, in every month until it changes
+    again. Only months in which a key changed are looked at: it enters its group there and
+    leaves the one before, and running sums over the months give the totals.
+    """
+    month = F.greatest(F.trunc("changed_at", "month"), F.lit(first))
+    rows = changes.where(F.col("changed_at") < F.add_months(F.lit(last), 1).cast("timestamp_ntz"))
+    newest = F.max(F.struct("changed_at", "change_id", *groups, "premium"))
+    states = rows.groupBy(key, month.alias("month")).agg(newest.alias("_state"))
+    states = states.select(key, "month", *[F.col(f"_state.{c}").alias(c) for c in (*groups, "premium")])
+    left = F.lead("month").over(Window.partitionBy(key).orderBy("month"))  # at most one row a month
+
+    def moves(when: str, sign: int) -> DataFrame:
+        return states.withColumn("_left", left).where(F.col(when).isNotNull()).select(
+            F.col(when).alias("month"),
+            *groups,
+            F.lit(sign).alias("n"),
+            F.when(F.col("premium").isNotNull(), sign).otherwise(0).alias("priced"),
+            (F.coalesce("premium", F.lit(0)) * sign).cast("decimal(18,2)").alias("total"),
         )
-    return joined.select(
-        "change_id",
-        "policy_id",
-        "changed_at",
-        "ingested_at",
-        outcome.alias("outcome"),
-        F.when(outcome.isin("PICKED", "MISSED"), F.coalesce(F.col("picked_by"), F.col("first_run"))).alias("run_id"),
+
+    measures = ("n", "priced", "total")
+    net = moves("month", 1).unionByName(moves("_left", -1)).groupBy("month", *groups).agg(
+        *[F.sum(c).alias(c) for c in measures]
+    )
+    so_far = Window.partitionBy(*groups).orderBy("month")
+    until = F.coalesce(F.add_months(F.lead("month").over(so_far), -1), F.lit(last))
+    running = net.select(
+        *groups, "month", until.alias("_until"), *[F.sum(c).over(so_far).alias(f"_{c}") for c in measures]
+    )
+    every = running.where("_n > 0").withColumn("month", F.explode(F.expr("sequence(month, _until, INTERVAL 1 MONTH)")))
+    return every.select(
+        F.last_day("month").alias("month_end"),
+        *groups,
+        F.col("_n").cast("bigint").alias("policies"),
+        F.when(F.col("_priced") > 0, F.col("_total").cast("decimal(28,2)")).alias("premium_total"),
     )

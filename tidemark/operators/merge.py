@@ -1,18 +1,10 @@
 """Loading: read the staged rows from the source and merge them into the fact.
 
-Parquet has no MERGE, so the merge produces the new fact as a DataFrame that
-the job writes to a new location. Two physical plans give the same rows:
-
-* small delta (its measured size is at or below `broadcast_bytes`): the
-  delta is broadcast three times, to update matching fact rows, to find which
-  delta keys the fact already holds, and to keep the rest as inserts. The fact
-  is scanned twice (the second time only its key column) and never shuffled.
-* large delta (a backfill): one full outer join, shuffling each side once.
-
-The delta is measured by the same job that checks it has one row per key:
-its rows, keys and bytes (fixed-width columns by their type, text by its
-actual UTF-8 length), so the broadcast decision rests on a counted size, not
-an estimate.
+Parquet has no MERGE, so a merge is computed as the rows it inserts or updates.
+A fact can keep those rows beside its older ones (see `newest_rows`), or be
+written anew from both with `upsert`. Only the target's rows that the delta
+names take part in the join that builds them, so a small delta leaves the
+target where it lies, and Spark picks each join by the sizes it finds.
 """
 
 from __future__ import annotations
@@ -20,11 +12,13 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tidemark import errors
+from tidemark.functions.latest import latest_by
 from tidemark.functions.time import ntz
 
 ACTION = "merge_action"
@@ -64,7 +58,7 @@ def require_unique(incoming: DataFrame, key: str) -> None:
         )
 
 
-def upsert(
+def merged_rows(
     target: DataFrame,
     incoming: DataFrame,
     key: str,
@@ -73,69 +67,77 @@ def upsert(
     inserted_col: str = "inserted_at",
     updated_col: str = "updated_at",
 ) -> DataFrame:
-    """Type-1 merge of `incoming` into `target`, with a `merge_action` column.
+    """The rows a type-1 merge of `incoming` into `target` inserts or updates, with a `merge_action`.
 
     A matched key overwrites `update_cols` from `incoming` (a NULL overwrites
     too) and sets `updated_col` to `now`, even if nothing changed; its other
     columns, including `inserted_col`, stay. A new key takes every column from
     `incoming`, sets `inserted_col` to `now` and leaves `updated_col` NULL.
-    Target rows without a match are copied unchanged with a NULL action.
-    Nothing is deleted. `incoming` must hold one row per key and is read more
-    than once: pass rows that have been written down. Spark chooses the joins by
-    their size, so a small delta leaves the target where it lies.
+    `incoming` must hold one row per key and is read more than once: pass rows
+    that have been written down.
     """
     cols = target.columns
     carried = [c for c in cols if c not in (inserted_col, updated_col)]
     missing = [c for c in carried if c not in incoming.columns]
     if missing:
         raise ValueError(f"incoming lacks target columns {missing}")
-    new = incoming.select(*[F.col(c).alias(f"_new_{c}") for c in carried])
+    new = incoming.select(*[F.col(c).cast(target.schema[c].dataType).alias(f"_new_{c}") for c in carried])
+    held = target.join(new.select(f"_new_{key}"), F.col(key) == F.col(f"_new_{key}"), "left_semi")
+    matched = F.col(key).isNotNull()
     stamp = ntz(now)
-    types = {f.name: f.dataType for f in target.schema.fields}
-    nk = f"_new_{key}"
-    matched = F.col(nk).isNotNull()
-    updated = target.join(new, F.col(key) == F.col(nk), "left").select(
-        *_updated_row(cols, key, update_cols, stamp, inserted_col, updated_col, matched)
-    )
-    # Only the target's keys that the delta holds take part in finding what is new.
-    known = target.select(F.col(key).alias("_known")).join(new.select(nk), F.col("_known") == F.col(nk), "left_semi")
-    inserts = new.join(known, F.col(nk) == F.col("_known"), "left_anti").select(
-        *_inserted_row(cols, stamp, inserted_col, updated_col, types)
+
+    def value(c: str) -> Column:
+        if c == inserted_col:
+            return F.when(matched, F.col(c)).otherwise(stamp)
+        if c == updated_col:
+            return F.when(matched, stamp)
+        if c == key or c in update_cols:
+            return F.col(f"_new_{c}")
+        return F.when(matched, F.col(c)).otherwise(F.col(f"_new_{c}"))
+
+    return new.join(held, F.col(f"_new_{key}") == F.col(key), "left").select(
+        *[value(c).alias(c) for c in cols],
+        F.when(matched, F.lit(UPDATE)).otherwise(F.lit(INSERT)).alias(ACTION),
     )
-    return updated.unionByName(inserts)
 
 
-def _updated_row(cols, key, update_cols, stamp, inserted_col, updated_col, matched: Column):
-    out = []
-    for c in cols:
-        if c in update_cols:
-            out.append(F.when(matched, F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c))
-        elif c == updated_col:
-            out.append(F.when(matched, stamp).otherwise(F.col(c)).alias(c))
-        else:
-            out.append(F.col(c))
-    out.append(F.when(matched, F.lit(UPDATE)).alias(ACTION))
-    return out
+def upsert(
+    target: DataFrame,
+    incoming: DataFrame,
+    key: str,
+    update_cols: Sequence[str],
+    now: dt.datetime,
+    inserted_col: str = "inserted_at",
+    updated_col: str = "updated_at",
+) -> DataFrame:
+    """The whole of `target` after merging `incoming`, by the rule of `merged_rows`.
+
+    Target rows without a match are copied unchanged with a NULL action.
+    Nothing is deleted.
+    """
+    merged = merged_rows(target, incoming, key, update_cols, now, inserted_col, updated_col)
+    kept = target.join(incoming.select(F.col(key).alias("_new_key")), F.col(key) == F.col("_new_key"), "left_anti")
+    return kept.withColumn(ACTION, F.lit(None).cast("string")).unionByName(merged)
+
 
+def newest_rows(whole: DataFrame, changes: DataFrame, key: Sequence[str], version: str) -> DataFrame:
+    """`whole` with the rows of `changes` in place of its own, one row per key.
 
-def _inserted_row(cols, stamp, inserted_col, updated_col, source_type):
-    out = []
-    for c in cols:
-        if c == inserted_col:
-            out.append(stamp.alias(c))
-        elif c == updated_col:
-            out.append(F.lit(None).cast(source_type[c]).alias(c))
-        else:
-            out.append(F.col(f"_new_{c}").cast(source_type[c]).alias(c))
-    out.append(F.lit(INSERT).alias(ACTION))
-    return out
+    Of several changes to a key the one with the greatest `version` counts, whole:
+    a NULL in it replaces an earlier value. A NULL in the key equals NULL. Only the changes are grouped; the
+    whole table is read once and keeps its place unless the changes are large.
+    """
+    newest = latest_by(changes, key, [version]).select(*whole.columns)
+    changed = newest.select(*[F.col(c).alias(f"_changed_{c}") for c in key])
+    same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_changed_{c}")) for c in key])
+    return whole.join(changed, same, "left_anti").unionByName(newest)
 
 
 @dataclass(frozen=True)
 class MergeCounts:
     inserted: int
     updated: int
-    result_rows: int
+    result_rows: int  # rows written, copied ones included
 
     @property
     def affected(self) -> int:

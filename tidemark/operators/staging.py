@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from tidemark import errors
 from tidemark.functions.time import ntz
-from tidemark.sources.tables import child_dirs
+from tidemark.sources.tables import child_dirs, few_rows
 
 
 def stage_replace(
@@ -94,7 +94,7 @@ def reset_staging(spark: SparkSession, state: DataFrame, staging_root: Callable[
         for source in child_dirs(spark, root, completed_only=False):
             staged = current_staging(spark, root, source)
             if staged is not None:
-                write_staging(spark.createDataFrame([], spark.read.parquet(staged).schema), root, source)
+                write_staging(few_rows(spark, [], spark.read.parquet(staged).schema), root, source)
     return decided
 
 
@@ -130,5 +130,5 @@ def read_staging(spark: SparkSession, staging_root: str, source: str, schema: St
     """The current staging of `source` (no rows if it was never staged)."""
     path = current_staging(spark, staging_root, source)
     if path is None:
-        return spark.createDataFrame([], schema)
+        return few_rows(spark, [], schema)
     return spark.read.schema(schema).parquet(path)

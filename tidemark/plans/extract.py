@@ -47,7 +47,7 @@ def multi_source_extract(spark: SparkSession, base_dir: str) -> DataFrame:
         t.products_source(),
         t.fx_source(),
     ]
-    job = IncrementalLoad(wh, NIGHTLY_PROCESS, sources, fact=None, overlap=OVERLAP, user=LOADER_USER, shared_staging=True)
+    job = IncrementalLoad(wh, NIGHTLY_PROCESS, sources, overlap=OVERLAP, user=LOADER_USER, shared_staging=True)
     res = job.run(AS_OF)
     return spark.read.parquet(res.shared_staging_path)
 
@@ -56,12 +56,9 @@ def per_batch_extract(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each batch extracts its own source with its own mark and pending requests."""
     wh, t = warehouse_from(spark, base_dir, "per_batch_extract")
     out = None
-    queue = t.refresh_queue
     for batch, source in ((POLICY_BATCH, t.policies_source()), (COVER_BATCH, t.covers_source())):
-        job = IncrementalLoad(wh, batch, [source], fact=None, overlap=OVERLAP, user=LOADER_USER)
-        res = job.run(AS_OF, queue=queue)
-        if res.queue_path is not None:
-            queue = spark.read.parquet(res.queue_path)
+        job = IncrementalLoad(wh, batch, [source], overlap=OVERLAP, user=LOADER_USER)
+        res = job.run(AS_OF)
         staged = spark.read.parquet(res.staging_paths[source.name]).select(
             F.lit(batch).alias("batch_name"), "record_id", "extracted_at"
         )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import feed
 from tidemark.plans.policy import FACT_UPDATE_COLUMNS, NIGHTLY_PROCESS, OVERLAP, PolicyTables
+from tidemark.plans.warehouse import new_workspace
 
 # The moment of the point-in-time rebuild.
 ASOF_MOMENT = dt.datetime(2026, 1, 1, 0, 0, 0)
@@ -53,3 +54,21 @@ def missed_late_commits(spark: SparkSession, base_dir: str) -> DataFrame:
     t = PolicyTables(spark, base_dir)
     runs = feed.run_windows(t.hwm_control, NIGHTLY_PROCESS, OVERLAP)
     return feed.missed_commits(t.policy_changes, runs, OVERLAP)
+
+
+def policy_validity_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every version of every policy with the period in which its values held."""
+    changes = PolicyTables(spark, base_dir).policy_changes
+    values = ["premium", "contract_date", "agent_id", "product_code", "status"]
+    return feed.validity_periods(changes, "policy_id", values, f"{new_workspace(spark, 'policy_validity')}/versions")
+
+
+# The months that the change feed covers, by their first days.
+FIRST_MONTH = dt.date(2020, 1, 1)
+LAST_MONTH = dt.date(2026, 4, 1)
+
+
+def portfolio_month_ends(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Policies and premium per product and status at the end of every month."""
+    changes = PolicyTables(spark, base_dir).policy_changes
+    return feed.month_end_totals(changes, "policy_id", ["product_code", "status"], FIRST_MONTH, LAST_MONTH)

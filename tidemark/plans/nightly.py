@@ -7,7 +7,6 @@ and returns what the job produced, read back from storage.
 
 from __future__ import annotations
 
-import dataclasses
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,24 +14,23 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import merge
 from tidemark.operators.refresh import normalized_requests
-from tidemark.plans.incremental import IncrementalLoad
+from tidemark.plans.incremental import REFRESH_QUEUE
 from tidemark.plans.policy import (
     AS_OF,
     COLD_START_PROCESS,
     FACT_COLUMNS,
     FACT_UPDATE_COLUMNS,
     HISTORY_PROCESS,
-    LOADER_USER,
-    NIGHTLY_PROCESS,
-    OVERLAP,
-    POLICY_FACT_LOAD,
+    POLICY_FACT,
     POLICY_TABLE,
     SEEDED_PROCESS,
     PolicyTables,
     nightly_job,
+    policy_fact,
     warehouse_from,
 )
-from tidemark.plans.publish import month_of, publish_partitioned
+from tidemark.plans.publish import publish_by_month, publish_changed_months
+from tidemark.plans.stored import StoredTable
 from tidemark.plans.warehouse import new_workspace
 
 
@@ -44,14 +42,14 @@ def incremental_policy_load(spark: SparkSession, base_dir: str) -> DataFrame:
     the mark moves to the run's upper bound.
     """
     wh, t = warehouse_from(spark, base_dir, "incremental_policy_load")
-    res = nightly_job(wh, t).run(AS_OF, fact_df=t.policy_fact, queue=t.refresh_queue)
-    return spark.read.parquet(res.fact_path)
+    nightly_job(wh, t).run(AS_OF)
+    return policy_fact(wh)
 
 
 def nightly_run(spark: SparkSession, base_dir: str, label: str, now: dt.datetime = AS_OF):
     """Run the nightly job once; return (warehouse, tables, result)."""
     wh, t = warehouse_from(spark, base_dir, label)
-    res = nightly_job(wh, t).run(now, fact_df=t.policy_fact, queue=t.refresh_queue)
+    res = nightly_job(wh, t).run(now)
     return wh, t, res
 
 
@@ -88,11 +86,11 @@ def incremental_load_retry(spark: SparkSession, base_dir: str) -> DataFrame:
     wh, t = warehouse_from(spark, base_dir, "incremental_load_retry")
     job = nightly_job(wh, t)
     try:
-        job.run(AS_OF, fact_df=t.policy_fact, queue=t.refresh_queue, hook=fail_at("write fact"))
+        job.run(AS_OF, hook=fail_at("write fact"))
     except StepFailure:
         pass
-    res = job.run(RETRY_AT, fact_df=t.policy_fact, queue=t.refresh_queue)
-    return spark.read.parquet(res.fact_path)
+    job.run(RETRY_AT)
+    return policy_fact(wh)
 
 
 def seed_keys(requests: DataFrame) -> DataFrame:
@@ -112,22 +110,18 @@ def seeded_policy_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     wh, t = warehouse_from(spark, base_dir, "seeded_policy_load")
     job = nightly_job(wh, t, process=SEEDED_PROCESS, manual=False)
-    res = job.run(AS_OF, fact_df=t.policy_fact, queue=None, seeds=seed_keys(t.refresh_requests))
-    return spark.read.parquet(res.fact_path)
+    job.run(AS_OF, seeds=seed_keys(t.refresh_requests))
+    return policy_fact(wh)
 
 
 def chunked_backfill(spark: SparkSession, base_dir: str, label: str = "chunked_backfill_load"):
     """Run POLICY_HISTORY_LOAD chunk by chunk until its mark reaches the clock."""
     wh, t = warehouse_from(spark, base_dir, label)
     job = nightly_job(wh, t, process=HISTORY_PROCESS, manual=False)
-    fact = t.policy_fact
-    results = []
-    while True:
-        res = job.run(AS_OF, fact_df=fact, queue=None)
-        results.append(res)
-        fact = spark.read.parquet(res.fact_path)
-        if res.window.hi >= AS_OF:
-            return wh, fact, results
+    results = [job.run(AS_OF)]
+    while results[-1].window.hi < AS_OF:
+        results.append(job.run(AS_OF))
+    return wh, policy_fact(wh), results
 
 
 def chunked_backfill_load(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -140,16 +134,16 @@ def parent_child_policy_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """The fact after a nightly run where a changed cover marks its policy as changed."""
     wh, t = warehouse_from(spark, base_dir, "parent_child_policy_load")
     job = nightly_job(wh, t, manual=False, with_covers=True)
-    res = job.run(AS_OF, fact_df=t.policy_fact, queue=None)
-    return spark.read.parquet(res.fact_path)
+    job.run(AS_OF)
+    return policy_fact(wh)
 
 
 def cold_start_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """The fact after the first run of POLICY_FULL, with the opt-in cold start."""
     wh, t = warehouse_from(spark, base_dir, "cold_start_load")
     job = nightly_job(wh, t, process=COLD_START_PROCESS, manual=False, cold_start=True)
-    res = job.run(AS_OF, fact_df=t.policy_fact, queue=None)
-    return spark.read.parquet(res.fact_path)
+    job.run(AS_OF)
+    return policy_fact(wh)
 
 
 NEXT_NIGHT = dt.datetime(2026, 4, 17, 1, 0, 0)
@@ -160,12 +154,8 @@ def consecutive_nightly_runs(spark: SparkSession, base_dir: str) -> DataFrame:
     wh, t = warehouse_from(spark, base_dir, "consecutive_nightly_runs")
     job = nightly_job(wh, t)
     for now in (AS_OF, NEXT_NIGHT):
-        job.run(
-            now,
-            fact_df=wh.latest_output(job.process, "fact", t.policy_fact),
-            queue=wh.latest_output(job.process, "queue", t.refresh_queue),
-        )
-    return wh.latest_output(job.process, "fact", t.policy_fact)
+        job.run(now)
+    return policy_fact(wh)
 
 
 def run_change_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -180,7 +170,7 @@ def run_change_report(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("status").alias("old_status"),
         F.col("agent_id").alias("old_agent_id"),
     )
-    new = spark.read.parquet(res.fact_path).select(
+    new = StoredTable(wh, POLICY_FACT).changes_of(res.run_id).select(
         "policy_id",
         F.col("premium").alias("new_premium"),
         F.col("status").alias("new_status"),
@@ -208,10 +198,10 @@ def run_change_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def upsert_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Row counts of the nightly merge as its audit reports them."""
-    _wh, _t, res = nightly_run(spark, base_dir, "upsert_row_counts")
-    c = res.counts
-    fact_rows = c.result_rows - c.inserted
-    row = (res.staged[POLICY_TABLE], c.inserted, c.updated, fact_rows - c.updated, c.affected, c.result_rows)
+    wh, _t, res = nightly_run(spark, base_dir, "upsert_row_counts")
+    c = res.counts[POLICY_FACT]
+    rows = policy_fact(wh).count()
+    row = (res.staged[POLICY_TABLE], c.inserted, c.updated, rows - c.affected, c.affected, rows)
     return spark.createDataFrame(
         [row],
         "delta_keys bigint, inserted bigint, updated bigint, untouched bigint, affected bigint, result_rows bigint",
@@ -236,21 +226,13 @@ def policy_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def partitioned_fact_publish(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Nightly upsert into a fact partitioned by contract month, touching only needed partitions.
-
-    The fact is first published partitioned by contract month; the nightly run
-    then rewrites only the months holding its matched keys and its new keys,
-    publishing them in place with a dynamic partition overwrite.
-    """
+    """The fact published for readers by contract month, after a night that renewed only the months it touched."""
     wh, t = warehouse_from(spark, base_dir, "partitioned_fact_publish")
-    fact_path = wh.table_path("policy_fact")
-    publish_partitioned(t.policy_fact, "contract_month", month_of, "contract_date", fact_path)
-    load = dataclasses.replace(
-        POLICY_FACT_LOAD, partition_col="contract_month", partition_from="contract_date", partition_of=month_of
-    )
-    job = IncrementalLoad(wh, NIGHTLY_PROCESS, [t.policies_source()], fact=load, overlap=OVERLAP, user=LOADER_USER)
-    job.run(AS_OF, fact_df=spark.read.parquet(fact_path), queue=t.refresh_queue, fact_path=fact_path)
-    return spark.read.parquet(fact_path)
+    published = f"{wh.root}/published/policy_fact"
+    publish_by_month(policy_fact(wh), "contract_date", published)
+    res = nightly_job(wh, t).run(AS_OF)
+    publish_changed_months(StoredTable(wh, POLICY_FACT), [res.run_id], "contract_date", published)
+    return spark.read.parquet(published)
 
 
 def control_rows_of_nightly_run(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -261,8 +243,8 @@ def control_rows_of_nightly_run(spark: SparkSession, base_dir: str) -> DataFrame
 
 def queue_after_nightly_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """The refresh queue as the nightly run leaves it: only the requests it read are closed."""
-    _wh, _t, res = nightly_run(spark, base_dir, "queue_after_nightly_run")
-    return spark.read.parquet(res.queue_path)
+    wh, _t, _res = nightly_run(spark, base_dir, "queue_after_nightly_run")
+    return StoredTable(wh, REFRESH_QUEUE).read()
 
 
 def audit_of_failed_and_retried_run(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -270,8 +252,8 @@ def audit_of_failed_and_retried_run(spark: SparkSession, base_dir: str) -> DataF
     wh, t = warehouse_from(spark, base_dir, "audit_of_failed_and_retried_run")
     job = nightly_job(wh, t)
     try:
-        job.run(AS_OF, fact_df=t.policy_fact, queue=t.refresh_queue, hook=fail_at("write fact"))
+        job.run(AS_OF, hook=fail_at("write fact"))
     except StepFailure:
         pass
-    job.run(RETRY_AT, fact_df=t.policy_fact, queue=t.refresh_queue)
+    job.run(RETRY_AT)
     return wh.audit()

@@ -1,106 +1,57 @@
-"""Publishing a merge into a partitioned fact, rewriting only touched partitions.
-
-A full rewrite costs as much as the fact. When the fact is partitioned by a
-value derived from an insert-only column (the contract month), a matched row
-never changes partition, so a run only needs the partitions holding its
-matched keys plus the partitions of its new keys:
-
-1. find the touched partition values: the target's partitions of the delta
-   keys (a key-and-partition projection semi-joined to the delta keys) and
-   the new keys' own partitions; the list is bounded by the number of
-   partitions, not by the data;
-2. merge the delta into those partitions only, read with partition pruning;
-3. write the result under the run's directory, then publish it into the fact
-   with a dynamic partition overwrite (never reading and overwriting the same
-   files in one plan).
-
-The publish can be replayed from the run's directory but is not atomic for
-readers of the fact while it runs.
+"""Publishing a fact for readers, partitioned by the month of one of its dates.
+
+The stored fact is the truth; the published copy lets reports prune by month. After a
+run only the months that hold rows it changed are written again, with a dynamic
+partition overwrite. The date must be one that a merge never changes (such as the
+contract date), so that no row moves from one month to another. Publishing reads what
+the run stored, never the copy it replaces, so it can be repeated after a failure; it
+is not atomic for readers while it runs.
 """
 
 from __future__ import annotations
 
-import datetime as dt
+from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators import merge
+from tidemark.plans.stored import StoredTable
+
+MONTH = "contract_month"
 
 
 def month_of(col: Column) -> Column:
-    """Contract month as 'yyyy-MM' text."""
+    """Month as 'yyyy-MM' text."""
     return F.date_format(col, "yyyy-MM")
 
 
-def publish_partitioned(df: DataFrame, partition_col: str, partition_of, source_col: str, path: str) -> None:
-    """Write a whole fact partitioned by `partition_col` (the first publish)."""
-    rows = df.withColumn(partition_col, partition_of(F.col(source_col)))
-    _rebalanced(rows, partition_col).write.partitionBy(partition_col).parquet(path)
-
-
-def _rebalanced(df: DataFrame, partition_col: str) -> DataFrame:
-    """Group rows by output partition before a partitioned write, so each
-    partition is written by few tasks into few files; adaptive execution splits
-    a partition that turns out to be very large instead of giving it one task."""
-    return df.hint("rebalance", partition_col)
-
+def publish_by_month(rows: DataFrame, date: str, path: str, mode: str = "errorifexists") -> None:
+    """Write `rows` to `path`, one folder per month of `date`.
 
-def publish_touched_partitions(
-    spark: SparkSession,
-    fact,
-    target: DataFrame,
-    incoming: DataFrame,
-    now: dt.datetime,
-    run_dir: str,
-    fact_path: str,
-) -> merge.MergeCounts:
-    """Merge `incoming` into the touched partitions of the fact at `fact_path`.
-
-    `target` is the partitioned fact as read from that location.
+    Rows are grouped by month before the write, so each month is written by few tasks into few
+    files; adaptive execution splits a month that turns out to be very large.
     """
-    pcol = fact.partition_col
-    key = fact.key
-    source_col = fact.partition_from
-    delta_keys = incoming.select(F.col(key).alias("_dk"))
-    matched_parts = (
-        target.select(key, pcol).join(delta_keys, F.col(key) == F.col("_dk"), "left_semi").select(pcol)
-    )
-    new_parts = incoming.select(fact.partition_of(F.col(source_col)).alias(pcol))
-    touched = [r[0] for r in matched_parts.unionByName(new_parts).distinct().collect()]
-    has_null = any(v is None for v in touched)
-    values = [v for v in touched if v is not None]
-    cond = F.col(pcol).isin(values) if values else F.lit(False)
-    if has_null:
-        cond = cond | F.col(pcol).isNull()
-    in_scope = target.filter(cond)
-    merged = merge.upsert(
-        in_scope.drop(pcol),
-        incoming,
-        key,
-        fact.update_cols,
-        now,
-    )
-    with_part = merged.withColumn(pcol, fact.partition_of(F.col(source_col)))
-    counts = _write_partitioned(with_part, pcol, run_dir)
     (
-        spark.read.parquet(run_dir)
-        .write.mode("overwrite")
+        rows.withColumn(MONTH, month_of(F.col(date)))
+        .hint("rebalance", MONTH)
+        .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(pcol)
-        .parquet(fact_path)
+        .partitionBy(MONTH)
+        .parquet(path)
     )
-    return counts
 
 
-def _write_partitioned(merged: DataFrame, pcol: str, path: str) -> merge.MergeCounts:
-    obs = Observation("partitioned_merge")
-    observed = merged.observe(
-        obs,
-        F.count_if(F.col(merge.ACTION) == merge.INSERT).alias("inserted"),
-        F.count_if(F.col(merge.ACTION) == merge.UPDATE).alias("updated"),
-        F.count(F.lit(1)).alias("rows"),
-    )
-    _rebalanced(observed.drop(merge.ACTION), pcol).write.mode("errorifexists").partitionBy(pcol).parquet(path)
-    m = obs.get
-    return merge.MergeCounts(int(m["inserted"]), int(m["updated"]), int(m["rows"]))
+def publish_changed_months(fact: StoredTable, run_ids: Sequence[int], date: str, path: str) -> int:
+    """Bring the copy at `path` up to date with what the given runs changed; return the number of months.
+
+    The list of months is bounded by the calendar, not by the data.
+    """
+    changed = reduce(DataFrame.unionByName, [fact.changes_of(run_id) for run_id in run_ids])
+    months = [r[0] for r in changed.select(month_of(F.col(date))).distinct().collect()]
+    touched = month_of(F.col(date)).isin([m for m in months if m is not None])
+    if None in months:
+        touched = F.coalesce(touched, F.lit(True))
+    if months:
+        publish_by_month(fact.read().where(touched), date, path, mode="overwrite")
+    return len(months)

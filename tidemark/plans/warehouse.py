@@ -1,11 +1,11 @@
 """The warehouse layout a job writes to, and its append-only logs.
 
-All locations live under one root on storage every executor can reach. Facts
-and queues are never overwritten in place: each run writes them under its own
-run directory, and the control row appended at the end names the run. The
-control history and the audit log are append-only, written row by row (audit
-rows of one batch together), so that what was written before a failure
-survives it.
+All locations live under one root on storage every executor can reach, and the root
+is all that another process needs to go on. Nothing is overwritten in place: tables
+keep what runs changed beside them (see `tidemark.plans.stored`), and the control row
+appended at the end of a run makes its outputs count. The control history, the list of
+outputs and the audit log are append-only, written row by row (audit rows of one batch
+together), so that what was written before a failure survives it.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.sources import schemas
-from tidemark.sources.tables import child_dirs, exists, read_or_empty
+from tidemark.sources.tables import few_rows, read_or_empty
 
 # Longest error message an audit row keeps.
 AUDIT_MESSAGE_LIMIT = 4000
@@ -77,34 +77,36 @@ class Warehouse:
     def table_path(self, name: str) -> str:
         return f"{self.root}/tables/{name.lower()}"
 
-    def claim_run_id(self, first: int) -> int:
-        """The lowest run id from `first` on that no other run has claimed.
+    def claim(self, folder: str, first: int) -> int:
+        """The lowest number from `first` on that nobody has claimed in `folder`.
 
         A claim is an empty file that only one caller can create, so processes that
-        start together get ids of their own.
+        start together get numbers of their own.
         """
         jvm = self.spark.sparkContext._jvm
-        while True:
-            claim = jvm.org.apache.hadoop.fs.Path(f"{self.root}/run_ids/{first}")
-            if claim.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).createNewFile(claim):
-                return first
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        taken = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{folder}")
+        fs = taken.getFileSystem(conf)
+        if fs.exists(taken):
+            first = max([first, *[int(f.getPath().getName()) + 1 for f in fs.listStatus(taken)]])
+        while not fs.createNewFile(jvm.org.apache.hadoop.fs.Path(taken, str(first))):
             first += 1
+        return first
 
-    def latest_output(self, process: str, part: str, first: DataFrame) -> DataFrame:
-        """The newest "fact" or "queue" that a completed run of `process` wrote; `first` before any has.
+    def claim_run_id(self, first: int) -> int:
+        """A run id from `first` on that no other run has claimed."""
+        return self.claim("run_ids", first)
 
-        Only runs with a closing control row count, so what a failed run left behind is not read.
-        """
-        written = child_dirs(self.spark, f"{self.root}/runs/{process.lower()}", completed_only=False)
-        run_ids = [int(name.removeprefix("run_id=")) for name in written]
-        closed = self.control_history().where(
-            (F.col("process_name") == process) & (F.col("process_status") == "COMPLETED") & F.col("run_id").isin(run_ids)
-        )
-        for row in closed.orderBy(F.desc("updated_at"), F.desc("run_id")).select("run_id").collect():
-            path = self.run_path(process, row["run_id"], part)
-            if exists(self.spark, path):
-                return self.spark.read.parquet(path)
-        return first
+    # stored tables ---------------------------------------------------------
+
+    def outputs(self) -> DataFrame:
+        return read_or_empty(self.spark, f"{self.root}/outputs", schemas.OUTPUTS)
+
+    def append_output(self, row: tuple) -> None:
+        with _append_lock:
+            few_rows(self.spark, [row], schemas.OUTPUTS).coalesce(1).write.mode("append").parquet(
+                f"{self.root}/outputs"
+            )
 
     # control history -------------------------------------------------------
 
@@ -120,7 +122,7 @@ class Warehouse:
     def append_control_row(self, **values) -> None:
         row = tuple(values.get(f.name) for f in schemas.CONTROL.fields)
         with _append_lock:
-            self.spark.createDataFrame([row], schemas.CONTROL).coalesce(1).write.mode("append").parquet(
+            few_rows(self.spark, [row], schemas.CONTROL).coalesce(1).write.mode("append").parquet(
                 self.control_path
             )
 
@@ -163,7 +165,7 @@ class Warehouse:
                 )
             )
         with _append_lock:
-            self.spark.createDataFrame(data, schemas.AUDIT).coalesce(1).write.mode("append").parquet(self.audit_path)
+            few_rows(self.spark, data, schemas.AUDIT).coalesce(1).write.mode("append").parquet(self.audit_path)
 
 
 def _wall_clock() -> dt.datetime:

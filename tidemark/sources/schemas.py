@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    ArrayType,
     DecimalType,
     IntegerType,
     LongType,
@@ -42,7 +43,20 @@ QUEUE = StructType(
     ]
 )
 
-# Requests a run read from the queue and must close.
+# What was written for each stored table: the whole table (with its key, and the versions of the
+# changes it holds already), or rows changed since. Outputs of a run count once the run has a
+# COMPLETED control row.
+OUTPUTS = StructType(
+    [
+        StructField("table_name", StringType(), False),
+        StructField("version", LongType(), False),
+        StructField("run_id", LongType(), True),
+        StructField("kind", StringType(), False),
+        StructField("path", StringType(), False),
+        StructField("key_columns", ArrayType(StringType(), False), False),
+        StructField("folded", ArrayType(LongType(), False), False),
+    ]
+)
 
 # One row per step of a run; written on its own so that it survives failures.
 AUDIT = StructType(

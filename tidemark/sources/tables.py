@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
@@ -16,10 +20,16 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def few_rows(spark: SparkSession, rows: Sequence[tuple], schema: StructType) -> DataFrame:
+    """A handful of rows as part of the plan itself, so that no Python worker has to make them."""
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, schema=to_arrow_schema(schema)), schema)
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read Parquet at `path` with `schema`; an absent location reads as no rows."""
     if not exists(spark, path):
-        return spark.createDataFrame([], schema)
+        return few_rows(spark, [], schema)
     return spark.read.schema(schema).parquet(path)
 
 
