@@ -11,6 +11,7 @@ from tidemark.llm.columns import crc32_mod
 from tidemark.llm.compression_classifier import CompressionClassifier, fit_classifier, sample_labels
 from tidemark.llm.compression_rules import judge_quality
 from tidemark.llm.embedding_links import embedding_links
+from tidemark.llm.inner_product_search import largest_products
 from tidemark.llm.language_model import score_texts
 from tidemark.llm.main_text import extract_main_text
 from tidemark.llm.near_duplicates import near_duplicate_classes
@@ -114,3 +115,10 @@ def document_classes(spark: SparkSession, tables: str) -> DataFrame:
 def vector_links(spark: SparkSession, tables: str) -> DataFrame:
     """Links of every embedding to others of its label with a cosine of 0.98 or more."""
     return embedding_links(read_table(spark, tables, "embeddings").select("vec_id", "embedding", "label"))
+
+
+def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The five vectors with the largest inner products for every fiftieth embedding."""
+    vectors = read_table(spark, tables, "embeddings").select("vec_id", "embedding")
+    found = largest_products(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+    return found.select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score")
