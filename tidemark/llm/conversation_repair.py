@@ -138,7 +138,7 @@ def piece_ends(marked: DataFrame) -> DataFrame:
     letters = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("place", "letter"))), lambda t: t["letter"]), "")
     end = "".join(map(str, END))
     pieces = marked.groupBy("conv_id", "piece").agg(letters.alias("letters")).withColumn("vector", F.lit(end))
-    search = F.udf(first_vector, "string")
+    search = F.udf(lambda *piece: first_vector(*piece), "string")
     guessed = saved(pieces.withColumn("first", search("letters", "vector")), "pieces")
     in_order = Window.partitionBy("conv_id").orderBy("piece")
     while True:
