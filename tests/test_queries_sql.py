@@ -5,7 +5,7 @@ import os
 import pytest
 
 from expected_sql import assert_same_rows, sql_file
-from tidemark.plans import extract, feed, keys, loading, mart, nightly, quality, readiness, requests, runs
+from tidemark.plans import extract, feed, keys, loading, mart, nightly, quality, readiness, requests, runs, stream_feed
 
 CASES = [
     (nightly.incremental_policy_load, "policy_fact_after_nightly_run.sql"),
@@ -86,3 +86,9 @@ def test_query_matches_expected_sql(spark, data_root, folder, query, sql):
     if not os.path.isdir(base):
         pytest.skip(f"no {folder} tables")
     assert_same_rows(query(spark, base), base, sql_file("tidemark.plans", sql))
+
+
+def test_rows_changed_by_every_month_of_the_stream(spark, data_root):
+    base = os.path.join(data_root, "odd")
+    rows = stream_feed.stream_upsert_changed_rows(spark, base)
+    assert_same_rows(rows, base, sql_file("tidemark.plans", "rows_changed_by_stream.sql"))

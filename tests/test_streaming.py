@@ -70,3 +70,19 @@ def test_stream_dedup_and_latest_versions(spark, tmp_path):
     assert (got[1]["change_id"], got[1]["versions"]) == (1, 2)
     assert (got[2]["change_id"], got[2]["versions"]) == (5, 3)
     assert list(latest.current().columns) == [*CHANGE_COLUMNS, "versions"]
+
+
+def test_replayed_batch_and_compaction_change_no_row(spark, tmp_path):
+    fact = spark.createDataFrame([(1, D("1.00"), T(2024, 1, 1), 1, "OLD", "ACTIVE", T(2024, 1, 1), None)], FACT)
+    columns = ["policy_id", "premium", "contract_date", "agent_id", "product_code", "status"]
+    job = StreamUpsert(spark, f"{tmp_path}/fact", "policy_id", columns, ["premium", "status", "agent_id"])
+    job.initialize(fact)
+    for n, rows in enumerate(FILES):
+        job.apply_batch(spark.createDataFrame(rows, SCHEMA), n)
+    now, log = sorted(job.current().collect()), sorted(job.change_log().collect())
+    assert [(r["batch_id"], r["policy_id"], r["merge_action"]) for r in sorted(log, key=lambda r: (r["batch_id"], r[0]))] == [
+        (0, 1, "UPDATE"), (0, 2, "INSERT"), (2, 2, "UPDATE"),
+    ]
+    job.fact.compact()
+    job.apply_batch(spark.createDataFrame(FILES[2], SCHEMA), 2)  # as after a failure before the checkpoint was written
+    assert sorted(job.current().collect()) == now and sorted(job.change_log().collect()) == log

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidemark.operators import quality
+from tidemark.operators import quality, statistics
+from tidemark.operators.merge import ACTION, UPDATE
 from tidemark.operators.quality import Rule
 from tidemark.plans.policy import PolicyTables
+from tidemark.plans.stored import StoredTable
+from tidemark.plans.warehouse import Warehouse, new_workspace
 from tidemark.sources.schemas import AUDIT_STATUSES, CONTROL_STATUSES, QUEUE_STATUSES
 
 # Constraints declared for the control history.
@@ -103,3 +109,30 @@ def product_code_conformance(spark: SparkSession, base_dir: str) -> DataFrame:
     and upper-casing (FOLDED), UNKNOWN, or NULL."""
     t = PolicyTables(spark, base_dir)
     return quality.foreign_key_conformance(t.policies, "policy_id", "product_code", t.products, "sku")
+
+
+CHANGE_STATISTICS = "POLICY_CHANGES_STATISTICS"
+# The history up to this day is one load; the nights from here on are loads of their own.
+FIRST_SINGLE_NIGHT = dt.date(2026, 4, 14)
+
+
+def add_change_statistics(wh: Warehouse, rows: DataFrame) -> None:
+    """Continue the stored statistics of the change feed with newly arrived rows, of one night or more."""
+    stored = StoredTable(wh, CHANGE_STATISTICS)
+    if stored.exists:
+        found = statistics.statistics_by_night(rows, "ingested_at", rows.columns, stored.read())
+        stored.store(found.withColumn(ACTION, F.lit(UPDATE)))
+    else:
+        stored.create(statistics.statistics_by_night(rows, "ingested_at", rows.columns), statistics.NIGHT_KEY)
+
+
+def column_statistics_across_nights(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Statistics of every column of the change feed as they stood after each night's load."""
+    changes = PolicyTables(spark, base_dir).policy_changes
+    wh = Warehouse(spark, new_workspace(spark, "column_statistics_across_nights"))
+    night = F.to_date("ingested_at")
+    add_change_statistics(wh, changes.where(night < F.lit(FIRST_SINGLE_NIGHT)))
+    late = changes.where(night >= F.lit(FIRST_SINGLE_NIGHT)).select(night.alias("night")).distinct()
+    for (day,) in sorted(late.collect()):
+        add_change_statistics(wh, changes.where(night == F.lit(day)))
+    return statistics.estimates(StoredTable(wh, CHANGE_STATISTICS).read())

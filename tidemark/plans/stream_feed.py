@@ -13,11 +13,14 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
+from tidemark.operators.merge import ACTION
 from tidemark.plans.policy import FACT_COLUMNS, FACT_UPDATE_COLUMNS, PolicyTables
 from tidemark.plans.warehouse import new_workspace
+from tidemark.sources.tables import child_dirs, move_dir
 from tidemark.streaming.changes import LatestVersions, start_dedup
-from tidemark.streaming.upsert import APPLIED_ID, StreamUpsert, run_available, stream_upsert
+from tidemark.streaming.upsert import APPLIED_AT, APPLIED_ID, StreamUpsert, run_available, stream_upsert
 
 ARRIVAL_COLUMN = "arrival"
 # Arrival folders: one per ingested_at day for the restart case, which stops
@@ -25,6 +28,8 @@ ARRIVAL_COLUMN = "arrival"
 DAY = "yyyy-MM-dd"
 MONTH = "yyyy-MM"
 FILES_PER_TRIGGER = {DAY: 1500, MONTH: 20}
+# Deliveries after which the fact is made whole again, so that few folders of changes have to be read.
+COMPACT_EVERY = 12
 RESTART_AFTER = dt.date(2026, 2, 1)
 
 
@@ -38,7 +43,7 @@ def write_feed(changes: DataFrame, path: str, grain: str = MONTH, days=None) ->
 
 
 def feed_stream(spark: SparkSession, changes: DataFrame, path: str, grain: str = MONTH) -> DataFrame:
-    schema = changes.schema.add(ARRIVAL_COLUMN, "string")
+    schema = StructType([*changes.schema.fields, StructField(ARRIVAL_COLUMN, StringType())])
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_TRIGGER[grain]).parquet(path)
 
 
@@ -85,6 +90,41 @@ def stream_upsert_restart(spark: SparkSession, base_dir: str) -> DataFrame:
     return job.current().drop(APPLIED_ID)
 
 
+def stream_upsert_changed_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The policies that each micro-batch of the streaming upsert inserted or updated, and the change it applied.
+
+    The feed is delivered month by month while the stream runs. A month's folder appears
+    whole, so it makes one micro-batch however many files it holds.
+    """
+    t = PolicyTables(spark, base_dir)
+    root = new_workspace(spark, "stream_upsert_changed_rows")
+    write_feed(t.policy_changes, f"{root}/waiting")
+    write_feed(t.policy_changes.limit(0), f"{root}/feed")
+    job = _policy_upsert_job(spark, root)
+    job.initialize(t.policy_fact)
+    schema = StructType([*t.policy_changes.schema.fields, StructField(ARRIVAL_COLUMN, StringType())])
+    query = job.start(spark.readStream.schema(schema).parquet(f"{root}/feed"), f"{root}/checkpoint", every="0 seconds")
+    try:
+        for n, month in enumerate(sorted(child_dirs(spark, f"{root}/waiting", completed_only=False)), 1):
+            move_dir(spark, f"{root}/waiting/{month}", f"{root}/feed/{month}")
+            query.processAllAvailable()
+            if n % COMPACT_EVERY == 0:
+                job.fact.compact()
+    finally:
+        query.stop()
+    stamp = F.coalesce("updated_at", "inserted_at")
+    return job.change_log().select(
+        F.trunc(stamp, "month").alias("batch_month"),
+        "policy_id",
+        F.col(ACTION).alias("action"),
+        F.col(APPLIED_ID).alias("change_id"),
+        F.col(APPLIED_AT).alias("changed_at"),
+        "premium",
+        "status",
+        "agent_id",
+    )
+
+
 def stream_latest_versions(spark: SparkSession, base_dir: str) -> DataFrame:
     """The newest version of every policy, kept by a streaming aggregate over the feed."""
     t = PolicyTables(spark, base_dir)

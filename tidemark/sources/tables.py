@@ -57,3 +57,12 @@ def child_dirs(spark: SparkSession, path: str, completed_only: bool = True) -> l
             continue
         names.append(status.getPath().getName())
     return names
+
+
+def move_dir(spark: SparkSession, source: str, target: str) -> None:
+    """Move a folder to a place that holds none yet."""
+    jvm = spark.sparkContext._jvm
+    old, new = (jvm.org.apache.hadoop.fs.Path(p) for p in (source, target))
+    fs = old.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(new) or not fs.rename(old, new):
+        raise OSError(f"could not move {source} to {target}")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.streaming import versions
+from tidemark.streaming.versions import BatchTable
 
 CHANGE_COLUMNS = (
     "change_id",
@@ -61,25 +61,19 @@ def latest_versions_aggregate(stream: DataFrame) -> DataFrame:
 
 
 class LatestVersions:
-    """Keep the newest version of every policy as a table versioned per micro-batch.
+    """Keep the newest version of every policy as a table.
 
     The streaming aggregate runs in update mode: each micro-batch emits the
-    policies whose aggregate changed, and they replace their rows in the
-    previous version of the table.
+    policies whose aggregate changed, and only their rows are written.
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
+        self.table = BatchTable(spark, root, ["policy_id"])
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        prev = versions.latest_before(spark, self.root, batch_id)
         rows = batch.select("policy_id", "versions", "latest")
-        if prev is not None:
-            kept = spark.read.parquet(prev).join(rows.select("policy_id"), "policy_id", "left_anti")
-            rows = kept.unionByName(rows)
-        rows.write.mode("overwrite").parquet(versions.version_path(self.root, batch_id))
+        self.table.start(rows.limit(0))
+        self.table.write(rows, batch_id)
 
     def start(self, stream: DataFrame, checkpoint: str) -> StreamingQuery:
         return (
@@ -93,7 +87,6 @@ class LatestVersions:
 
     def current(self) -> DataFrame:
         """One row per policy with a dated version: that version's columns and the count."""
-        table = versions.read_latest(self.spark, self.root)
-        return table.filter(F.col("latest").isNotNull()).select(
+        return self.table.read().filter(F.col("latest").isNotNull()).select(
             *[F.col(f"latest.{c}").alias(c) for c in CHANGE_COLUMNS], "versions"
         )

@@ -3,7 +3,7 @@
 The change feed carries versions of policy rows, delivered at least once and
 partly out of order. Each micro-batch keeps, per policy, its newest version by
 (changed_at, change_id), applies it only if it is newer than the version the
-fact already holds, and writes the new fact as that batch's version. The
+fact already holds, and writes the rows it inserts or updates beside the fact. The
 stream's checkpoint records which files were read, replacing the mark; the
 applied version kept on every fact row makes a repeated delivery, in the same
 or any later micro-batch, a no-op.
@@ -14,23 +14,23 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions.latest import latest_by
 from tidemark.operators import merge
-from tidemark.streaming import versions
+from tidemark.streaming.versions import BatchTable
 
 APPLIED_AT = "source_changed_at"
 APPLIED_ID = "source_change_id"
 
 
 class StreamUpsert:
-    """Upsert the newest version per key from a change stream into a versioned fact.
+    """Upsert the newest version per key from a change stream into a fact.
 
-    `fact_root` holds one folder per micro-batch; `initial` is the fact before
-    the stream starts. `columns` are the fact's payload columns, filled from
+    `fact_root` holds the fact before the stream starts and the rows that every
+    micro-batch changed. `columns` are the fact's payload columns, filled from
     the versions under the same names; `update_cols` are overwritten on a
     newer version, the others are kept for known keys.
     """
@@ -48,6 +48,7 @@ class StreamUpsert:
         self.spark = spark
         self.root = fact_root
         self.key = key
+        self.fact = BatchTable(spark, fact_root, [key])
         self.columns = list(columns)
         self.update_cols = list(update_cols)
         self.order = order
@@ -55,69 +56,54 @@ class StreamUpsert:
         self.applied = 0
 
     def initialize(self, initial: DataFrame) -> None:
-        """Write the starting fact as the version before the first micro-batch."""
-        if versions.versions(self.spark, self.root):
-            return
-        start = initial.withColumns(
-            {
-                APPLIED_AT: F.lit(None).cast("timestamp_ntz"),
-                APPLIED_ID: F.lit(None).cast("bigint"),
-            }
-        )
-        start.write.mode("overwrite").parquet(versions.version_path(self.root, -1))
+        """Write the fact as it is before the first micro-batch, with nothing applied."""
+        applied = {APPLIED_AT: F.lit(None).cast("timestamp_ntz"), APPLIED_ID: F.lit(None).cast("bigint")}
+        self.fact.start(initial.withColumns(applied))
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Merge one micro-batch into the newest earlier version; write version `batch_id`."""
+        """Write the rows that one micro-batch inserts or updates in the fact before it."""
         self.applied += 1
-        spark = batch.sparkSession
-        prev = versions.latest_before(spark, self.root, batch_id)
-        fact = spark.read.parquet(prev)
+        fact = self.fact.read(before=batch_id)
         ts, tie = self.order
-        stamp = batch.agg(F.max(self.arrival)).first()[0]
-        if stamp is None:
-            fact.write.mode("overwrite").parquet(versions.version_path(self.root, batch_id))
-            return
         payload = [self.key, *[c for c in self.columns if c != self.key], ts, tie]
+        arrived = Observation(f"arrived_{batch_id}")
+        batch = batch.observe(arrived, F.max(self.arrival).alias("stamp"))
         latest = latest_by(batch.select(*payload), [self.key], [ts, tie], where=F.col(ts).isNotNull())
-        held = fact.select(self.key, APPLIED_AT, APPLIED_ID).join(
-            latest.select(self.key), self.key, "left_semi"
-        )
-        cand = latest.join(held, self.key, "left")
-        newer = F.col(APPLIED_AT).isNull() & F.col(APPLIED_ID).isNull() | (
-            F.struct(F.col(ts), F.col(tie)) > F.struct(F.col(APPLIED_AT), F.col(APPLIED_ID))
-        )
-        incoming = cand.filter(newer).select(
-            *[F.col(c) for c in self.columns],
-            F.col(ts).alias(APPLIED_AT),
-            F.col(tie).alias(APPLIED_ID),
-        )
-        # Written once, so that the merge reads neither the batch nor the fact again to find it.
+        # Written once, so that the batch is read no second time.
         path = f"{self.root.rstrip('/')}-incoming/batch={batch_id}"
-        incoming.write.mode("overwrite").parquet(path)
-        incoming = spark.read.schema(incoming.schema).parquet(path)
-        merged = merge.upsert(
-            fact,
-            incoming,
-            self.key,
-            [*self.update_cols, APPLIED_AT, APPLIED_ID],
-            stamp,
+        latest = latest.select(*self.columns, F.col(ts).alias(APPLIED_AT), F.col(tie).alias(APPLIED_ID))
+        latest.write.mode("overwrite").parquet(path)
+        stamp = arrived.get["stamp"]
+        if stamp is None:
+            return
+        incoming = batch.sparkSession.read.schema(latest.schema).parquet(path)
+        held = fact.where(F.col(APPLIED_AT).isNotNull()).select(
+            F.col(self.key).alias("_key"), F.struct(APPLIED_AT, APPLIED_ID).alias("_applied")
         )
-        merged.drop(merge.ACTION).write.mode("overwrite").parquet(versions.version_path(self.root, batch_id))
-
-    def start(self, stream: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+        held = held.join(incoming.select(self.key), F.col("_key") == F.col(self.key), "left_semi")
+        applied_before = (F.col("_key") == F.col(self.key)) & (F.col("_applied") >= F.struct(APPLIED_AT, APPLIED_ID))
+        newer = incoming.join(held, applied_before, "left_anti")
+        merged = merge.merged_rows(fact, newer, self.key, [*self.update_cols, APPLIED_AT, APPLIED_ID], stamp)
+        self.fact.write(merged, batch_id)
+
+    def start(self, stream: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
+        """Process what is available now and stop or, with `every`, go on looking for new files."""
         writer = stream.writeStream.foreachBatch(self.apply_batch).option("checkpointLocation", checkpoint)
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-        return writer.start()
+        return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
     def current(self) -> DataFrame:
-        """The newest completed version of the fact."""
-        return versions.read_latest(self.spark, self.root)
+        """The fact after all micro-batches."""
+        return self.fact.read()
+
+    def change_log(self) -> DataFrame:
+        """Every row that a micro-batch inserted or updated, as it was then, with its `merge_action` and batch_id."""
+        return self.fact.changes()
 
 
 def run_available(job: StreamUpsert, stream: DataFrame, checkpoint: str, timeout: dt.timedelta | None = None) -> int:
     """Process every file available now; return the number of micro-batches run."""
     before = job.applied
-    q = job.start(stream, checkpoint, available_now=True)
+    q = job.start(stream, checkpoint)
     q.awaitTermination(None if timeout is None else timeout.total_seconds())
     if q.exception() is not None:
         raise q.exception()
@@ -137,7 +123,7 @@ def stream_upsert(
     """Apply every file available now on `stream` to the fact under `fact_root`.
 
     The fact starts as `initial` on the first call; later calls continue from
-    the checkpoint and the newest fact version. Returns the job, whose
+    the checkpoint and the fact as it then stands. Returns the job, whose
     `current()` is the fact after the run.
     """
     job = StreamUpsert(stream.sparkSession, fact_root, key, columns, update_cols, order=order)

@@ -1,40 +1,78 @@
-"""Versioned outputs of a streaming job: one folder per micro-batch.
+"""A table that a stream keeps up to date: what it was at first, and the rows of every micro-batch.
 
-`foreachBatch` may run a micro-batch again after a failure. Naming each
-output after its batch id makes a replay overwrite the same folder, and
-building batch N only from the newest version before N makes the replay give
-the same result.
+`foreachBatch` may run a micro-batch again after a failure. Its rows are named after its
+batch id, so a replay overwrites them, and they are built only from what came before that
+batch, so a replay gives the same rows. A micro-batch writes no more than it changes.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import LongType, StructField, StructType
 
+from tidemark.operators.merge import newest_rows
 from tidemark.sources.tables import child_dirs
 
-INITIAL = "batch_id=-1"
+BATCH = "batch_id"
+# The folder of the table before the first micro-batch.
+INITIAL = -1
+
+
+class BatchTable:
+    """One row per key, read as the newest of the whole table and the changes after it."""
+
+    def __init__(self, spark: SparkSession, root: str, key: Sequence[str]):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.key = list(key)
+        self._schema: StructType | None = None
 
+    def start(self, rows: DataFrame) -> None:
+        """Begin with `rows`, unless the table has begun already."""
+        if not self._batches("whole"):
+            rows.write.mode("overwrite").parquet(self._path("whole", INITIAL))
 
-def version_path(root: str, batch_id: int) -> str:
-    return f"{root.rstrip('/')}/batch_id={batch_id}"
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """The rows that a micro-batch changed."""
+        rows.write.mode("overwrite").parquet(self._path("changes", batch_id))
 
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table after all micro-batches, or as it was before one of them."""
+        whole = [b for b in self._batches("whole") if before is None or b < before]
+        if not whole:
+            raise FileNotFoundError(f"no table under {self.root}")
+        path = self._path("whole", whole[-1])
+        if self._schema is None:
+            self._schema = self.spark.read.parquet(path).schema
+        rows = self.spark.read.schema(self._schema).parquet(path)
+        later = [b for b in self._batches("changes") if b > whole[-1] and (before is None or b < before)]
+        if not later:
+            return rows
+        schema = StructType([*self._schema.fields, StructField(BATCH, LongType())])
+        paths = [self._path("changes", b) for b in later]
+        changes = self.spark.read.schema(schema).option("basePath", f"{self.root}/changes").parquet(*paths)
+        return newest_rows(rows, changes, self.key, BATCH)
 
-def versions(spark: SparkSession, root: str) -> list[int]:
-    out = []
-    for name in child_dirs(spark, root):
-        if name.startswith("batch_id="):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
+    def changes(self) -> DataFrame:
+        """All rows that micro-batches wrote, with their batch_id."""
+        paths = [self._path("changes", b) for b in self._batches("changes")]
+        return self.spark.read.option("basePath", f"{self.root}/changes").parquet(*paths)
 
+    def compact(self) -> None:
+        """Write the table whole as of the newest micro-batch; to be called between runs of the stream.
 
-def latest_before(spark: SparkSession, root: str, batch_id: int | None = None) -> str | None:
-    """Folder of the newest completed version older than `batch_id` (any, if None)."""
-    found = [v for v in versions(spark, root) if batch_id is None or v < batch_id]
-    return version_path(root, found[-1]) if found else None
+        Earlier rows stay, for a replay of that micro-batch.
+        """
+        later = self._batches("changes")
+        if later and later[-1] not in self._batches("whole"):
+            self.read().write.mode("overwrite").parquet(self._path("whole", later[-1]))
 
+    def _path(self, part: str, batch_id: int) -> str:
+        return f"{self.root}/{part}/{BATCH}={batch_id}"
 
-def read_latest(spark: SparkSession, root: str) -> DataFrame:
-    path = latest_before(spark, root)
-    if path is None:
-        raise FileNotFoundError(f"no completed version under {root}")
-    return spark.read.parquet(path)
+    def _batches(self, part: str) -> list[int]:
+        """Completed folders of one part, oldest first."""
+        names = child_dirs(self.spark, f"{self.root}/{part}")
+        return sorted(int(name.removeprefix(f"{BATCH}=")) for name in names if name.startswith(f"{BATCH}="))
