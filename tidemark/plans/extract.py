@@ -17,12 +17,10 @@ from tidemark.plans.nightly import seed_keys
 from tidemark.plans.policy import (
     AS_OF,
     COVER_BATCH,
-    COVER_TABLE,
     LOADER_USER,
     NIGHTLY_PROCESS,
     OVERLAP,
     POLICY_BATCH,
-    POLICY_TABLE,
     PolicyTables,
     warehouse_from,
 )
