@@ -5,7 +5,7 @@ import pytest
 
 from tidemark.llm.compression_classifier import fit_classifier, letter_shape, sample_labels
 from tidemark.llm.compression_rules import judge_quality
-from tidemark.llm.main_text import extract_main_text, fit_tree, text_blocks
+from tidemark.llm.main_text import default_tree, extract_main_text, fit_tree, main_text, text_blocks
 
 # Made-up prose, decorated junk and repetition for the tests.
 WORDS = "stone river bridge harbour winter market lantern copper letter garden window silver orchard thunder".split()
@@ -35,6 +35,37 @@ def test_main_text_keeps_the_article_only(spark):
     assert extract_main_text(spark.createDataFrame([], "html string")).count() == 0
 
 
+# Made-up page parts for the tests.
+NAV = "<nav><a href='/'>Home</a> <a href='/n'>News</a></nav>"
+LONG = "The ferry runs on every day of the week, except in winter when ice closes the channel for some days."
+NOTE = "Our winter boots are made by hand from the best leather and sent to your door before the first snow."
+
+
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        (f"<p>{LONG}</p>", LONG),
+        (f"<body>{NAV}<p>{LONG}</p><p>{LONG}</p></body>", f"{LONG}\n{LONG}"),
+        (f"<body><form>{NAV}<article><h1>Ice</h1><p>So.</p></article><footer>{NOTE}</footer></form></body>", "Ice\nSo."),
+        (f"<body><form>{NAV}<div><p>{LONG}</p></div><div class='comments'>{NOTE}</div></form></body>", LONG),
+        (f"<body><article><p>So.</p><form><p>{NOTE}</p></form></article></body>", "So."),
+        (f"<div class='article-with-sidebar'><p>{LONG}</p><div class='sidebar'>{NOTE}</div></div>", LONG),
+        (f"<body>{NAV}<div class='ad-free'><p>{LONG}</p></div></body>", LONG),
+        (f"<body>{NAV}<div class='widget-page'><h1>Ice</h1><p>{LONG}</p></div></body>", f"Ice\n{LONG}"),
+        (f"<body>{NAV}<div class='ad'>{NOTE}</div><article></article><footer>{NOTE}</footer></body>", ""),
+        (f"<div><a href='/'>Home</a></div><h1>Ice</h1><p>{LONG}</p><div>Printed in June</div>", f"Ice\n{LONG}"),
+        ("<form>" * 3000 + f"<p>{LONG}</p>", LONG),
+    ],
+)
+def test_misleading_marks_do_not_hide_the_article(page, text):
+    assert main_text(page, default_tree()) == text
+
+
+def test_word_count_and_links_decide_in_unmarked_pages():
+    used = default_tree().feature
+    assert {0, 1} <= set(used[used >= 0])
+
+
 def test_blocks_know_their_links():
     first, second = text_blocks("<p>a <a href=x>b c</a> d</p>e")
     assert (first.text, first.words, first.linked_words, second.text) == ("a b c d", 4, 2, "e")

@@ -1,8 +1,8 @@
 """Main text of web pages: flat text blocks, classified by a small decision tree.
 
 A page is cut into the text blocks between its block-level tags. Each block is described by
-its word count and link density, those of the blocks before and after it, and the kind of
-page section it lies in. A decision tree trained on a small table of labelled page fragments, made up for the purpose,
+its word count and link density, those of the blocks before and after it, whether it is a
+heading, and the kind of page section it lies in. A decision tree trained on a small table of labelled page fragments, made up for the purpose,
 tells the article's blocks from menus, adverts, notices, forms and comments.
 """
 
@@ -42,6 +42,7 @@ INLINE = frozenset(
 SECTIONS = frozenset(
     "article aside body details dialog div dl fieldset figure footer form header main menu nav ol section table ul".split()
 )
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 ASIDE_TAGS = frozenset("aside dialog footer form menu nav".split())
 #: Words in class, id and role values of sections that are not the article, whole or by their beginning.
 ASIDE_WORDS = frozenset("ad ads gdpr menu menus modal legal login pager share shares sharing side social tags".split())
@@ -52,8 +53,14 @@ ASIDE_STEMS = tuple(
 )
 HEAD_STEMS = ("header", "masthead")
 MAIN_WORDS = frozenset("article articlebody content entry main post story".split())
+#: What a name says about something else than its element: "with-sidebar", "no-ads", "ad-free".
+_BESIDE = re.compile(r"(?<![a-zA-Z])(?:with|without|has|had|no)[-_]+[a-zA-Z]+|[a-zA-Z]+[-_]+free(?![a-zA-Z])", re.IGNORECASE)
+#: Least words without links of a block that may be an article's paragraph, where names mark the whole page as something else.
+PROSE_WORDS = 12
+#: Nested asides that are told apart; deeper ones count with the last of these.
+ASIDE_DEPTH = 8
 
-FEATURES = ("words", "link_density", "words_before", "link_density_before", "words_after", "link_density_after", "section")
+FEATURES = ("words", "link_density", "words_before", "link_density_before", "words_after", "link_density_after", "heading", "section")
 
 
 @dataclass
@@ -63,20 +70,55 @@ class Block:
     text: str
     words: int
     linked_words: int
+    heading: bool
     section: int
 
 
-def _section(tag: str, attributes: str, outer: int) -> int:
-    """Kind of section that an element opens inside a section of kind `outer`."""
-    if outer == 0 or tag in ASIDE_TAGS or (tag == "header" and outer != 2):
-        return 0
+@dataclass(frozen=True)
+class Place:
+    """Where text lies: `main` in an article element, `asides` the elements around it that are marked as something else.
+
+    An aside is (number, mark), where `mark` is "form", "tag" or "name": what marked it.
+    """
+
+    main: bool = False
+    asides: tuple[tuple[int, str], ...] = ()
+
+
+def _place(tag: str, attributes: str, outer: Place, number: int) -> Place:
+    """The place inside an element that opens in the place `outer`."""
     values = " ".join(a or b or c for a, b, c in _NAMED.findall(attributes)) if "=" in attributes else ""
-    named = set(_WORD_START.split(values.lower() if values.isupper() else values)) if tag != "body" else set()
-    named = {word.lower() for word in named if word}
-    aside = ASIDE_STEMS if outer == 2 or named & MAIN_WORDS else ASIDE_STEMS + HEAD_STEMS
-    if named & ASIDE_WORDS or any(word.startswith(aside) for word in named):
-        return 0
-    return 2 if tag in ("article", "main") or named & MAIN_WORDS else outer
+    words = _WORD_START.split(_BESIDE.sub(" ", values.lower() if values.isupper() else values)) if values else ()
+    named = {word.lower() for word in words if word} if tag != "body" else set()
+    main = tag in ("article", "main") or bool(named & MAIN_WORDS)
+    stems = ASIDE_STEMS if outer.main or main else ASIDE_STEMS + HEAD_STEMS
+    by_tag = tag in ASIDE_TAGS or (tag == "header" and not outer.main)
+    if by_tag or named & ASIDE_WORDS or any(word.startswith(stems) for word in named):
+        mark = "form" if tag == "form" else "tag" if by_tag else "name"
+        return Place(outer.main, (*outer.asides, (number, mark))[:ASIDE_DEPTH])
+    return Place(outer.main or main, outer.asides)
+
+
+def _sections(places: list[Place], prose: list[int], headed: set[int], frames: set[int]) -> list[int]:
+    """Kind of section of each block, given its place and its words without links.
+
+    The marks of `frames` say nothing about the text in them. `headed` are the asides that hold a
+    main heading or an article element. If neither an article nor a paragraph lies outside all
+    asides, then the form or headed element around most of the prose is a frame as well.
+    """
+    frames = set(frames)
+    while True:
+        around = [next((aside for aside in place.asides if aside[0] not in frames), None) for place in places]
+        sections = [0 if aside else 1 + place.main for aside, place in zip(around, places, strict=True)]
+        if any(kind == 2 or (kind and words >= PROSE_WORDS) for kind, words in zip(sections, prose, strict=True)):
+            return sections
+        held: dict[int, int] = {}
+        for aside, words in zip(around, prose, strict=True):
+            if aside and words >= PROSE_WORDS and (aside[1] == "form" or (aside[1] == "name" and aside[0] in headed)):
+                held[aside[0]] = held.get(aside[0], 0) + words
+        if not held:
+            return sections
+        frames.add(max(held, key=lambda number: (held[number], -number)))
 
 
 def text_blocks(page: str) -> list[Block]:
@@ -84,14 +126,18 @@ def text_blocks(page: str) -> list[Block]:
     blocks: list[Block] = []
     pieces: list[str] = []
     linked: list[str] = []
-    open_sections: list[tuple[str, int]] = []
-    section, in_link = 1, False
+    places: list[Place] = []
+    open_sections: list[tuple[str, Place]] = []
+    headed: set[int] = set()
+    frames: set[int] = set()
+    place, in_link, heading = Place(), False, False
 
     def close() -> None:
         if pieces:
             words = "".join(pieces).split()
             if words:
-                blocks.append(Block(" ".join(words), len(words), len("".join(linked).split()), section))
+                blocks.append(Block(" ".join(words), len(words), len("".join(linked).split()), heading, 1))
+                places.append(place)
             pieces.clear()
             linked.clear()
 
@@ -127,26 +173,34 @@ def text_blocks(page: str) -> list[Block]:
         elif name not in INLINE:
             close()
             in_link = in_link and name not in SECTIONS
+            heading = name in HEADINGS and not tag[1]
+            if name in ("h1", "article", "main") and not tag[1]:
+                headed.update(number for number, _ in place.asides)
+                if name != "h1" and all(mark == "form" for _, mark in place.asides):
+                    frames.update(number for number, _ in place.asides)
             if name in SECTIONS:
                 if not tag[1]:
-                    open_sections.append((name, section))
-                    section = _section(name, tag[3], section)
+                    open_sections.append((name, place))
+                    place = _place(name, tag[3], place, at)
                 elif any(opened == name for opened, _ in open_sections):
                     while open_sections:
-                        opened, section = open_sections.pop()
+                        opened, place = open_sections.pop()
                         if opened == name:
                             break
     read(at, size)
     close()
+    prose = [b.words - b.linked_words for b in blocks]
+    for block, section in zip(blocks, _sections(places, prose, headed, frames), strict=True):
+        block.section = section
     return blocks
 
 
 def features(blocks: list[Block]) -> np.ndarray:
-    """One row of FEATURES per block; beyond the page's ends there are no words and no links."""
+    """One row of FEATURES per block; -1 stands for the unknown beyond the page's ends."""
     own = np.array([(b.words, b.linked_words / b.words) for b in blocks], float).reshape(-1, 2)
-    edge = np.zeros((1, 2))
-    section = np.array([b.section for b in blocks], float)
-    return np.c_[own, np.r_[edge, own[:-1]], np.r_[own[1:], edge], section][: len(blocks)]
+    edge = np.full((1, 2), -1.0)
+    place = np.array([(b.heading, b.section) for b in blocks], float).reshape(-1, 2)
+    return np.c_[own, np.r_[edge, own[:-1]], np.r_[own[1:], edge], place][: len(blocks)]
 
 
 @dataclass(frozen=True)
@@ -206,7 +260,8 @@ def labelled_blocks(table: str) -> tuple[np.ndarray, np.ndarray]:
     """Features and labels of a table of page fragments.
 
     Lines hold page, label and HTML, parted by tabs; the fragments of a page follow each
-    other and together make its HTML. Label 1 marks article text.
+    other and together make its HTML. Label 1 marks article text. Each page also counts without
+    what precedes its article, what follows it, and both, for articles that start or end a page.
     """
     pages: dict[str, list[tuple[int, str]]] = {}
     for line in table.splitlines()[1:]:
@@ -214,12 +269,15 @@ def labelled_blocks(table: str) -> tuple[np.ndarray, np.ndarray]:
         pages.setdefault(page, []).append((int(label), fragment))
     x, y = [], []
     for fragments in pages.values():
-        whole, labels = "", []
+        blocks, labels, whole = [], [], ""
         for label, fragment in fragments:
             whole += fragment
             labels += [label] * (len(text_blocks(whole)) - len(labels))
-        x.append(features(text_blocks(whole)))
-        y += labels
+        blocks = text_blocks(whole)
+        first, last = labels.index(1), len(labels) - labels[::-1].index(1)
+        for start, end in ((0, len(labels)), (first, len(labels)), (0, last), (first, last)):
+            x.append(features(blocks[start:end]))
+            y += labels[start:end]
     return np.concatenate(x), np.array(y, float)
 
 
