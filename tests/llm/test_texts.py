@@ -3,8 +3,8 @@
 import numpy as np
 import pytest
 
-from tidemark.llm.compression_classifier import fit_classifier, letter_shape, sample_labels
-from tidemark.llm.compression_rules import judge_quality
+from tidemark.llm.compression_classifier import _dictionary, fit_classifier, letter_shape, sample_labels
+from tidemark.llm.compression_rules import CompressionLimits, judge_quality
 from tidemark.llm.main_text import default_tree, extract_main_text, fit_tree, main_text, text_blocks
 
 # Made-up prose, decorated junk and repetition for the tests.
@@ -103,6 +103,15 @@ def test_repetition_is_rejected_by_its_compressed_share(spark):
     assert got.compression_ratio < 0.2 and not got.kept
 
 
+def test_every_part_of_a_text_is_judged(spark):
+    line = prose(5, 30)
+    repeated = "\n".join(f"{k} {line} {k * k}" for k in range(25))
+    texts = [prose(7, 700), prose(8, 650) + "\n" + repeated, repeated + "\n" + prose(8, 650)]
+    limits = CompressionLimits(bands=((256, 0.35, 1.0),), chunk_bytes=2048)
+    got = judge_quality(spark.createDataFrame([(t,) for t in texts], "text string"), limits=limits).collect()
+    assert [r.odd_chunks > 0 for r in got] == [False, True, True]
+
+
 def test_classifier_separates_unseen_texts(spark):
     def junk(k):
         return " ".join(f"{w}{'$$$' if i % 2 else '###'}" for i, w in enumerate(prose(k, 120).split()))
@@ -127,5 +136,11 @@ def test_label_sample_is_bounded_and_skips_nulls(spark):
     assert len(got) == 20 == len({r.k for r in got})
 
 
+def test_examples_come_from_all_texts():
+    texts = [bytes([65 + k]) * size for k, size in enumerate((0, 5, 400, 300, 1000))]
+    got = _dictionary(texts, 305)
+    assert [got.count(bytes([65 + k])) for k in range(5)] == [0, 5, 100, 100, 100]
+
+
 def test_letter_shape():
     assert letter_shape("Été AB12-x".encode()) == b"a A0-a"

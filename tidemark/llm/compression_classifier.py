@@ -36,9 +36,16 @@ def letter_shape(data: bytes) -> bytes:
 
 
 def _dictionary(texts: list[bytes], size: int) -> bytes:
-    """Equal shares of all texts; the longest possible share of each when they are few."""
-    share = max(1024, size // max(1, len(texts)))
-    return b"".join(t[:share] for t in texts)[:size]
+    """Equal shares of all texts, each a stretch from anywhere in its text.
+
+    What short texts leave of their shares goes to the longer ones.
+    """
+    shares, left = {}, size
+    for k, at in enumerate(sorted(range(len(texts)), key=lambda i: len(texts[i]))):
+        shares[at] = min(len(texts[at]), left // (len(texts) - k))
+        left -= shares[at]
+    starts = (zlib.crc32(t) % (len(t) - shares[k] + 1) for k, t in enumerate(texts))
+    return b"".join(t[start : start + shares[k]] for k, (t, start) in enumerate(zip(texts, starts, strict=True)))
 
 
 class _Sizes:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -39,9 +40,10 @@ class CompressionLimits:
     """Accepted compressed share of a text, by its size in UTF-8 bytes.
 
     `bands` holds (bytes, lowest share, highest share), read off linearly in the logarithm
-    of the size. The values suit running prose at zstandard level 3. A text also goes when
-    more than `odd_share` of its chunks of `chunk_bytes` lie outside the band of that size,
-    widened by `chunk_slack` because a chunk may be cut anywhere.
+    of the size. The values suit running prose at zstandard level 3. Texts above `chunk_bytes`
+    are also cut into as few equal chunks of at most that size as cover them, and go when more
+    than `odd_share` of the chunks lie outside the band of their size, widened by `chunk_slack`
+    because a chunk may be cut anywhere.
     """
 
     bands: tuple[tuple[int, float, float], ...] = (
@@ -101,11 +103,12 @@ def _judge(text: str, limits: CompressionLimits, compressor: zstandard.ZstdCompr
     ratio = len(compressor.compress(data)) / max(1, len(data))
     low, high = limits.band(len(data))
     odd = 0.0
-    if len(data) >= 2 * limits.chunk_bytes:
-        whole = len(data) // limits.chunk_bytes
-        step = limits.chunk_bytes
-        shares = np.array([len(compressor.compress(data[k * step : (k + 1) * step])) / step for k in range(whole)])
-        chunk_low, chunk_high = limits.band(step)
+    if len(data) > limits.chunk_bytes:
+        n = -(-len(data) // limits.chunk_bytes)
+        edges = [len(data) * k // n for k in range(n + 1)]
+        sizes = np.diff(edges)
+        shares = np.array([len(compressor.compress(data[a:b])) for a, b in pairwise(edges)]) / sizes
+        chunk_low, chunk_high = limits.band(sizes)
         odd = float(((shares < chunk_low - limits.chunk_slack) | (shares > chunk_high + limits.chunk_slack)).mean())
     kept = not failed and bool(low <= ratio <= high) and odd <= limits.odd_share
     return (
