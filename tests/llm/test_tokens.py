@@ -1,6 +1,7 @@
 """Token operators: exact round trips and comparison with the tokenizers used directly."""
 
 import os
+import struct
 import uuid
 
 import numpy as np
@@ -109,10 +110,36 @@ def test_pieces_equal_sentencepiece_and_decode(spark):
         model = file.read()
     docs = spark.createDataFrame([(t, "x") for t in TEXTS], "text string, ids string")
     got = decode_pieces(encode_pieces(docs, model), model).collect()
-    assert all(r.same_ids for r in got)
+    assert all(r.same_ids and r.round_trip for r in got)
+    assert encode_pieces(docs.limit(0), model).count() == 0
     assert [r.decoded for r in got] == [t or "" for t in TEXTS]
 
 
+def message(*fields: tuple[int, bytes | float | int]) -> bytes:
+    """A protobuf message of short fields."""
+
+    def size(n: int) -> bytes:
+        return bytes([n]) if n < 128 else bytes([n & 127 | 128]) + size(n >> 7)
+
+    kinds = {bytes: (2, lambda v: size(len(v)) + v), float: (5, lambda v: struct.pack("<f", v)), int: (0, size)}
+    return b"".join(size(k << 3 | kinds[type(v)][0]) + kinds[type(v)][1](v) for k, v in fields)
+
+
+@pytest.mark.parametrize("byte_fallback", [0, 1])
+@pytest.mark.parametrize("remove_spaces", [0, 1])
+def test_unigram_pieces_equal_sentencepiece(spark, byte_fallback, remove_spaces):
+    # A small model written out by hand; its scores are made up so that no two ways to cut a text are equal.
+    parts = "▁ a b c s < > / x 0 4 1 k u n ab abc ▁a ▁ab bc ca unk ▁▁ cab".split()
+    pieces = [(b"<unk>", 0.0, 2), (b"<s>", 0.0, 3), (b"</s>", 0.0, 3)]
+    pieces += [(b"<0x%02X>" % k, 0.0, 6) for k in range(256) if byte_fallback]
+    pieces += [(part.encode(), -2.0 - (k * 37 % 101) / 17, 1) for k, part in enumerate(parts)]
+    model = b"".join(message((1, message((1, p), (2, score), (3, kind)))) for p, score, kind in pieces)
+    model += message((2, message((3, 1), (35, byte_fallback))), (3, message((1, b"identity"), (3, 1), (4, remove_spaces))))
+    texts = ["", " ", "  ab  ca ", "\tab\n bc \n", "<s> </s> <unk>", "<0x41>ab", "é日 abcab", "cabcab abab", None]
+    got = encode_pieces(spark.createDataFrame([(t,) for t in texts], "text string"), model).collect()
+    assert [t for t, r in zip(texts, got, strict=True) if not r.same_ids] == []
+
+
 @given(st.text(st.sampled_from("<>/turn \\mr\n"), max_size=30))
 def test_chat_marks_are_escaped_reversibly(text):
     template = ChatTemplate()

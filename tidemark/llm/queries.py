@@ -16,7 +16,7 @@ from tidemark.llm.language_model import score_texts
 from tidemark.llm.main_text import extract_main_text
 from tidemark.llm.near_duplicates import near_duplicate_classes
 from tidemark.llm.packing import pack_documents
-from tidemark.llm.sentencepiece_tokens import decode_pieces, encode_pieces
+from tidemark.llm.sentencepiece_tokens import encode_pieces
 from tidemark.llm.subwords import read_pipeline
 from tidemark.llm.token_store import read_token_store, write_token_store
 from tidemark.plans.warehouse import new_workspace
@@ -84,21 +84,11 @@ def packed_documents(spark: SparkSession, tables: str, tokenizers: str | None =
 
 
 def document_pieces(spark: SparkSession, tables: str, tokenizers: str | None = None) -> DataFrame:
-    """SentencePiece ids of every document, checked against the SentencePiece library and decoded again.
-
-    `round_trip` says whether decoding gives the text back.
-    """
+    """SentencePiece ids of every document, checked against the SentencePiece library and decoded again."""
     with open(_tokenizer_file("piece_bpe_32k.model", tokenizers), "rb") as file:
         model = file.read()
-    docs = read_table(spark, tables, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    decoded = decode_pieces(encode_pieces(docs, model), model)
-    return decoded.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        "ids",
-        "same_ids",
-        (F.col("decoded") == F.col("text")).alias("round_trip"),
-    )
+    encoded = encode_pieces(read_table(spark, tables, "documents").select("doc_id", "text"), model)
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", "same_ids", "round_trip")
 
 
 def document_log_probabilities(spark: SparkSession, tables: str, tokenizers: str | None = None) -> DataFrame:

@@ -11,12 +11,14 @@ import os
 import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
+from operator import eq
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import AddedToken, Regex, Tokenizer, decoders, models, normalizers
+from tokenizers import AddedToken, Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
 
 from tidemark.llm.columns import with_fields
 
@@ -24,6 +26,10 @@ SPACE = "▁"
 UNIGRAM, BPE = 1, 2
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, BYTE = 1, 2, 3, 4, 6
 
+#: Characters encoded at a time. An encoding takes some hundred bytes a character until its ids are read.
+PORTION = 1 << 18
+RESULTS = ["ids", "same_ids", "round_trip"]
+
 
 def _fields(data: bytes) -> Iterator[tuple[int, int | bytes]]:
     """Field numbers and raw values of a protobuf message."""
@@ -96,7 +102,9 @@ class SentencePieceModel:
         """The same encoding as a tokenizers pipeline."""
         unknown = next((k for k, p in enumerate(self.pieces) if p[2] == UNKNOWN), 0)
         if self.kind == UNIGRAM:
-            scored = [(piece, score) for piece, score, _ in self.pieces]
+            # No normalised text holds a space, so a piece named with one is never found in a text.
+            hidden = (UNKNOWN, CONTROL)
+            scored = [(f" {piece}" if kind in hidden else piece, score) for piece, score, kind in self.pieces]
             model = models.Unigram(scored, unk_id=unknown, byte_fallback=self.byte_fallback)
         elif self.kind == BPE:
             model = models.BPE(
@@ -111,9 +119,12 @@ class SentencePieceModel:
         built = Tokenizer(model)
         steps = [normalizers.Precompiled(self.charsmap)] if self.charsmap else []
         if self.remove_extra_spaces:
-            steps += [normalizers.Strip(), normalizers.Replace(Regex(" {2,}"), " ")]
+            steps += [normalizers.Replace(Regex(r"\A +| +\z"), ""), normalizers.Replace(Regex(" {2,}"), " ")]
         steps += [normalizers.Prepend(SPACE)] if self.add_prefix else []
         built.normalizer = normalizers.Sequence([*steps, normalizers.Replace(" ", SPACE)])
+        if self.kind == UNIGRAM and self.byte_fallback:
+            # The name of a byte piece, written in a text, is ordinary text.
+            built.pre_tokenizer = pre_tokenizers.Split(Regex("<(?=0x[0-9A-F]{2}>)"), "isolated")
         strip = [decoders.Strip(" ", 1, 0)] if self.add_prefix else []
         built.decoder = decoders.Sequence([decoders.Replace(SPACE, " "), decoders.ByteFallback(), decoders.Fuse(), *strip])
         own = [p for p, _, kind in self.pieces if kind == USER_DEFINED]
@@ -127,34 +138,55 @@ def _threads(count: int) -> None:
     os.environ["RAYON_NUM_THREADS"] = str(count)
 
 
+def _portions(texts: list[str]) -> Iterator[list[str]]:
+    """The texts in order, in lists of about PORTION characters; a longer text stands alone."""
+    held, size = [], 0
+    for text in texts:
+        if held and size + len(text) > PORTION:
+            yield held
+            held, size = [], 0
+        held.append(text)
+        size += len(text)
+    if held:
+        yield held
+
+
 def encode_pieces(docs: DataFrame, model: bytes, text: str = "text", threads: int = 2) -> DataFrame:
-    """Each document with `ids`, its piece ids, and `same_ids`, whether SentencePiece gives the same.
+    """Each document with its piece ids, checked in the same pass.
+
+    * `ids`: the piece ids, without begin or end marks.
+    * `same_ids`: whether SentencePiece gives the same ids.
+    * `round_trip`: whether decoding the ids gives the text back.
 
     `model` is the content of a SentencePiece model file, unigram or BPE. Whole texts are
-    encoded, several at a time on `threads` threads, without begin or end marks. Both
-    encoders see every text, so `same_ids` proves the rebuilt pipeline on the data at hand.
-    A null text counts as empty and has no ids. Columns named ids or same_ids are replaced.
+    encoded, several at a time on `threads` threads. Both encoders see every text, so
+    `same_ids` proves the rebuilt pipeline on the data at hand. It is false where a unigram
+    model has two equally likely ways to cut a text and SentencePiece, which adds up scores
+    in single precision, takes the other one. A null text counts as empty and has no ids.
+    Columns named like a result column are replaced.
     """
     pipeline = SentencePieceModel.parse(model).tokenizer().to_str()
 
-    @F.pandas_udf("ids array<int>, same_ids boolean")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("struct<ids: array<int>, same_ids: boolean, round_trip: boolean>")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         import sentencepiece
 
         _threads(threads)
         tokenizer = Tokenizer.from_str(pipeline)
         original = sentencepiece.SentencePieceProcessor(model_proto=model)
         for batch in batches:
-            texts = [t or "" for t in batch]
-            ids, same = [], []
-            for k in range(0, len(texts), 256):
-                found = tokenizer.encode_batch_fast(texts[k : k + 256], add_special_tokens=False)
-                for own, other in zip(found, original.encode(texts[k : k + 256], num_threads=threads), strict=True):
-                    same.append(own.ids == other)
-                    ids.append(np.array(own.ids, np.int32))
-            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "same_ids": pd.Series(same, dtype=bool)})
-
-    return with_fields(docs, encode.asNondeterministic()(F.col(text)), ["ids", "same_ids"])
+            values, ends, same, whole = [np.zeros(0, np.int32)], [0], [], []
+            for texts in _portions([t or "" for t in batch.to_pylist()]):
+                found = [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+                same += map(eq, found, original.encode(texts, num_threads=threads))
+                whole += map(eq, texts, tokenizer.decode_batch(found, skip_special_tokens=False))
+                for ids in found:
+                    values.append(np.array(ids, np.int32))
+                    ends.append(ends[-1] + len(ids))
+            ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(values)))
+            yield pa.StructArray.from_arrays([ids, pa.array(same, pa.bool_()), pa.array(whole, pa.bool_())], RESULTS)
+
+    return with_fields(docs, encode.asNondeterministic()(F.col(text)), RESULTS)
 
 
 def decode_pieces(encoded: DataFrame, model: bytes, ids: str = "ids", threads: int = 2) -> DataFrame:
