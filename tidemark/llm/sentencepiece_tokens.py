@@ -132,6 +132,17 @@ class SentencePieceModel:
         return built
 
 
+    def piece_bytes(self) -> list[bytes]:
+        """What each id adds to a decoded text, as UTF-8."""
+
+        def written(piece: str, kind: int) -> bytes:
+            if kind == BYTE:
+                return bytes([int(piece[3:5], 16)])
+            return {UNKNOWN: " ⁇ ", CONTROL: ""}.get(kind, piece.replace(SPACE, " ")).encode()
+
+        return [written(piece, kind) for piece, _, kind in self.pieces]
+
+
 def _threads(count: int) -> None:
     """Let the tokenizers library use `count` threads in this process."""
     os.environ["TOKENIZERS_PARALLELISM"] = str(count > 1).lower()
@@ -165,7 +176,8 @@ def encode_pieces(docs: DataFrame, model: bytes, text: str = "text", threads: in
     in single precision, takes the other one. A null text counts as empty and has no ids.
     Columns named like a result column are replaced.
     """
-    pipeline = SentencePieceModel.parse(model).tokenizer().to_str()
+    parsed = SentencePieceModel.parse(model)
+    pipeline, pieces, prefix = parsed.tokenizer().to_str(), parsed.piece_bytes(), b" " * parsed.add_prefix
 
     @F.arrow_udf("struct<ids: array<int>, same_ids: boolean, round_trip: boolean>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -179,8 +191,9 @@ def encode_pieces(docs: DataFrame, model: bytes, text: str = "text", threads: in
             for texts in _portions([t or "" for t in batch.to_pylist()]):
                 found = [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
                 same += map(eq, found, original.encode(texts, num_threads=threads))
-                whole += map(eq, texts, tokenizer.decode_batch(found, skip_special_tokens=False))
-                for ids in found:
+                for text, ids in zip(texts, found, strict=True):
+                    written = b"".join(map(pieces.__getitem__, ids))
+                    whole.append(written.removeprefix(prefix) == text.encode("utf-8", "surrogatepass"))
                     values.append(np.array(ids, np.int32))
                     ends.append(ends[-1] + len(ids))
             ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(values)))
