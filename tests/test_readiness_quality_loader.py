@@ -119,7 +119,7 @@ def test_loader_failure_is_logged_and_others_continue(spark, tmp_path):
     from pyspark.sql import functions as F
 
     def broken():
-        raise RuntimeError("source unavailable")
+        raise RuntimeError("source unavailable " * 400)
 
     loads = [
         loader.TableLoad("TARGET_CUSTOMERS", lambda: good, {"customer_id": F.col("id")}, str(tmp_path / "c")),
@@ -137,6 +137,7 @@ def test_loader_failure_is_logged_and_others_continue(spark, tmp_path):
         ("N/A", "INFO"),
     ]
     assert str(rows[0]["run_id"]) == "20260416010000000000"
+    assert rows[2]["error_message"] == "RuntimeError: " + "source unavailable " * 400
     unknown = sorted(loader.load_tables(spark, loads, log, now, only="nope").collect(), key=lambda r: r["seq"])
     assert [(r["seq"], r["target_table"], r["status"], r["rows_affected"]) for r in unknown] == [
         (6, "N/A", "INFO", None),

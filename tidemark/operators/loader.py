@@ -116,12 +116,12 @@ def load_tables(
                 try:
                     n = append_load(ld)
                 except Exception as exc:
-                    entry(ld.target, FAILURE, message=f"{type(exc).__name__}: {exc}"[:4000])
+                    entry(ld.target, FAILURE, message=f"{type(exc).__name__}: {exc}")
                 else:
                     entry(ld.target, SUCCESS, rows=n)
             entry(NOT_APPLICABLE, INFO, message=MESSAGE_FINISHED)
     except Exception as exc:
-        entry(FATAL, FAILURE, message=(MESSAGE_UNEXPECTED + f"{type(exc).__name__}: {exc}")[:4000])
+        entry(FATAL, FAILURE, message=f"{MESSAGE_UNEXPECTED}{type(exc).__name__}: {exc}")
         raise
     return log.read().filter(
         (F.col("run_id") == F.lit(run_id)) & (F.col("seq") >= first) & (F.col("seq") < seq)
