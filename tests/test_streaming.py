@@ -5,6 +5,7 @@ import decimal
 
 from tidemark.streaming.changes import CHANGE_COLUMNS, LatestVersions, start_dedup
 from tidemark.streaming.upsert import APPLIED_ID, StreamUpsert, run_available
+from tidemark.streaming.versions import BatchTable
 
 T = dt.datetime
 D = decimal.Decimal
@@ -86,3 +87,23 @@ def test_replayed_batch_and_compaction_change_no_row(spark, tmp_path):
     job.fact.compact()
     job.apply_batch(spark.createDataFrame(FILES[2], SCHEMA), 2)  # as after a failure before the checkpoint was written
     assert sorted(job.current().collect()) == now and sorted(job.change_log().collect()) == log
+
+
+def test_no_micro_batch_is_broadcast(spark, tmp_path, monkeypatch):
+    # A broadcast goes through the driver, and a stream makes one after the other.
+    plans = []
+
+    def write(table, rows, batch_id):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        original(table, rows, batch_id)
+
+    original = BatchTable.write
+    monkeypatch.setattr(BatchTable, "write", write)
+    fact = spark.createDataFrame([(1, D("1.00"), T(2024, 1, 1), 1, "OLD", "ACTIVE", T(2024, 1, 1), None)], FACT)
+    columns = ["policy_id", "premium", "contract_date", "agent_id", "product_code", "status"]
+    job = StreamUpsert(spark, f"{tmp_path}/fact", "policy_id", columns, ["premium", "status", "agent_id"])
+    job.initialize(fact)
+    for n, rows in enumerate(FILES):
+        job.apply_batch(spark.createDataFrame(rows, SCHEMA), n)
+    plans.append(job.current()._jdf.queryExecution().executedPlan().toString())
+    assert len(plans) == 4 and not [p for p in plans if "Broadcast" in p]

@@ -63,26 +63,30 @@ class StreamUpsert:
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Write the rows that one micro-batch inserts or updates in the fact before it."""
         self.applied += 1
-        fact = self.fact.read(before=batch_id)
         ts, tie = self.order
         payload = [self.key, *[c for c in self.columns if c != self.key], ts, tie]
         arrived = Observation(f"arrived_{batch_id}")
         batch = batch.observe(arrived, F.max(self.arrival).alias("stamp"))
         latest = latest_by(batch.select(*payload), [self.key], [ts, tie], where=F.col(ts).isNotNull())
         # Written once, so that the batch is read no second time.
-        path = f"{self.root.rstrip('/')}-incoming/batch={batch_id}"
+        written = self.root.rstrip("/")
+        path = f"{written}-incoming/batch={batch_id}"
         latest = latest.select(*self.columns, F.col(ts).alias(APPLIED_AT), F.col(tie).alias(APPLIED_ID))
         latest.write.mode("overwrite").parquet(path)
         stamp = arrived.get["stamp"]
         if stamp is None:
             return
-        incoming = batch.sparkSession.read.schema(latest.schema).parquet(path)
+        # Merge joins, because a broadcast would send the keys of every micro-batch through the driver.
+        incoming = batch.sparkSession.read.schema(latest.schema).parquet(path).hint("merge")
+        fact = self.fact.read(before=batch_id, only=incoming.select(self.key))
+        # The fact's rows with these keys are written too, so that the whole fact is read once.
+        fact.write.mode("overwrite").parquet(f"{written}-matched/batch={batch_id}")
+        fact = batch.sparkSession.read.schema(fact.schema).parquet(f"{written}-matched/batch={batch_id}")
         held = fact.where(F.col(APPLIED_AT).isNotNull()).select(
             F.col(self.key).alias("_key"), F.struct(APPLIED_AT, APPLIED_ID).alias("_applied")
         )
-        held = held.join(incoming.select(self.key), F.col("_key") == F.col(self.key), "left_semi")
         applied_before = (F.col("_key") == F.col(self.key)) & (F.col("_applied") >= F.struct(APPLIED_AT, APPLIED_ID))
-        newer = incoming.join(held, applied_before, "left_anti")
+        newer = incoming.join(held, applied_before, "left_anti").hint("merge")
         merged = merge.merged_rows(fact, newer, self.key, [*self.update_cols, APPLIED_AT, APPLIED_ID], stamp)
         self.fact.write(merged, batch_id)
 

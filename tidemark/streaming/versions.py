@@ -38,22 +38,29 @@ class BatchTable:
         """The rows that a micro-batch changed."""
         rows.write.mode("overwrite").parquet(self._path("changes", batch_id))
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table after all micro-batches, or as it was before one of them."""
+    def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
+        """The table after all micro-batches, or as it was before one of them.
+
+        With `only`, a frame of keys, just the rows with these keys.
+        """
+
+        def chosen(rows: DataFrame) -> DataFrame:
+            return rows if only is None else rows.join(only.hint("merge"), self.key, "left_semi")
+
         whole = [b for b in self._batches("whole") if before is None or b < before]
         if not whole:
             raise FileNotFoundError(f"no table under {self.root}")
         path = self._path("whole", whole[-1])
         if self._schema is None:
             self._schema = self.spark.read.parquet(path).schema
-        rows = self.spark.read.schema(self._schema).parquet(path)
+        rows = chosen(self.spark.read.schema(self._schema).parquet(path))
         later = [b for b in self._batches("changes") if b > whole[-1] and (before is None or b < before)]
         if not later:
             return rows
         schema = StructType([*self._schema.fields, StructField(BATCH, LongType())])
         paths = [self._path("changes", b) for b in later]
         changes = self.spark.read.schema(schema).option("basePath", f"{self.root}/changes").parquet(*paths)
-        return newest_rows(rows, changes, self.key, BATCH)
+        return newest_rows(rows, chosen(changes).hint("merge"), self.key, BATCH)
 
     def changes(self) -> DataFrame:
         """All rows that micro-batches wrote, with their batch_id."""
