@@ -6,6 +6,7 @@ import zlib
 import numpy as np
 import pytest
 
+from tidemark.llm import language_model
 from tidemark.llm.attention_model import windows
 from tidemark.llm.components import component_ids
 from tidemark.llm.embedding_links import embedding_links
@@ -124,6 +125,20 @@ def test_language_model_base_and_gain(spark):
     assert sum(r.score for r in unseen) > sum(r.base_score for r in unseen)
 
 
+def test_language_model_learns_from_every_training_document(spark, monkeypatch):
+    pipeline = read_pipeline(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    learned = []
+
+    def mean_weights(rows, like):
+        learned.extend(rows.collect())
+        return like
+
+    monkeypatch.setattr(language_model, "_mean_weights", mean_weights)
+    rows = [(k, "one two") for k in range(60)]  # made-up texts of two ids and an end
+    score_texts(spark.createDataFrame(rows, "doc_id bigint, text string"), pipeline, 50256, block_bytes=200)
+    assert sum(r.n for r in learned) == 3 * sum(zlib.crc32(str(k).encode()) % 10 != 0 for k, _ in rows)
+
+
 def test_language_model_without_training_documents(spark):
     pipeline = read_pipeline(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     held_out = next(k for k in range(100) if zlib.crc32(str(k).encode()) % 10 == 0)

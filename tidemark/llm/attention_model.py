@@ -119,8 +119,8 @@ def _gradients(w: Weights, seen: np.ndarray, following: np.ndarray, scored: np.n
     d_x = d_h + d_q @ w["query"].T + d_k @ w["key"].T + d_v @ w["value"].T
     g |= {name: flat(x).T @ flat(d) for name, d in (("query", d_q), ("key", d_k), ("value", d_v))}
     g["place"] = d_x.sum(0)
-    g["embed"] = np.zeros_like(w["embed"])
-    np.add.at(g["embed"], seen.ravel(), flat(d_x))
+    at, classes = seen.ravel(), len(w["embed"])
+    g["embed"] = np.stack([np.bincount(at, d, classes) for d in flat(d_x).T], 1).astype("f4")
     return g
 
 

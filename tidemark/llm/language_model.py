@@ -2,8 +2,8 @@
 
 Two sources are mixed word by word: the counts of all words in all training documents, and a
 small self-attention model over subword ids, which knows the words' spelling and takes the
-preceding text into account. The attention model starts from a sample and is then trained on by
-every block of the corpus; the blocks' weights are averaged.
+preceding text into account. Every training document of the corpus trains the attention model:
+each block trains on from the same weights, and the blocks' weights are averaged.
 
 Documents are dealt into blocks by a hash. A block counts its own distinct words, the counts are
 added up over all blocks, and each block gets back those of its words only. No table of all
@@ -12,11 +12,12 @@ words is ever held in one place.
 
 from __future__ import annotations
 
-import zlib
 from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -44,7 +45,8 @@ _FOLD = bytes.maketrans(bytes(range(65, 91)) + b"\t\n\r\x0b\x0c", bytes(range(97
 ATTENTION_SHARE = 0.35
 PRIOR = 20.0
 
-COUNTED = "block bigint, word bigint, n bigint, ids binary, weights binary"
+COUNTED = "block bigint, word bigint, n bigint, ids binary"
+LEARNED = "block bigint, n bigint, ids binary, weights binary"
 SCORED = (
     "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint,"
     " base_score double, score double"
@@ -68,6 +70,40 @@ def _sequences(encoded: list[bytes], end_id: int) -> tuple[np.ndarray, np.ndarra
     return ids, np.array([len(e) // 4 + 1 for e in encoded], np.int64)
 
 
+class BlockWords:
+    """Training count and ids of the words of one block."""
+
+    def __init__(self, counted: pa.Table) -> None:
+        self.row = {word: k for k, word in enumerate(counted["word"].to_pylist())}
+        self.count, self.ids = counted["c"].to_numpy(), counted["ids"].combine_chunks()
+        self.known: dict[str, tuple[float, bytes]] = {}
+
+    def of(self, texts: list[list[str]]) -> dict[str, tuple[float, bytes]]:
+        """A dictionary that holds the count and ids of all words of these split texts."""
+        for word in set().union(*texts).difference(self.known):
+            k = self.row[_hash(word)]
+            self.known[word] = float(self.count[k]), self.ids[k].as_py()
+        return self.known
+
+
+def _id_counts(totals: DataFrame, size: int) -> np.ndarray:
+    """How often each id occurs in all training documents, from one row per word with its count `c` and `ids`."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = np.zeros(size)
+        for batch in batches:
+            of_word = batch["ids"].to_pylist()
+            ids = np.frombuffer(b"".join(of_word), "<u4")
+            found += np.bincount(ids, np.repeat(batch["c"].to_numpy(), [len(i) // 4 for i in of_word]), size)
+        at = np.flatnonzero(found)
+        yield pa.RecordBatch.from_arrays([pa.array(at, pa.int64()), pa.array(found[at].astype(np.int64))], ["id", "n"])
+
+    counts = np.zeros(size, np.int64)
+    for row in totals.select("c", "ids").mapInArrow(count, "id bigint, n bigint").groupBy("id").agg(F.sum("n")).collect():
+        counts[row[0]] = row[1]
+    return counts
+
+
 def _sparse(counts: np.ndarray) -> bytes:
     """Places and values of the counts above 0."""
     at = np.flatnonzero(counts)
@@ -129,7 +165,6 @@ def score_texts(
     held_out_fold: int = 0,
     folds: int = 10,
     first_docs: int = 500,
-    refine_every: int = 40,
     block_bytes: int = 1 << 23,
 ) -> DataFrame:
     """Each document's log10 probability: one row per document.
@@ -143,10 +178,10 @@ def score_texts(
     from the counts of all training documents. As in the base, all unknown words share one
     smoothed count.
 
-    All texts are counted and scored whole. The attention model is first trained on about
-    `first_docs` documents, then in every block on one training document in `refine_every`, so
-    what it learns from grows with the corpus. `pipeline` is the content of a tokenizers JSON
-    file, and `end_id` an id of it that stands for the end.
+    All texts are counted, learned from and scored whole. The classes come from the counts of all
+    training documents. About `first_docs` documents give the attention model the weights it
+    starts from; every block then trains it on all of its training documents. `pipeline` is the
+    content of a tokenizers JSON file, and `end_id` an id of it that stands for the end.
 
     A null text counts as empty and has one token, its end. Documents without a doc_id are learned
     from. Repeated rows are documents of their own. Without training documents `train_tokens` is
@@ -160,60 +195,64 @@ def score_texts(
     dealt = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)))
 
     classes_total = SINGLE + SHARED
-    every = max(1, size[1] // first_docs)
-    chosen = rows.where((F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0) & ~F.col("held_out")).select("text")
     encoder = WordEncoder(pipeline)
     vocabulary = max(encoder.tokenizer.get_vocab_size(), end_id + 1)
-    encoded = encoder.encode([" " + " ".join(words_of(r[0])) for r in chosen.limit(2 * first_docs).collect()])
-    ids, lengths = _sequences(encoded, end_id)
-    classes = id_classes(np.bincount(ids, minlength=vocabulary), SINGLE, SHARED)
-    first = train(new_weights(classes_total, WINDOW, WIDTH), classes[ids], lengths, CONTEXT, rounds=4, rate=8e-3)
 
-    def learn(key: tuple, table: pa.Table) -> pa.Table:
-        """Count and ids of a block's words; in one more row, counts of id pairs and the weights after more training."""
+    def count(key: tuple, table: pa.Table) -> pa.Table:
+        """Training count and ids of a block's words."""
         encoder = WordEncoder(pipeline, most_words=1 << 40)
         counts: Counter[str] = Counter()
-        pairs = np.zeros(classes_total * vocabulary, np.int64)
-        some: list[bytes] = []
         for start in range(0, table.num_rows, 500):
             part = table.slice(start, 500)
             words = [words_of(t.as_py()) for t in part["text"]]
-            known = encoder.after_space(words)
-            held = part["held_out"].to_pylist()
-            for split, out in zip(words, held, strict=True):
-                if out:
-                    counts.update(dict.fromkeys(split, 0))
-                else:
-                    counts.update(split)
-            encoded = [b"".join([known[w] for w in split]) for split, out in zip(words, held, strict=True) if not out]
-            ids, _ = _sequences(encoded, end_id)
-            if len(ids):
-                at, n = np.unique(classes[ids[:-1]].astype(np.int64) * vocabulary + ids[1:], return_counts=True)
-                pairs[at] += n
-            some += [e for e in encoded if zlib.crc32(e) % refine_every == 0]
-        refined, trained = b"", 0
-        if some:
-            seen, lengths = _sequences(some, end_id)
-            refined, trained = _pack(train(first, classes[seen], lengths, CONTEXT, rate=1e-3)), int(lengths.sum())
-        n = len(counts)
+            encoder.after_space(words)
+            for split, out in zip(words, part["held_out"].to_pylist(), strict=True):
+                counts.update(dict.fromkeys(split, 0) if out else split)
         return pa.table(
             {
-                "block": pa.array([key[0].as_py()] * (n + 1), pa.int64()),
-                "word": pa.array([*map(_hash, counts), None], pa.int64()),
-                "n": pa.array([*counts.values(), trained], pa.int64()),
-                "ids": pa.array([*(encoder.known[w] for w in counts), _sparse(pairs)], pa.binary()),
-                "weights": pa.array([None] * n + [refined], pa.binary()),
+                "block": pa.array([key[0].as_py()] * len(counts), pa.int64()),
+                "word": pa.array(map(_hash, counts), pa.int64()),
+                "n": pa.array(counts.values(), pa.int64()),
+                "ids": pa.array([encoder.known[w] for w in counts], pa.binary()),
             }
         )
 
-    learned = saved(dealt.groupBy("block").applyInArrow(learn, COUNTED), "counts")
-    per_block = learned.where("word is not null").select("block", "word", "n", "ids")
+    per_block = saved(dealt.groupBy("block").applyInArrow(count, COUNTED), "counts")
     in_all = F.sum("n").over(Window.partitionBy("word"))  # a word has one row per block at most
     first_row = F.row_number().over(Window.partitionBy("word").orderBy("block")) == 1
     totals = saved(per_block.select("*", in_all.alias("c"), first_row.alias("first_row")), "totals")
     sums = totals.agg(F.sum("n"), F.count_if(F.col("first_row") & (F.col("c") > 0))).first()
     n_all, distinct = (sums[0] or 0) + train_docs, sums[1] + (train_docs > 0)
-    extra = learned.where("word is null")
+    counted = totals.select("block", "word", "c", "ids").groupBy("block")
+
+    of_id = _id_counts(totals.where("first_row"), vocabulary)
+    of_id[end_id] += 2 * train_docs  # each text lies between two end marks
+    classes = id_classes(of_id, SINGLE, SHARED)
+    every = max(1, size[1] // first_docs)
+    chosen = rows.where((F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0) & ~F.col("held_out")).select("text")
+    encoded = encoder.encode([" " + " ".join(words_of(r[0])) for r in chosen.limit(2 * first_docs).collect()])
+    ids, lengths = _sequences(encoded, end_id)
+    first = train(new_weights(classes_total, WINDOW, WIDTH), classes[ids], lengths, CONTEXT, rounds=4, rate=8e-3)
+
+    def learn(key: tuple, texts: pa.Table, counts: pa.Table) -> pa.Table:
+        """Counts of a block's id pairs, and the weights after training on all its training documents."""
+        block = BlockWords(counts)
+        pairs = np.zeros(classes_total * vocabulary, np.int64)
+        texts = texts.filter(pc.invert(texts["held_out"]))
+        seen, lengths = [np.empty(0, np.uint8)], [np.empty(0, np.int64)]
+        for start in range(0, texts.num_rows, 500):
+            words = [words_of(t.as_py()) for t in texts["text"].slice(start, 500)]
+            known = block.of(words)
+            ids, n = _sequences([b"".join([known[w][1] for w in split]) for split in words], end_id)
+            at, found = np.unique(classes[ids[:-1]].astype(np.int64) * vocabulary + ids[1:], return_counts=True)
+            pairs[at] += found
+            seen.append(classes[ids].astype(np.uint8))
+            lengths.append(n)
+        each = np.concatenate(lengths)
+        trained = _pack(train(first, np.concatenate(seen), each, CONTEXT, rate=1e-3)) if len(each) else b""
+        return pa.table({"block": [key[0].as_py()], "n": [int(each.sum())], "ids": [_sparse(pairs)], "weights": [trained]})
+
+    extra = saved(dealt.groupBy("block").cogroup(counted).applyInArrow(learn, LEARNED), "weights")
     weights = _mean_weights(extra.where("n > 0").select("block", "n", "weights"), first)
 
     def add(key: tuple, table: pa.Table) -> pa.Table:
@@ -226,16 +265,12 @@ def score_texts(
     divisor = n_all + SMOOTHING * (distinct + 1)
 
     def score(key: tuple, texts: pa.Table, counts: pa.Table) -> pa.Table:
-        row = {word: k for k, word in enumerate(counts["word"].to_pylist())}
-        count, ids_at = counts["c"].to_numpy(), counts["ids"].combine_chunks()
-        of_word: dict[str, tuple[float, bytes]] = {}
+        block = BlockWords(counts)
         found: list[tuple] = []
         for start in range(0, texts.num_rows, 500):
             part = texts.slice(start, 500)
             words = [words_of(t.as_py()) for t in part["text"]]
-            for word in {w for split in words for w in split if w not in of_word}:
-                k = row[_hash(word)]
-                of_word[word] = float(count[k]), ids_at[k].as_py()
+            of_word = block.of(words)
             ids, lengths = _sequences([b"".join([of_word[w][1] for w in split]) for split in words], end_id)
             seen = classes[ids]
             by_id = np.zeros(len(ids))
@@ -257,5 +292,4 @@ def score_texts(
         columns = dict(zip(names, map(list, zip(*found, strict=True)), strict=True)) if found else {n: [] for n in names}
         return pa.table({"doc_id": texts["doc_id"], "held_out": texts["held_out"]} | columns)
 
-    counted = totals.select("block", "word", "c", "ids").groupBy("block")
     return dealt.groupBy("block").cogroup(counted).applyInArrow(score, SCORED)
