@@ -29,8 +29,11 @@ class WordEncoder:
         self.known: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("I", e.ids).tobytes() for e in found]
+        found: list[bytes] = []
+        for k in range(0, len(texts), 2000):  # the library's results take far more memory than their ids
+            part = self.tokenizer.encode_batch_fast(texts[k : k + 2000], add_special_tokens=False)
+            found += [array("I", e.ids).tobytes() for e in part]
+        return found
 
     def after_space(self, texts: Iterable[list[str]]) -> dict[str, bytes]:
         """A dictionary that holds the ids of all words of these split texts, each as it is encoded after a space."""
