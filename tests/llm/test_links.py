@@ -1,13 +1,14 @@
 """Near duplicates, linked embeddings, components and the language model against brute force."""
 
 import os
+import tracemalloc
 import zlib
 
 import numpy as np
 import pytest
 
 from tidemark.llm import language_model
-from tidemark.llm.attention_model import windows
+from tidemark.llm.attention_model import batches, windows
 from tidemark.llm.components import component_ids
 from tidemark.llm.embedding_links import embedding_links
 from tidemark.llm.language_model import score_texts
@@ -103,6 +104,16 @@ def test_windows_score_every_position_once():
     assert sorted(at[scored]) == list(range(lengths.sum()))
 
 
+def test_batches_need_little_memory_for_many_sequences():
+    lengths = np.full(20_000, 63)
+    classes = np.zeros(64 * len(lengths), np.uint8)
+    tracemalloc.start()
+    places = sum(len(at) for *_, at in batches(classes, lengths, 64, 8, 512))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert places == lengths.sum() and peak < 8 * len(classes)
+
+
 def test_language_model_base_and_gain(spark):
     draw = np.random.default_rng(3)
     sets = [[f"{c}{x}" for x in "abcdefghij"] for c in ("on", "ra")]  # two made-up languages

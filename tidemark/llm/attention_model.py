@@ -131,11 +131,15 @@ def batches(
 
     `lengths` count the classes that follow another one in their sequence.
     """
-    at, scored = windows(lengths, window, context)
-    at += np.searchsorted(np.cumsum(lengths), at, side="right")  # each sequence holds one class more than it has to predict
-    for k in range(0, len(at), size):
-        seen = at[k : k + size]
-        yield classes[seen], classes[seen + 1], scored[k : k + size], seen[scored[k : k + size]]
+    begin = 0
+    for first in range(0, len(lengths), 500):  # places take eight times the memory of the classes
+        part = lengths[first : first + 500]
+        at, scored = windows(part, window, context)
+        at += begin + np.searchsorted(np.cumsum(part), at, side="right")  # a sequence holds one class more than it has to predict
+        begin += int(part.sum()) + len(part)
+        for k in range(0, len(at), size):
+            seen = at[k : k + size]
+            yield classes[seen], classes[seen + 1], scored[k : k + size], seen[scored[k : k + size]]
 
 
 def train(
@@ -143,10 +147,10 @@ def train(
 ) -> Weights:
     """Weights after `rounds` passes of Adam over the sequences, the step falling to a tenth."""
     window = len(w["place"])
-    given = list(batches(classes, lengths, window, 0, 1 << 40))
+    given = [part[:3] for part in batches(classes, lengths, window, 0, 1 << 40)]
     if not given:
         return w
-    seen, following, scored, _ = given[0]
+    seen, following, scored = (np.concatenate(parts) for parts in zip(*given, strict=True))
     w = {k: v.copy() for k, v in w.items()}
     mean = {k: np.zeros_like(v) for k, v in w.items()}
     spread = {k: np.zeros_like(v) for k, v in w.items()}

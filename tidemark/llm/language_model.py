@@ -12,7 +12,6 @@ words is ever held in one place.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,7 +31,7 @@ from tidemark.llm.attention_model import (
 )
 from tidemark.llm.columns import crc32_mod
 from tidemark.llm.scratch import saved
-from tidemark.llm.subwords import WordEncoder
+from tidemark.llm.subwords import WordEncoder, WordIds, shared_encoder, split_words
 
 SMOOTHING = 0.1
 WINDOW, CONTEXT, WIDTH = 64, 8, 16
@@ -53,37 +52,45 @@ SCORED = (
 )
 
 
-def words_of(text: str | None) -> list[str]:
-    """Words between white space, with A-Z in lower case."""
-    folded = (text or "").encode("utf-8", "surrogatepass").translate(_FOLD).decode("utf-8", "surrogatepass")
-    return [w for w in folded.split(" ") if w]
+def words_of(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """Words between white space, with A-Z in lower case: each one's place among the distinct words, their number per text."""
+    whole = pa.concat_arrays(texts.fill_null("").cast(pa.string()).chunks or [pa.array([], pa.string())])
+    valid, ends, data = whole.buffers()
+    folded = pa.py_buffer((data.to_pybytes() if data else b"").translate(_FOLD))
+    places, numbers, words = split_words(pa.Array.from_buffers(pa.string(), len(whole), [valid, ends, folded], offset=whole.offset))
+    real = pc.not_equal(words, "").to_numpy(zero_copy_only=False)  # nothing lies between two spaces
+    kept = real[places] if len(places) else np.empty(0, bool)
+    text = np.repeat(np.arange(len(numbers)), numbers)
+    return (np.cumsum(real) - 1)[places[kept]], np.bincount(text[kept], minlength=len(numbers)), words.filter(pa.array(real))
 
 
-def _hash(word: str) -> int:
-    return xxhash.xxh3_64_intdigest(word.encode("utf-8", "surrogatepass")) - (1 << 63)
-
-
-def _sequences(encoded: list[bytes], end_id: int) -> tuple[np.ndarray, np.ndarray]:
-    """All ids laid end to end, each text between end marks, and how many ids of each text follow another."""
-    end = np.array([end_id], "<u4").tobytes()
-    ids = np.frombuffer(b"".join([part for e in encoded for part in (end, e, end)]), "<u4").astype(np.int32)
-    return ids, np.array([len(e) // 4 + 1 for e in encoded], np.int64)
+def _hashes(words: pa.Array) -> np.ndarray:
+    found = (xxhash.xxh3_64_intdigest(w) - (1 << 63) for w in words.cast(pa.binary()).to_numpy(zero_copy_only=False))
+    return np.fromiter(found, np.int64, len(words))
 
 
 class BlockWords:
-    """Training count and ids of the words of one block."""
+    """Training count and ids of the words of one block, and of the end that closes every text."""
 
-    def __init__(self, counted: pa.Table) -> None:
-        self.row = {word: k for k, word in enumerate(counted["word"].to_pylist())}
-        self.count, self.ids = counted["c"].to_numpy(), counted["ids"].combine_chunks()
-        self.known: dict[str, tuple[float, bytes]] = {}
+    def __init__(self, counted: pa.Table, end_id: int, ends: int) -> None:
+        words = counted["word"].to_numpy()
+        self.order = np.argsort(words)
+        self.words = words[self.order]
+        self.count = np.append(counted["c"].to_numpy(), ends)
+        ids = [*counted["ids"].to_pylist(), np.array([end_id], "<u4").tobytes()]
+        self.ids = WordIds(np.frombuffer(b"".join(ids), "<u4"), np.cumsum([len(i) // 4 for i in ids]))
 
-    def of(self, texts: list[list[str]]) -> dict[str, tuple[float, bytes]]:
-        """A dictionary that holds the count and ids of all words of these split texts."""
-        for word in set().union(*texts).difference(self.known):
-            k = self.row[_hash(word)]
-            self.known[word] = float(self.count[k]), self.ids[k].as_py()
-        return self.known
+    def of(self, texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+        """Places of all words of these texts, each text between two ends, and how many places a text has."""
+        places, numbers, words = words_of(texts)
+        rows = self.order[np.searchsorted(self.words, _hashes(words))] if len(words) else places
+        last = np.cumsum(numbers)
+        return np.insert(rows[places], np.concatenate([last - numbers, last]), len(self.count) - 1), numbers + 2
+
+    def sequences(self, places: np.ndarray, numbers: np.ndarray) -> tuple[WordIds, np.ndarray]:
+        """Ids of these places, and how many ids of each text follow another."""
+        ids = self.ids.of(places)
+        return ids, np.diff(ids.ends[np.cumsum(numbers) - 1], prepend=0) - 1
 
 
 def _id_counts(totals: DataFrame, size: int) -> np.ndarray:
@@ -200,20 +207,16 @@ def score_texts(
 
     def count(key: tuple, table: pa.Table) -> pa.Table:
         """Training count and ids of a block's words."""
-        encoder = WordEncoder(pipeline, most_words=1 << 40)
-        counts: Counter[str] = Counter()
-        for start in range(0, table.num_rows, 500):
-            part = table.slice(start, 500)
-            words = [words_of(t.as_py()) for t in part["text"]]
-            encoder.after_space(words)
-            for split, out in zip(words, part["held_out"].to_pylist(), strict=True):
-                counts.update(dict.fromkeys(split, 0) if out else split)
+        places, numbers, words = words_of(table["text"])
+        learned = np.repeat(~table["held_out"].to_numpy(), numbers)
+        ids = shared_encoder(pipeline).after_space(words)
+        data, ends = ids.ids.tobytes(), [0, *(4 * ids.ends).tolist()]
         return pa.table(
             {
-                "block": pa.array([key[0].as_py()] * len(counts), pa.int64()),
-                "word": pa.array(map(_hash, counts), pa.int64()),
-                "n": pa.array(counts.values(), pa.int64()),
-                "ids": pa.array([encoder.known[w] for w in counts], pa.binary()),
+                "block": pa.array([key[0].as_py()] * len(words), pa.int64()),
+                "word": pa.array(_hashes(words), pa.int64()),
+                "n": pa.array(np.bincount(places[learned], minlength=len(words)), pa.int64()),
+                "ids": pa.array([data[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.binary()),
             }
         )
 
@@ -230,23 +233,23 @@ def score_texts(
     classes = id_classes(of_id, SINGLE, SHARED)
     every = max(1, size[1] // first_docs)
     chosen = rows.where((F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0) & ~F.col("held_out")).select("text")
-    encoded = encoder.encode([" " + " ".join(words_of(r[0])) for r in chosen.limit(2 * first_docs).collect()])
-    ids, lengths = _sequences(encoded, end_id)
+    texts = [(r[0] or "").encode().translate(_FOLD).decode().split(" ") for r in chosen.limit(2 * first_docs).collect()]
+    encoded = encoder.encode([" " + " ".join(filter(None, words)) for words in texts])
+    end = np.array([end_id], "<u4").tobytes()
+    ids = np.frombuffer(b"".join(part for e in encoded for part in (end, e, end)), "<u4")
+    lengths = np.array([len(e) // 4 + 1 for e in encoded], np.int64)
     first = train(new_weights(classes_total, WINDOW, WIDTH), classes[ids], lengths, CONTEXT, rounds=4, rate=8e-3)
 
     def learn(key: tuple, texts: pa.Table, counts: pa.Table) -> pa.Table:
         """Counts of a block's id pairs, and the weights after training on all its training documents."""
-        block = BlockWords(counts)
+        block = BlockWords(counts, end_id, train_docs)
         pairs = np.zeros(classes_total * vocabulary, np.int64)
         texts = texts.filter(pc.invert(texts["held_out"]))
         seen, lengths = [np.empty(0, np.uint8)], [np.empty(0, np.int64)]
         for start in range(0, texts.num_rows, 500):
-            words = [words_of(t.as_py()) for t in texts["text"].slice(start, 500)]
-            known = block.of(words)
-            ids, n = _sequences([b"".join([known[w][1] for w in split]) for split in words], end_id)
-            at, found = np.unique(classes[ids[:-1]].astype(np.int64) * vocabulary + ids[1:], return_counts=True)
-            pairs[at] += found
+            (ids, _), n = block.sequences(*block.of(texts["text"].slice(start, 500)))
             seen.append(classes[ids].astype(np.uint8))
+            np.add.at(pairs, seen[-1][:-1].astype(np.int64) * vocabulary + ids[1:], 1)
             lengths.append(n)
         each = np.concatenate(lengths)
         trained = _pack(train(first, np.concatenate(seen), each, CONTEXT, rate=1e-3)) if len(each) else b""
@@ -265,31 +268,34 @@ def score_texts(
     divisor = n_all + SMOOTHING * (distinct + 1)
 
     def score(key: tuple, texts: pa.Table, counts: pa.Table) -> pa.Table:
-        block = BlockWords(counts)
-        found: list[tuple] = []
+        block = BlockWords(counts, end_id, train_docs)
+        base = np.log((block.count + SMOOTHING) / divisor)
+        found = [np.empty((0, 4))]
         for start in range(0, texts.num_rows, 500):
-            part = texts.slice(start, 500)
-            words = [words_of(t.as_py()) for t in part["text"]]
-            of_word = block.of(words)
-            ids, lengths = _sequences([b"".join([of_word[w][1] for w in split]) for split in words], end_id)
+            places, numbers = block.of(texts["text"].slice(start, 500))
+            (ids, ends), lengths = block.sequences(places, numbers)
             seen = classes[ids]
             by_id = np.zeros(len(ids))
             for before, following, scored, at in batches(seen, lengths, WINDOW, CONTEXT, 512):
                 by_id[at + 1] = log_probabilities(weights, before, following, scored)
             by_id[1:] += share[seen[:-1], ids[1:]]
-            begin = 0
-            for k, split in enumerate(words):
-                own = by_id[begin + 1 : begin + 1 + lengths[k]]
-                begin += lengths[k] + 1
-                c = np.array([*(of_word[w][0] for w in split), train_docs], float)
-                firsts = np.cumsum([0, *(len(of_word[w][1]) // 4 for w in split)])
-                spelled = np.add.reduceat(own, firsts)
-                base = np.log((c + SMOOTHING) / divisor)
-                mixed = np.logaddexp(base + np.log(1 - ATTENTION_SHARE), spelled + np.log(ATTENTION_SHARE))
-                sums = (float(x.sum() / np.log(10)) for x in (base, mixed))
-                found.append((len(c), int((c > 0).sum()), n_all, *sums))
-        names = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
-        columns = dict(zip(names, map(list, zip(*found, strict=True)), strict=True)) if found else {n: [] for n in names}
-        return pa.table({"doc_id": texts["doc_id"], "held_out": texts["held_out"]} | columns)
+            spelled = np.add.reduceat(by_id, np.concatenate([[0], ends[:-1]]))
+            mixed = np.logaddexp(base[places] + np.log(1 - ATTENTION_SHARE), spelled + np.log(ATTENTION_SHARE))
+            each = np.stack([np.ones(len(places)), block.count[places] > 0, base[places] / np.log(10), mixed / np.log(10)], 1)
+            firsts = np.cumsum(numbers) - numbers
+            each[firsts] = 0  # the end before a text is not its own
+            found.append(np.add.reduceat(each, firsts))
+        n_tokens, n_known, base_score, score = np.concatenate(found).T
+        return pa.table(
+            {
+                "doc_id": texts["doc_id"],
+                "held_out": texts["held_out"],
+                "n_tokens": n_tokens.astype(np.int64),
+                "n_known": n_known.astype(np.int64),
+                "train_tokens": np.full(len(score), n_all, np.int64),
+                "base_score": base_score,
+                "score": score,
+            }
+        )
 
     return dealt.groupBy("block").cogroup(counted).applyInArrow(score, SCORED)
