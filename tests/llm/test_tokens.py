@@ -40,6 +40,25 @@ def test_word_encoder_equals_the_tokenizer(texts):
         assert [np.frombuffer(e, "<u4").tolist() for e in encoder.encode(texts)] == direct, name
 
 
+@settings(max_examples=150, deadline=None)
+@given(st.lists(st.text(st.sampled_from(" ab\u0130\u0958\u0301\u0338²_=<,\x01"), max_size=10), max_size=4))
+def test_word_encoder_with_letters_that_fall_apart(texts):
+    for name, encoder in ENCODERS.items():
+        direct = [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+        assert [np.frombuffer(e, "<u4").tolist() for e in encoder.encode(texts)] == direct, name
+
+
+def test_known_words_are_not_encoded_again_before_other_punctuation(pipelines, monkeypatch):
+    for pipeline in pipelines.values():
+        encoder, asked = WordEncoder(pipeline), []
+        encode = encoder._encode
+        monkeypatch.setattr(encoder, "_encode", lambda texts: asked.extend(texts) or encode(texts))
+        encoder.encode(["so one, two."])
+        asked.clear()
+        encoder.encode(["so two, one."])
+        assert not [t for t in asked if "one" in t or "two" in t]
+
+
 ENCODERS = {
     name: WordEncoder(read_pipeline(os.path.join(FOLDER, name))) for name in ("byte_bpe_50k.json", "word_bpe_49k.json")
 }

@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.subwords import WordEncoder
+from tidemark.llm.subwords import WordEncoder, shared_encoder
 
 BLOCKS = (
     "shard int, block int, first_key long, last_key long, start_in_shard long, ids_in_block long, keys array<bigint>,"
@@ -106,7 +106,7 @@ def write_token_store(
     spark.createDataFrame([(digest, dictionary)], "hash string, data binary").coalesce(1).write.parquet(f"{path}/dictionary")
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(pipeline)
+        encoder = shared_encoder(pipeline)
         shared = zstandard.ZstdCompressionDict(dictionary)
         shared.precompute_compress(level)
         compressor = zstandard.ZstdCompressor(dict_data=shared, level=level)
