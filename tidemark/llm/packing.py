@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.subwords import WordEncoder
+from tidemark.llm.subwords import shared_encoder
 from tidemark.llm.token_store import texts_in_parts
 
 PIECES = [
@@ -171,7 +171,7 @@ def pack_documents(
     end = np.array([end_id], "<u4").tobytes()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(pipeline)
+        encoder = shared_encoder(pipeline)
         sequence = TaskContext.get().partitionId() << 40
         # A document waiting to be packed: key, ids before those held, ids of the whole document, ids held.
         waiting: list[tuple] = []
