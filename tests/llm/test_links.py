@@ -5,6 +5,7 @@ import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tidemark.llm import language_model
@@ -13,7 +14,7 @@ from tidemark.llm.components import component_ids
 from tidemark.llm.embedding_links import embedding_links
 from tidemark.llm.language_model import score_texts
 from tidemark.llm.near_duplicates import WordHashes, dart_signatures, near_duplicate_classes, shingle_units
-from tidemark.llm.subwords import read_pipeline
+from tidemark.llm.subwords import WordEncoder, read_pipeline
 
 
 def components(nodes, links):
@@ -158,3 +159,27 @@ def test_language_model_without_training_documents(spark):
     (got,) = score_texts(docs, pipeline, 50256).collect()
     assert (got.held_out, got.n_tokens, got.n_known, got.train_tokens) == (True, 3, 0, 0)
     assert got.base_score == pytest.approx(0.0) and np.isfinite(got.score)
+
+
+def test_remembered_words_need_little_memory():
+    pipeline = read_pipeline(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    words = pa.array([f"made{k}up" for k in range(100_000)])
+    hashes = language_model._hashes(words)
+    remembered = language_model.HashedWords(pipeline)
+    tracemalloc.start()
+    first = remembered.of(words[:60_000], hashes[:60_000])
+    both = remembered.of(words[30_000:], hashes[30_000:])
+    del first
+    kept = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    expected = WordEncoder(pipeline).after_space(words[30_000:])
+    assert np.array_equal(both.ids, expected.ids) and np.array_equal(both.ends, expected.ends)
+    assert kept < 100 * len(words)  # the words as Python strings with their places take over 200 bytes each
+
+
+def test_counts_of_many_blocks_are_added_up_in_levels(spark):
+    draw = np.random.default_rng(4)
+    counts = draw.poisson(0.3, (70, 50))
+    rows = spark.createDataFrame([(k, bytearray(language_model._sparse(c))) for k, c in enumerate(counts)], "block bigint, ids binary")
+    assert np.array_equal(language_model._sum_of_blocks(rows, 70, 50, together=4), counts.sum(0))
+    assert not language_model._sum_of_blocks(rows.limit(0), 70, 50).any()

@@ -13,6 +13,7 @@ words is ever held in one place.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,7 @@ from tidemark.llm.attention_model import (
 )
 from tidemark.llm.columns import crc32_mod
 from tidemark.llm.scratch import saved
-from tidemark.llm.subwords import WordEncoder, WordIds, shared_encoder, split_words
+from tidemark.llm.subwords import NO_WORDS, WordEncoder, WordIds, split_words
 
 SMOOTHING = 0.1
 WINDOW, CONTEXT, WIDTH = 64, 8, 16
@@ -69,6 +70,54 @@ def _hashes(words: pa.Array) -> np.ndarray:
     return np.fromiter(found, np.int64, len(words))
 
 
+class HashedWords:
+    """Encodes words and remembers their ids by the words' hashes, in a fraction of the memory of the words themselves."""
+
+    def __init__(self, pipeline: str, most_words: int = 1_000_000) -> None:
+        self.encoder = WordEncoder(pipeline, most_words=0)
+        self.most_words = most_words
+        self.forget()
+
+    def forget(self) -> None:
+        self.hashes = self.rows = np.empty(0, np.int64)
+        self.ids = NO_WORDS
+
+    def of(self, words: pa.Array, hashes: np.ndarray) -> WordIds:
+        """Ids of these distinct words, each as it is encoded after a space."""
+        if len(self.hashes) > self.most_words:
+            self.forget()
+        new = np.flatnonzero(~np.isin(hashes, self.hashes))
+        parts = [self.ids]
+        for k in range(0, len(new), 20_000):  # the encoder holds the words of one call as Python strings
+            parts.append(self.encoder.after_space(words.take(pa.array(new[k : k + 20_000]))))
+        begins = np.cumsum([0, *(len(part.ids) for part in parts[:-1])])
+        ends = [part.ends + begin for part, begin in zip(parts, begins, strict=True)]
+        self.ids = WordIds(np.concatenate([part.ids for part in parts]), np.concatenate(ends))
+        known = np.concatenate([self.hashes, hashes[new]])
+        order = np.argsort(known, kind="stable")
+        self.rows = np.concatenate([self.rows, np.arange(len(self.rows), len(known))])[order]
+        self.hashes = known[order]
+        return self.ids.of(self.rows[np.searchsorted(self.hashes, hashes)])
+
+
+@lru_cache(maxsize=1)
+def _hashed_words(pipeline: str) -> HashedWords:
+    """The words of this process: a Python worker runs one task after another, and remembers the words of all."""
+    return HashedWords(pipeline)
+
+
+def _binary(ids: WordIds) -> pa.Array:
+    """Ids of each word as little-endian unsigned 32-bit integers."""
+    offsets = np.concatenate([[0], 4 * ids.ends]).astype("<i4")
+    return pa.Array.from_buffers(pa.binary(), len(ids.ends), [None, pa.py_buffer(offsets), pa.py_buffer(ids.ids.astype("<u4"))])
+
+
+def _from_binary(column: pa.ChunkedArray) -> WordIds:
+    """Words stored by `_binary`."""
+    sizes = pc.binary_length(column).to_numpy().astype(np.int64) // 4
+    return WordIds(np.frombuffer(b"".join(column.to_pylist()), "<u4"), np.cumsum(sizes))
+
+
 class BlockWords:
     """Training count and ids of the words of one block, and of the end that closes every text."""
 
@@ -77,8 +126,7 @@ class BlockWords:
         self.order = np.argsort(words)
         self.words = words[self.order]
         self.count = np.append(counted["c"].to_numpy(), ends)
-        ids = [*counted["ids"].to_pylist(), np.array([end_id], "<u4").tobytes()]
-        self.ids = WordIds(np.frombuffer(b"".join(ids), "<u4"), np.cumsum([len(i) // 4 for i in ids]))
+        self.ids = _from_binary(counted["ids"]).and_then(WordIds(np.array([end_id], "<u4"), np.ones(1, np.int64)))
 
     def of(self, texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
         """Places of all words of these texts, each text between two ends, and how many places a text has."""
@@ -112,20 +160,33 @@ def _id_counts(totals: DataFrame, size: int) -> np.ndarray:
 
 
 def _sparse(counts: np.ndarray) -> bytes:
-    """Places and values of the counts above 0."""
+    """The counts above 0, after the distance of each from the one before: small numbers, which Spark compresses well."""
     at = np.flatnonzero(counts)
-    return np.r_[at, counts[at]].astype("<i8").tobytes()
+    return np.concatenate([np.diff(at, prepend=0), counts[at]], dtype="<i8").tobytes()
 
 
 def _dense(parts: pa.Array | pa.ChunkedArray, size: int) -> np.ndarray:
     """Sum of counts stored by `_sparse`."""
     total = np.zeros(size, np.int64)
     for part in parts:
-        at, counts = np.frombuffer(part.as_py(), "<i8").reshape(2, -1)
-        total[at] += counts
+        distances, counts = np.frombuffer(part.as_buffer(), "<i8").reshape(2, -1)
+        total[np.cumsum(distances)] += counts
     return total
 
 
+def _sum_of_blocks(rows: DataFrame, blocks: int, size: int, together: int = 8) -> np.ndarray:
+    """Sum of the counts `ids` of all blocks, added up in levels: no task holds more than `together` of them."""
+
+    def add(key: tuple, table: pa.Table) -> pa.Table:
+        return pa.table({"block": [key[0].as_py()], "ids": [_sparse(_dense(table["ids"], size))]})
+
+    rows = rows.select("block", "ids")
+    while blocks > 1:
+        groups = rows.withColumn("block", F.floor(F.col("block") / together)).groupBy("block")
+        rows, blocks = groups.applyInArrow(add, "block bigint, ids binary"), -(-blocks // together)
+    return _dense(pa.array([r.ids for r in rows.collect()], pa.binary()), size)
+
+
 def _log_shares(followed: np.ndarray, classes: np.ndarray) -> np.ndarray:
     """Logarithm of each id's share among the ids of its class, for every class that may come before."""
     used = followed.sum(0) + SMOOTHING
@@ -209,14 +270,13 @@ def score_texts(
         """Training count and ids of a block's words."""
         places, numbers, words = words_of(table["text"])
         learned = np.repeat(~table["held_out"].to_numpy(), numbers)
-        ids = shared_encoder(pipeline).after_space(words)
-        data, ends = ids.ids.tobytes(), [0, *(4 * ids.ends).tolist()]
+        hashes = _hashes(words)
         return pa.table(
             {
                 "block": pa.array([key[0].as_py()] * len(words), pa.int64()),
-                "word": pa.array(_hashes(words), pa.int64()),
+                "word": pa.array(hashes, pa.int64()),
                 "n": pa.array(np.bincount(places[learned], minlength=len(words)), pa.int64()),
-                "ids": pa.array([data[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.binary()),
+                "ids": _binary(_hashed_words(pipeline).of(words, hashes)),
             }
         )
 
@@ -243,7 +303,7 @@ def score_texts(
     def learn(key: tuple, texts: pa.Table, counts: pa.Table) -> pa.Table:
         """Counts of a block's id pairs, and the weights after training on all its training documents."""
         block = BlockWords(counts, end_id, train_docs)
-        pairs = np.zeros(classes_total * vocabulary, np.int64)
+        pairs = np.zeros(classes_total * vocabulary, np.int32)
         texts = texts.filter(pc.invert(texts["held_out"]))
         seen, lengths = [np.empty(0, np.uint8)], [np.empty(0, np.int64)]
         for start in range(0, texts.num_rows, 500):
@@ -258,12 +318,7 @@ def score_texts(
     extra = saved(dealt.groupBy("block").cogroup(counted).applyInArrow(learn, LEARNED), "weights")
     weights = _mean_weights(extra.where("n > 0").select("block", "n", "weights"), first)
 
-    def add(key: tuple, table: pa.Table) -> pa.Table:
-        return pa.table({"ids": [_sparse(_dense(table["ids"], classes_total * vocabulary))]})
-
-    by_group = extra.select("ids", (F.col("block") % 8).alias("g")).groupBy("g")
-    groups = pa.array([r.ids for r in by_group.applyInArrow(add, "ids binary").collect()], pa.binary())
-    followed = _dense(groups, classes_total * vocabulary).reshape(classes_total, vocabulary)
+    followed = _sum_of_blocks(extra, blocks, classes_total * vocabulary).reshape(classes_total, vocabulary)
     share = _log_shares(followed, classes)
     divisor = n_all + SMOOTHING * (distinct + 1)
 
@@ -276,7 +331,7 @@ def score_texts(
             (ids, ends), lengths = block.sequences(places, numbers)
             seen = classes[ids]
             by_id = np.zeros(len(ids))
-            for before, following, scored, at in batches(seen, lengths, WINDOW, CONTEXT, 512):
+            for before, following, scored, at in batches(seen, lengths, WINDOW, CONTEXT, 64):
                 by_id[at + 1] = log_probabilities(weights, before, following, scored)
             by_id[1:] += share[seen[:-1], ids[1:]]
             spelled = np.add.reduceat(by_id, np.concatenate([[0], ends[:-1]]))
